@@ -67,9 +67,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "reachable from every executor"
         )
     root = tempfile.mkdtemp(prefix="ledgerlens-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def shared_dir(spark: SparkSession, name: str) -> str:

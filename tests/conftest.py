@@ -23,16 +23,14 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    checkpoints = tempfile.mkdtemp(prefix="ledgerlens-tests-")
     session = build_session(
         master="local[4]",
         app_name="ledgerlens-tests",
         shuffle_partitions=8,
-        extra_conf={"spark.driver.memory": "4g"},
+        extra_conf={"spark.driver.memory": "4g", "spark.checkpoint.dir": checkpoints},
     )
     session.sparkContext.setLogLevel("ERROR")
-    checkpoints = tempfile.mkdtemp(prefix="ledgerlens-tests-")
-    session.conf.set("spark.checkpoint.dir", checkpoints)
-    session.sparkContext.setCheckpointDir(checkpoints)
     yield session
     session.stop()
 
