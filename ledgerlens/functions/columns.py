@@ -81,9 +81,10 @@ def month_number_index(month: Column | str) -> Column:
     return F.year(m) * 12 + F.month(m) - 1
 
 
-def month_label(month: Column | str) -> Column:
-    """English three-letter month, a space and the year, e.g. 'Jan 2018'."""
-    return F.date_format(_col(month), "MMM yyyy")
+def month_label(month: Column | str, sep: str = " ") -> Column:
+    """English three-letter month, ``sep`` and the year: 'Jan 2018' by
+    default, 'Jan-2018' with ``sep='-'``."""
+    return F.date_format(_col(month), f"MMM'{sep}'yyyy")
 
 
 def month_key(month: Column | str) -> Column:

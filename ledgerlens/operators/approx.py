@@ -25,12 +25,12 @@ def heavy_recipients(tx: DataFrame, min_share: float = HEAVY_SHARE) -> DataFrame
     """Recipients of at least ``min_share`` of all records with a recipient.
 
     Counts per recipient are combined map-side before the shuffle, so a hot
-    address costs one partial row per partition; the total is a scalar
-    subquery over the same records.  Shares are exact, which satisfies any
-    approximation bound.
+    address costs one partial row per partition.  The total is a scalar
+    subquery summing the per-recipient counts, so the records are read once.
+    Shares are exact, which satisfies any approximation bound.
     """
     rows = tx.where(F.col("to_address").isNotNull())
-    total = rows.agg(F.count(F.lit(1)).alias("n"))
     per = rows.groupBy("to_address").agg(F.count(F.lit(1)).alias("c"))
+    total = per.agg(F.sum("c").alias("n"))
     shares = per.select("to_address", (F.col("c") / total.scalar()).alias("approx_share"))
     return shares.where(F.col("approx_share") >= min_share).orderBy(F.desc("approx_share"), "to_address")

@@ -106,14 +106,18 @@ CONTRACTS = ExportSpec(
 EXPORTS = {spec.export: spec for spec in (TRANSACTIONS, BLOCKS, CONTRACTS)}
 
 
-def split_cells(line: Column) -> Column:
-    """Quote-aware split of a line into raw cells (quotes still attached).
+def split_cells(line: Column, quoted: bool = True) -> Column:
+    """Split a line into raw cells (quotes still attached).
 
-    Lines without any double quote take the plain single-character split.
+    Quote-aware by default: lines without any double quote take the plain
+    single-character split, the others split only on commas outside quotes.
+    ``quoted=False`` splits on every comma, as naive exports readers do, so a
+    quoted cell holding commas makes the line too wide to be a record.
     """
-    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(line, _SPLIT_OUTSIDE_QUOTES, -1)
-    )
+    plain = F.split(line, ",", -1)
+    if not quoted:
+        return plain
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1))
 
 
 def unquote(cell: Column) -> Column:
@@ -136,7 +140,7 @@ def _reason(line: Column, cells: Column, spec: ExportSpec) -> Column:
     )
 
 
-def with_cells(lines: DataFrame) -> DataFrame:
+def with_cells(lines: DataFrame, quoted: bool = True) -> DataFrame:
     """Add the raw cells of each line as ``_cells``, computed once per line.
 
     The one-element explode is deliberate: a generator is a boundary that
@@ -145,20 +149,20 @@ def with_cells(lines: DataFrame) -> DataFrame:
     cell.
     """
     return lines.select(
-        "*", F.explode(F.array(split_cells(F.col("line")))).alias("_cells")
+        "*", F.explode(F.array(split_cells(F.col("line"), quoted))).alias("_cells")
     )
 
 
-def classify_lines(lines: DataFrame, spec: ExportSpec) -> DataFrame:
+def classify_lines(lines: DataFrame, spec: ExportSpec, quoted: bool = True) -> DataFrame:
     """All lines with their raw cells and a ``reason`` (null for records)."""
-    cells = with_cells(lines)
+    cells = with_cells(lines, quoted)
     return cells.withColumn("reason", _reason(F.col("line"), F.col("_cells"), spec))
 
 
-def rejected_lines(lines: DataFrame, spec: ExportSpec) -> DataFrame:
+def rejected_lines(lines: DataFrame, spec: ExportSpec, quoted: bool = True) -> DataFrame:
     """Lines that are not records: src_file, line_no, line, reason."""
     return (
-        classify_lines(lines, spec)
+        classify_lines(lines, spec, quoted)
         .where(F.col("reason").isNotNull())
         .select("src_file", "line_no", "line", "reason")
     )
@@ -184,28 +188,32 @@ def _typed(spec: ExportSpec, cells: Column) -> list[Column]:
     return out
 
 
-def parse_records(lines: DataFrame, spec: ExportSpec, keep: tuple[str, ...] = ("src_file", "line_no")) -> DataFrame:
+def parse_records(lines: DataFrame, spec: ExportSpec, keep: tuple[str, ...] = ("src_file", "line_no"),
+                  quoted: bool = True) -> DataFrame:
     """Typed records of an export; ``keep`` names line-table columns to carry."""
-    classified = classify_lines(lines, spec).where(F.col("reason").isNull())
+    classified = classify_lines(lines, spec, quoted).where(F.col("reason").isNull())
     return classified.select(*keep, *_typed(spec, F.col("_cells")))
 
 
-def parse_transactions(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no")) -> DataFrame:
+def parse_transactions(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no"),
+                       quoted: bool = True) -> DataFrame:
     """Typed transaction records with their UTC ``month``.
 
     ``month`` is null when block_timestamp is null or beyond year 9999; every
     query treats such a record as having no valid timestamp.
     """
-    recs = parse_records(lines, TRANSACTIONS, keep)
+    recs = parse_records(lines, TRANSACTIONS, keep, quoted)
     return recs.withColumn("month", utc_month(bounded_timestamp("block_timestamp")))
 
 
-def parse_blocks(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no")) -> DataFrame:
+def parse_blocks(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no"),
+                 quoted: bool = True) -> DataFrame:
     """Typed block records with the UTC ``month`` of their timestamp."""
-    recs = parse_records(lines, BLOCKS, keep)
+    recs = parse_records(lines, BLOCKS, keep, quoted)
     return recs.withColumn("month", utc_month(bounded_timestamp("timestamp")))
 
 
-def parse_contracts(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no")) -> DataFrame:
+def parse_contracts(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no"),
+                    quoted: bool = True) -> DataFrame:
     """Typed contract records; a quoted signature list stays one cell."""
-    return parse_records(lines, CONTRACTS, keep)
+    return parse_records(lines, CONTRACTS, keep, quoted)

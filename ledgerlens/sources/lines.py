@@ -24,18 +24,19 @@ def read_export_files(spark: SparkSession, path: str, base: str | None = None) -
     Line numbers are positions within a file, so each file is read whole by
     one task (``wholetext``) and split into numbered lines there; export files
     are part files of bounded size, and many files are read in parallel.
-    ``src_file`` is the file path, relative to ``base`` when given.
+    ``src_file`` is the file path, relative to the folder ``base`` when
+    given.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     )
     src = F.col("path")
     if base:
-        prefix = base.rstrip("/") + "/"
-        src = F.when(F.startswith(src, F.lit(prefix)), F.substring(src, len(prefix) + 1, 1 << 30)).otherwise(src)
+        # Paths come back as URIs (file:/..., s3a://bucket/...); drop
+        # everything up to and including the base folder, taken literally.
+        src = F.regexp_replace(src, r"^.*?\Q" + base.rstrip("/") + r"\E/", "")
     # A final newline ends the last line rather than starting an empty one.
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     exploded = files.select(

@@ -74,3 +74,24 @@ def test_quoted_signature_list_is_one_cell(spark):
 def test_empty_recipient_never_matches(spark):
     tx = parse_transactions(tx_lines(spark, [dict(hash="0x1", to_address="", value=1, block_timestamp=1)]))
     assert tx.collect()[0].to_address is None
+
+
+def test_naive_split_drops_quoted_lists(spark):
+    df = contract_lines(spark, [], extra=['0xc1,0x6080,"0x01,0x02",true,false,46000', "0xc2,0x6080,0x03,true,false,1"])
+    assert {r.address for r in parse_contracts(df, quoted=False).collect()} == {"0xc2"}
+    reasons = [r.reason for r in classify_lines(df, CONTRACTS, quoted=False).orderBy("line_no").collect()]
+    assert reasons == ["header", "too_many_fields", None]
+
+
+def test_month_labels(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from ledgerlens.functions import month_key, month_label
+
+    row = spark.createDataFrame([(dt.date(2018, 1, 1),)], "m date").select(
+        month_label("m").alias("a"), month_label("m", "-").alias("b"), month_key("m").alias("c"),
+        F.lit(1).alias("d"),
+    ).collect()[0]
+    assert (row.a, row.b, row.c) == ("Jan 2018", "Jan-2018", "01/2018")
