@@ -254,20 +254,51 @@ def contract_code_clones(contracts: DataFrame) -> DataFrame:
     )
 
 
-def contract_dimension(contracts: DataFrame) -> DataFrame:
-    """One row per contract address merged from all its records.
+DIMENSION_COLUMNS = ("address", "records", "first_block", "is_erc20", "is_erc721", "conflicting")
 
-    Needs the raw ``line`` of each record to tell conflicting copies apart.
-    """
+
+def contract_dimension_state(contracts: DataFrame) -> DataFrame:
+    """Mergeable per-address state: counts, smallest block, flags (true wins
+    over false, nulls ignored) and the smallest and largest line text, which
+    differ exactly when the records conflict.  Needs the raw ``line``."""
     return contracts.where(F.col("address").isNotNull()).groupBy("address").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("block_number").alias("first_block"),
         F.max("is_erc20").alias("is_erc20"),
         F.max("is_erc721").alias("is_erc721"),
-        (F.min("line") != F.max("line")).alias("conflicting"),
+        F.min("line").alias("min_line"),
+        F.max("line").alias("max_line"),
+    )
+
+
+def merge_contract_dimension(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert two dimension states by address; merging is associative, so
+    merging per file equals merging everything at once."""
+    return current.unionByName(updates).groupBy("address").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.min("first_block").alias("first_block"),
+        F.max("is_erc20").alias("is_erc20"),
+        F.max("is_erc721").alias("is_erc721"),
+        F.min("min_line").alias("min_line"),
+        F.max("max_line").alias("max_line"),
     )
 
 
+def dimension_view(state: DataFrame) -> DataFrame:
+    """The published dimension columns of a dimension state."""
+    return state.select(
+        *DIMENSION_COLUMNS[:-1], (F.col("min_line") != F.col("max_line")).alias("conflicting")
+    )
+
+
+def contract_dimension(contracts: DataFrame) -> DataFrame:
+    """One row per contract address merged from all its records.
+
+    Needs the raw ``line`` of each record to tell conflicting copies apart.
+    """
+    return dimension_view(contract_dimension_state(contracts))
+
+
 def approx_distinct_senders_per_contract(tx: DataFrame, contracts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct senders per called contract (HyperLogLog++ sketch,
     relative standard deviation ``rsd``)."""

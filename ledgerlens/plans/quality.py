@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import quality as ops
 from ledgerlens.plans import load
+from ledgerlens.plans.merge import upsert_transactions
 from ledgerlens.plans.sql_tables import TX_CTE, with_tables
+from ledgerlens.session import shared_dir
 from ledgerlens.sources.exports import BLOCKS, CONTRACTS, TRANSACTIONS
 
 
@@ -22,9 +24,14 @@ def export_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per transaction hash, the latest exported copy winning."""
-    return ops.latest_copy_per_hash(load.transactions(spark, tables_dir))
+def dedupe_transactions(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One row per transaction hash, the latest exported copy winning.
+
+    The export is upserted into the hash-keyed table at ``table_dir`` (a new
+    folder below the shared checkpoint folder by default); merging the same
+    export again changes nothing."""
+    target = table_dir or shared_dir(spark, "dedupe_transactions")
+    return upsert_transactions(spark, load.lines(spark, tables_dir, load.TX_LINES), target)
 
 
 DEDUPE_TRANSACTIONS_SQL = with_tables(TX_CTE) + """

@@ -1,0 +1,61 @@
+"""A table kept as numbered versions of Parquet folders.
+
+``<path>/rows/version=N`` holds version N in full; ``<path>/commits`` gets
+one row per version once that version is completely written.  Readers take
+the newest committed version, so a writer that dies half way leaves a folder
+nobody reads, and the next writer simply rewrites it.  Optional side tables
+(``<path>/<name>/version=N``) are written before the commit in the same way.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMITS_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def current_version(self, below: int | None = None) -> int | None:
+        """The newest committed version (optionally below a bound)."""
+        try:
+            commits = (
+                self.spark.read.schema(_COMMITS_SCHEMA)
+                .option("recursiveFileLookup", True)
+                .parquet(f"{self.path}/commits")
+            )
+        except AnalysisException:
+            return None
+        if below is not None:
+            commits = commits.where(F.col("version") < below)
+        return commits.agg(F.max("version")).collect()[0][0]
+
+    def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
+        """Rows of a committed version (the newest by default), or None."""
+        version = self.current_version() if version is None else version
+        if version is None:
+            return None
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(f"{self.path}/rows/version={version}")
+
+    def read_side(self, name: str, schema: T.StructType, upto: int | None) -> DataFrame | None:
+        """Union of a side table over committed versions up to ``upto``."""
+        if upto is None:
+            return None
+        side = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.LongType())]))
+        return side.parquet(f"{self.path}/{name}").where(F.col("version") <= upto).drop("version")
+
+    def commit(self, rows: DataFrame, version: int, sides: dict[str, DataFrame] | None = None) -> None:
+        """Write ``rows`` (and side tables) as ``version`` and mark it committed.
+        Rewriting an uncommitted or replayed version is safe."""
+        for name, df in (sides or {}).items():
+            df.write.mode("overwrite").parquet(f"{self.path}/{name}/version={version}")
+        rows.write.mode("overwrite").parquet(f"{self.path}/rows/version={version}")
+        marker = self.spark.createDataFrame([(version,)], _COMMITS_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commits/v={version}")

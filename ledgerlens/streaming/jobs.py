@@ -7,18 +7,17 @@ aggregation whose state and progress live in the query's checkpoint folder.
 No watermark is set: a line for an old month still counts, because the
 aggregation keys (months, categories, hashes) are kept for good.
 
-After every micro-batch the changed rows are merged into a sink table kept
-as one Parquet folder per batch id (``<sink>/batch=<id>``).  A batch that is
-replayed after a failure rewrites the same folder with the same rows, so a
+After every micro-batch the changed rows are merged into a sink table whose
+versions are numbered by batch id (``sources.versioned``).  A batch that is
+replayed after a failure rewrites the same version with the same rows, so a
 stop and restart neither loses nor double-counts lines, and readers take
-the newest folder.
+the newest committed version.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 from ledgerlens.operators.common import checked_broadcast, wei_sum
 from ledgerlens.operators.quality import latest_copy_per_hash
 from ledgerlens.sources.exports import parse_transactions
+from ledgerlens.sources.versioned import VersionedTable
 
 LINE_SCHEMA = T.StructType(
     [
@@ -55,27 +55,24 @@ def read_line_stream(spark: SparkSession, spec: StreamSpec) -> DataFrame:
 
 
 def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The newest version of a sink table."""
-    versions = spark.read.parquet(sink_dir)
-    newest = versions.agg(F.max("batch").alias("b"))
-    return versions.where(F.col("batch") == newest.scalar()).drop("batch")
+    """The newest committed version of a sink table."""
+    return VersionedTable(spark, sink_dir).read()
 
 
 def _merge_into(sink_dir: str, keys: list[str]):
-    """A foreachBatch function that upserts changed rows by ``keys``."""
+    """A foreachBatch function that upserts changed rows by ``keys``.
+
+    Version ``batch_id`` is the newest version before it with the changed
+    rows replaced, so replaying a batch rewrites the same version."""
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        target = f"{sink_dir}/batch={batch_id}"
-        try:
-            prior = spark.read.parquet(sink_dir).where(F.col("batch") < batch_id)
-            newest = prior.agg(F.max("batch").alias("b"))
-            current = prior.where(F.col("batch") == newest.scalar()).drop("batch")
-            merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        except AnalysisException:
-            # No earlier version exists yet: this batch starts the table.
-            merged = changed
-        merged.write.mode("overwrite").parquet(target)
+        table = VersionedTable(changed.sparkSession, sink_dir)
+        prior = table.current_version(below=batch_id)
+        current = table.read(prior)
+        merged = changed if current is None else (
+            current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
+        )
+        table.commit(merged, batch_id)
 
     return merge
 

@@ -46,3 +46,27 @@ def test_merge_twice_changes_nothing_and_latest_copy_wins(spark):
     cols = [c for c in once.columns]
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, once.collect()))
     assert once.agg({"copies": "sum"}).collect()[0][0] == tx.where(tx.hash.isNotNull()).count()
+
+
+def test_upserts_are_idempotent_and_incremental(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import contracts as contract_ops
+    from ledgerlens.plans.merge import upsert_contract_dimension, upsert_transactions
+
+    tables = data_dir("odd")
+    tx_lines = load.lines(spark, tables, load.TX_LINES)
+    files = sorted(r.src_file for r in tx_lines.select("src_file").distinct().collect())
+    target = os.path.join(scratch, "by_hash")
+    upsert_transactions(spark, tx_lines.where(F.col("src_file").isin(files[10:])), target)
+    upsert_transactions(spark, tx_lines.where(F.col("src_file").isin(files[:10])), target)
+    again = upsert_transactions(spark, tx_lines, target)
+    want = quality.latest_copy_per_hash(load.transactions(spark, tables))
+    assert sorted(map(tuple, again.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+    c_lines = load.lines(spark, tables, load.CONTRACT_LINES)
+    dim_dir = os.path.join(scratch, "contracts")
+    upsert_contract_dimension(spark, c_lines, dim_dir)
+    dim = upsert_contract_dimension(spark, c_lines, dim_dir)
+    want = contract_ops.contract_dimension(load.contracts(spark, tables, keep=("src_file", "line_no", "line")))
+    assert sorted(map(tuple, dim.collect())) == sorted(map(tuple, want.collect()))
