@@ -248,3 +248,16 @@ def value_magnitude_histogram(tx: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("tx_count"), wei_sum("value").alias("total_wei"))
         .orderBy("year", "magnitude")
     )
+
+
+def contract_deployers(tx: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` senders of the most contract-creation records (no
+    recipient, valid timestamp), with their first and last month; ties by
+    address."""
+    creations = _dated(tx).where(F.col("to_address").isNull() & F.col("from_address").isNotNull())
+    per = creations.groupBy(F.col("from_address").alias("address")).agg(
+        F.count(F.lit(1)).alias("creations"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+    )
+    return top_k(per, k, F.desc("creations"), F.asc("address"))

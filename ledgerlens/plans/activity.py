@@ -221,3 +221,15 @@ SELECT CAST(year(month) AS INTEGER) AS year,
        count(*) AS tx_count, CAST(sum(value) AS DECIMAL(38,0)) AS total_wei
 FROM tx WHERE month IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def contract_deployers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten addresses that sent the most contract-creation transactions."""
+    return ops.contract_deployers(load.transactions(spark, tables_dir), 10)
+
+
+CONTRACT_DEPLOYERS_SQL = with_tables(TX_CTE) + """
+SELECT from_address AS address, count(*) AS creations, min(month) AS first_month, max(month) AS last_month
+FROM tx WHERE month IS NOT NULL AND to_address IS NULL AND from_address IS NOT NULL
+GROUP BY from_address ORDER BY creations DESC, address LIMIT 10
+"""

@@ -100,3 +100,12 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
     assert sorted(map(tuple, scams.monthly_scam_revenue(spread, reg).collect())) == sorted(
         map(tuple, scams.monthly_scam_revenue(tx, reg).collect()))
     assert contracts.top_contracts_by_value(spread, cons).collect() == contracts.top_contracts_by_value(tx, cons).collect()
+
+
+def test_block_intervals_do_not_depend_on_range_size(tables):
+    from ledgerlens.operators import blocks as block_ops
+
+    blks = tables[2]
+    wide = block_ops.block_interval_monthly(blks).collect()
+    narrow = block_ops.block_interval_monthly(blks, 150).collect()
+    assert [tuple(r) for r in wide] == [tuple(r) for r in narrow]
