@@ -10,6 +10,7 @@ from ledgerlens.functions.columns import (
     month_key,
     month_label,
     month_number_index,
+    parse_month_key,
     to_bigint,
     to_boolean,
     to_decimal,
@@ -29,6 +30,7 @@ __all__ = [
     "month_key",
     "month_label",
     "month_number_index",
+    "parse_month_key",
     "to_bigint",
     "to_boolean",
     "to_decimal",

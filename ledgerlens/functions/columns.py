@@ -92,6 +92,11 @@ def month_key(month: Column | str) -> Column:
     return F.date_format(_col(month), "MM/yyyy")
 
 
+def parse_month_key(c: Column | str) -> Column:
+    """The month (first day) named by an 'MM/yyyy' label; null if malformed."""
+    return F.try_to_timestamp(_col(c), F.lit("MM/yyyy")).cast("date")
+
+
 def exact_mean(c: Column | str) -> Column:
     """Mean as a double from an exact decimal sum and a count.
 

@@ -124,6 +124,11 @@ def with_calendar(series: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+def series_years(series: DataFrame) -> DataFrame:
+    """The distinct calendar years a monthly series covers, ascending."""
+    return series.select(F.year("month").alias("year")).distinct().orderBy("year")
+
+
 def year_slice(series: DataFrame, year: int) -> DataFrame:
     """Rows of a monthly series that fall in calendar ``year``."""
     return series.where(F.year("month") == F.lit(year)).orderBy("month")

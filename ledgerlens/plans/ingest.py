@@ -1,10 +1,10 @@
 """Ingest jobs: parse raw export lines into typed tables and quarantine the
 lines that are not records.
 
-``ingest_*`` return the typed records; ``write_ingested`` persists them
-(transactions and blocks partitioned by month) together with a quarantine
-folder of rejected lines, replacing earlier output so a rerun over the same
-input never duplicates rows.
+``write_ingested`` persists typed records (transactions and blocks
+partitioned by month) together with a quarantine folder of rejected lines,
+replacing earlier output so a rerun over the same input never duplicates
+rows; the ``ingest_*`` jobs run it and return the table read back.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import load
 from ledgerlens.plans.sql_tables import BLOCKS_CTE, CONTRACTS_CTE, TX_CTE, with_tables
+from ledgerlens.session import shared_dir
 from ledgerlens.sources.exports import (
     BLOCKS,
     CONTRACTS,
@@ -32,19 +33,29 @@ _PARSERS = {
 }
 
 
-def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed transaction records with their source line and UTC month."""
-    return load.transactions(spark, tables_dir)
+def _ingest(spark: SparkSession, tables_dir: str, table: str, spec: ExportSpec, out_dir: str | None) -> DataFrame:
+    target = out_dir or shared_dir(spark, f"ingest_{spec.export}")
+    write_ingested(load.lines(spark, tables_dir, table), spec, f"{target}/typed", f"{target}/quarantine")
+    return read_ingested(spark, f"{target}/typed")
 
 
-def ingest_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed block records with their source line and UTC month."""
-    return load.blocks(spark, tables_dir)
+def ingest_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed transaction records with their source line and UTC month,
+    written partitioned by month (rejected lines to a quarantine folder)
+    below ``out_dir`` and read back."""
+    return _ingest(spark, tables_dir, load.TX_LINES, TRANSACTIONS, out_dir)
 
 
-def ingest_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed contract records; quoted signature lists stay whole."""
-    return load.contracts(spark, tables_dir)
+def ingest_blocks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed block records with their source line and UTC month, written
+    partitioned by month (rejected lines quarantined) and read back."""
+    return _ingest(spark, tables_dir, load.BLOCK_LINES, BLOCKS, out_dir)
+
+
+def ingest_contracts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed contract records (quoted signature lists stay whole), written
+    with rejected lines quarantined, and read back."""
+    return _ingest(spark, tables_dir, load.CONTRACT_LINES, CONTRACTS, out_dir)
 
 
 def write_ingested(lines: DataFrame, spec: ExportSpec, out_dir: str, quarantine_dir: str,

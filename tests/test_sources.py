@@ -44,3 +44,30 @@ def test_s3a_options():
     assert opts["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert opts["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert s3a_options("e")["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
+
+
+def test_readers_from_raw_csv_and_month_keys(spark, scratch):
+    import datetime as dt
+
+    from ledgerlens.functions import month_key, parse_month_key
+    from ledgerlens.operators.activity import monthly_transaction_count, series_years
+    from ledgerlens.sources.readers import read_contracts, read_transactions
+
+    root = os.path.join(scratch, "contracts", "export_month=2018-01")
+    os.makedirs(root)
+    with open(os.path.join(root, "part-00000.csv"), "w") as f:
+        f.write('address,bytecode,function_sighashes,is_erc20,is_erc721,block_number\n')
+        f.write('0xc1,0x60,"0x01,0x02",true,false,5\n')
+    assert [r.function_sighashes for r in read_contracts(spark, os.path.join(scratch, "contracts")).collect()] == [["0x01", "0x02"]]
+    assert read_contracts(spark, os.path.join(scratch, "contracts"), quoted=False).count() == 0
+
+    tx_root = os.path.join(scratch, "tx", "export_month=2017-12")
+    os.makedirs(tx_root)
+    cells = [""] * len(TRANSACTION_FIELDS)
+    cells[0], cells[11] = "0x1", "1514764799"
+    with open(os.path.join(tx_root, "part-00000.csv"), "w") as f:
+        f.write(",".join(TRANSACTION_FIELDS) + "\n" + ",".join(cells) + "\n")
+    counts = monthly_transaction_count(read_transactions(spark, os.path.join(scratch, "tx")))
+    keyed = counts.select(month_key("month").alias("k")).select(parse_month_key("k").alias("m"))
+    assert [r.m for r in keyed.collect()] == [dt.date(2017, 12, 1)]
+    assert [r.year for r in series_years(counts).collect()] == [2017]
