@@ -200,21 +200,23 @@ def contracts_created_monthly(contracts: DataFrame, blocks: DataFrame) -> DataFr
 
 
 def contract_call_share_monthly(tx: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Per month: dated records, those calling a known contract, and the share."""
-    dated = tx.where(F.col("month").isNotNull())
-    all_per = dated.groupBy("month").agg(F.count(F.lit(1)).alias("records"))
-    per_recipient = (
-        dated.where(F.col("to_address").isNotNull())
+    """Per month: dated records, those calling a known contract, and the share.
+
+    One pass over the records: they are counted per (recipient, month), the
+    counts meet the distinct contract addresses in a left join, and the
+    monthly totals and contract calls are summed together.
+    """
+    per = (
+        tx.where(F.col("month").isNotNull())
         .groupBy(F.col("to_address").alias("address"), "month")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(contracts.select("address"), "address", "left_semi")
-        .groupBy("month")
-        .agg(F.sum("n").cast("bigint").alias("contract_calls"))
     )
-    joined = all_per.join(per_recipient, "month", "left").select(
-        "month", "records", F.coalesce("contract_calls", F.lit(0)).cast("bigint").alias("contract_calls")
+    flagged = per.join(contract_addresses(contracts).withColumn("is_contract", F.lit(True)), "address", "left")
+    monthly = flagged.groupBy("month").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("is_contract"), F.col("n"))), F.lit(0)).cast("bigint").alias("contract_calls"),
     )
-    return joined.withColumn("share", F.col("contract_calls") / F.col("records")).orderBy("month")
+    return monthly.withColumn("share", F.col("contract_calls") / F.col("records")).orderBy("month")
 
 
 def function_selector_usage(tx: DataFrame) -> DataFrame:
