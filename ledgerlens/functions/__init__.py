@@ -5,8 +5,6 @@ from ledgerlens.functions.columns import (
     MAX_TIMESTAMP,
     WEI_TYPE,
     bounded_timestamp,
-    exact_mean,
-    exact_sum,
     month_key,
     month_label,
     month_number_index,
@@ -25,8 +23,6 @@ __all__ = [
     "MAX_TIMESTAMP",
     "WEI_TYPE",
     "bounded_timestamp",
-    "exact_mean",
-    "exact_sum",
     "month_key",
     "month_label",
     "month_number_index",

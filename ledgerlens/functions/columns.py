@@ -95,18 +95,3 @@ def month_key(month: Column | str) -> Column:
 def parse_month_key(c: Column | str) -> Column:
     """The month (first day) named by an 'MM/yyyy' label; null if malformed."""
     return F.try_to_timestamp(_col(c), F.lit("MM/yyyy")).cast("date")
-
-
-def exact_mean(c: Column | str) -> Column:
-    """Mean as a double from an exact decimal sum and a count.
-
-    ``avg`` over decimals keeps only a few fraction digits and a double sum
-    depends on the order rows arrive in; summing exactly first avoids both.
-    """
-    x = _col(c)
-    return (F.sum(x.cast(WEI_TYPE)).cast("double") / F.count(x)).alias("mean")
-
-
-def exact_sum(c: Column | str) -> Column:
-    """Exact decimal(38,0) sum."""
-    return F.sum(_col(c).cast(WEI_TYPE)).cast(WEI_TYPE)
