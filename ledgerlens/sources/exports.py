@@ -195,6 +195,21 @@ def parse_records(lines: DataFrame, spec: ExportSpec, keep: tuple[str, ...] = ("
     return classified.select(*keep, *_typed(spec, F.col("_cells")))
 
 
+def _with_month(lines: DataFrame, spec: ExportSpec, ts_field: str, keep: tuple[str, ...],
+                quoted: bool) -> DataFrame:
+    """Typed records plus the UTC ``month`` of ``ts_field``.
+
+    The month is computed once per record behind its own one-element
+    explode: nearly every query filters on it, and without the boundary the
+    optimizer would evaluate the month expression again inside each filter.
+    """
+    records = classify_lines(lines, spec, quoted).where(F.col("reason").isNull())
+    ts = to_bigint(unquote(F.get(F.col("_cells"), spec.fields.index(ts_field))))
+    month = utc_month(bounded_timestamp(ts))
+    dated = records.select(*keep, "_cells", F.explode(F.array(month)).alias("month"))
+    return dated.select(*keep, *_typed(spec, F.col("_cells")), "month")
+
+
 def parse_transactions(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no"),
                        quoted: bool = True) -> DataFrame:
     """Typed transaction records with their UTC ``month``.
@@ -202,15 +217,13 @@ def parse_transactions(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "l
     ``month`` is null when block_timestamp is null or beyond year 9999; every
     query treats such a record as having no valid timestamp.
     """
-    recs = parse_records(lines, TRANSACTIONS, keep, quoted)
-    return recs.withColumn("month", utc_month(bounded_timestamp("block_timestamp")))
+    return _with_month(lines, TRANSACTIONS, "block_timestamp", keep, quoted)
 
 
 def parse_blocks(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no"),
                  quoted: bool = True) -> DataFrame:
     """Typed block records with the UTC ``month`` of their timestamp."""
-    recs = parse_records(lines, BLOCKS, keep, quoted)
-    return recs.withColumn("month", utc_month(bounded_timestamp("timestamp")))
+    return _with_month(lines, BLOCKS, "timestamp", keep, quoted)
 
 
 def parse_contracts(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no"),
