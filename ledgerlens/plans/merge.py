@@ -27,24 +27,28 @@ from ledgerlens.sources.versioned import VersionedTable
 _FILES_SCHEMA = T.StructType([T.StructField("src_file", T.StringType())])
 
 
-def _unmerged(table: VersionedTable, lines: DataFrame, version: int | None) -> DataFrame:
+def _new_files(table: VersionedTable, lines: DataFrame, version: int | None) -> DataFrame:
+    """Export files in ``lines`` not merged by any committed version.  Only
+    the file-name column is read, so no line is parsed to find them."""
+    files = lines.select("src_file").distinct()
     merged = table.read_side("files", _FILES_SCHEMA, version)
     if merged is None:
-        return lines
-    return lines.join(checked_broadcast(merged), "src_file", "left_anti")
+        return files
+    return files.join(checked_broadcast(merged), "src_file", "left_anti")
 
 
 def _upsert(spark: SparkSession, lines: DataFrame, table_dir: str, to_state, merge) -> DataFrame | None:
     table = VersionedTable(spark, table_dir)
     version = table.current_version()
-    fresh = _unmerged(table, lines, version)
-    if fresh.isEmpty():
+    new_files = _new_files(table, lines, version)
+    if new_files.isEmpty():
         return table.read(version)
+    fresh = lines.join(checked_broadcast(new_files), "src_file", "left_semi")
     updates = to_state(fresh)
     current = table.read(version)
     merged = updates if current is None else merge(current, updates)
     new_version = 0 if version is None else version + 1
-    table.commit(merged, new_version, {"files": fresh.select("src_file").distinct()})
+    table.commit(merged, new_version, {"files": new_files})
     return table.read(new_version)
 
 

@@ -159,10 +159,27 @@ def classify_lines(lines: DataFrame, spec: ExportSpec, quoted: bool = True) -> D
     return cells.withColumn("reason", _reason(F.col("line"), F.col("_cells"), spec))
 
 
+def _maybe_rejected(line: Column, spec: ExportSpec) -> Column:
+    """A cheap test that every non-record passes: a line without quotes that
+    has exactly width-1 commas, is not blank and does not start with the
+    header name is certainly a record, so only the rest need splitting."""
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+    return (
+        (F.instr(line, '"') > 0)
+        | (commas != spec.width - 1)
+        | F.startswith(line, F.lit(spec.header_name))
+        | line.rlike(r"^\s*$")
+    )
+
+
 def rejected_lines(lines: DataFrame, spec: ExportSpec, quoted: bool = True) -> DataFrame:
-    """Lines that are not records: src_file, line_no, line, reason."""
+    """Lines that are not records: src_file, line_no, line, reason.
+
+    Non-records are rare, so lines are first screened with a test that
+    needs no split; only the candidates are split and classified."""
+    candidates = lines.where(_maybe_rejected(F.col("line"), spec)) if quoted else lines
     return (
-        classify_lines(lines, spec, quoted)
+        classify_lines(candidates, spec, quoted)
         .where(F.col("reason").isNotNull())
         .select("src_file", "line_no", "line", "reason")
     )
