@@ -46,8 +46,13 @@ def contract_call_totals(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     return per_recipient.join(contracts.select("address"), "address", "left_semi")
 
 
-def top_contracts_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` contracts credited the most Wei; ties by address."""
+def top_contracts_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10, dedupe: bool = True) -> DataFrame:
+    """The ``k`` contracts credited the most Wei; ties by address.
+
+    ``dedupe=False`` lets a contract listed n times fill n slots
+    (``top_contracts_reference_weighting``)."""
+    if not dedupe:
+        return top_contracts_reference_weighting(tx, contracts, k)
     totals = contract_call_totals(tx, contracts).select("address", "total_wei")
     return top_k(totals, k, F.desc("total_wei"), F.asc("address"))
 
@@ -311,9 +316,11 @@ def approx_distinct_senders_per_contract(tx: DataFrame, contracts: DataFrame, rs
     return per.join(contracts.select("address"), "address", "left_semi")
 
 
-def monthly_average_contract_gas(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+def monthly_average_contract_gas(tx: DataFrame, contracts: DataFrame, dedupe: bool = True) -> DataFrame:
     """Mean gas supplied to calls of known contracts per month; an address
-    listed twice does not weigh its calls twice."""
+    listed twice does not weigh its calls twice (``dedupe=False``: it does)."""
+    if not dedupe:
+        return monthly_average_contract_gas_reference_weighting(tx, contracts)
     per = _gas_calls(tx)
     joined = per.join(contracts.select("address"), "address", "left_semi")
     return _monthly_weighted_gas(joined)

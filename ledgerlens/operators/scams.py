@@ -35,17 +35,22 @@ def _match(tx: DataFrame, keys: DataFrame, on: Column | None = None) -> DataFram
     return paid.join(small, cond, "inner")
 
 
-def top_scams_by_value(tx: DataFrame, scams: DataFrame, k: int = 15) -> DataFrame:
+def top_scams_by_value(tx: DataFrame, scams: DataFrame, k: int = 15, dedupe: bool = True) -> DataFrame:
     """The ``k`` (scam_id, category) pairs whose addresses received the most
-    Wei.  An address shared by two scams credits both."""
-    keys = scams.select("address", F.col("id").alias("scam_id"), "category").distinct()
+    Wei.  An address shared by two scams credits both.  ``dedupe=False``
+    keeps repeated registry rows, so a repeated listing credits again."""
+    keys = scams.select("address", F.col("id").alias("scam_id"), "category")
+    if dedupe:
+        keys = keys.distinct()
     totals = _match(tx, keys).groupBy("scam_id", "category").agg(wei_sum("value").alias("total_wei"))
     return top_k(totals, k, F.desc("total_wei"), F.asc("scam_id"), F.asc("category"))
 
 
-def monthly_scam_revenue(tx: DataFrame, scams: DataFrame) -> DataFrame:
+def monthly_scam_revenue(tx: DataFrame, scams: DataFrame, dedupe: bool = True) -> DataFrame:
     """Exact Wei received per month and category; each record credits each
-    category of its address once."""
+    category of its address once (``dedupe=False``: once per registry row)."""
+    if not dedupe:
+        return monthly_scam_revenue_reference_weighting(tx, scams)
     keys = scams.select("address", "category").distinct()
     return (
         _match(tx, keys)

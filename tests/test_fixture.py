@@ -101,3 +101,14 @@ def test_month_ignores_session_time_zone(spark, ledger):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert months == [D(2017, 12, 1), D(2018, 1, 1), D(2018, 2, 1)]
+
+
+def test_dedupe_switch(ledger):
+    tx, cons, _, reg = ledger
+    assert rows(contracts.top_contracts_by_value(tx, cons, dedupe=False)) == rows(
+        contracts.top_contracts_reference_weighting(tx, cons))
+    assert rows(scams.monthly_scam_revenue(tx, reg, dedupe=False)) == [
+        (D(2018, 1, 1), "Phishing", Decimal(10)), (D(2018, 2, 1), "Scamming", Decimal(8))]
+    assert rows(scams.top_scams_by_value(tx, reg, dedupe=False)) == rows(scams.top_scams_by_value(tx, reg))
+    assert rows(contracts.monthly_average_contract_gas(tx, cons, dedupe=False)) == [
+        (D(2017, 12, 1), 21000.0), (D(2018, 1, 1), 61000.0)]
