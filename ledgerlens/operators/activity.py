@@ -152,17 +152,17 @@ def yearly_summary(tx: DataFrame) -> DataFrame:
 
 def _address_roles(tx: DataFrame) -> DataFrame:
     """(month, address, is_sender, is_recipient) rows, one per side of a
-    record."""
-    dated = _dated(tx)
-    senders = dated.where(F.col("from_address").isNotNull()).select(
-        "month", F.col("from_address").alias("address"),
-        F.lit(1).alias("is_sender"), F.lit(0).alias("is_recipient"),
-    )
-    recipients = dated.where(F.col("to_address").isNotNull()).select(
-        "month", F.col("to_address").alias("address"),
-        F.lit(0).alias("is_sender"), F.lit(1).alias("is_recipient"),
+    record, produced in a single pass over the records."""
+    sides = _dated(tx).select(
+        "month",
+        F.inline(F.array(
+            F.struct(F.col("from_address").alias("address"), F.lit(1).alias("is_sender"),
+                     F.lit(0).alias("is_recipient")),
+            F.struct(F.col("to_address").alias("address"), F.lit(0).alias("is_sender"),
+                     F.lit(1).alias("is_recipient")),
+        )),
     )
-    return senders.unionByName(recipients)
+    return sides.where(F.col("address").isNotNull())
 
 
 def monthly_active_addresses(tx: DataFrame) -> DataFrame:
@@ -196,20 +196,20 @@ def new_addresses_per_month(tx: DataFrame) -> DataFrame:
 
 def address_activity_summary(tx: DataFrame) -> DataFrame:
     """Per address: records and exact Wei sent and received, first and last
-    active month.  A transfer to oneself counts on both sides."""
-    valued = _valued(tx)
-    sent = valued.where(F.col("from_address").isNotNull()).select(
-        F.col("from_address").alias("address"), "month",
-        F.lit(1).alias("s"), F.col("value").alias("sv"),
-        F.lit(0).alias("r"), F.lit(None).cast("decimal(38,0)").alias("rv"),
-    )
-    received = valued.where(F.col("to_address").isNotNull()).select(
-        F.col("to_address").alias("address"), "month",
-        F.lit(0).alias("s"), F.lit(None).cast("decimal(38,0)").alias("sv"),
-        F.lit(1).alias("r"), F.col("value").alias("rv"),
-    )
+    active month.  A transfer to oneself counts on both sides.  Each record
+    yields its sending and receiving side in one pass."""
+    no_wei = F.lit(None).cast("decimal(38,0)")
+    sides = _valued(tx).select(
+        "month",
+        F.inline(F.array(
+            F.struct(F.col("from_address").alias("address"), F.lit(1).alias("s"),
+                     F.col("value").alias("sv"), F.lit(0).alias("r"), no_wei.alias("rv")),
+            F.struct(F.col("to_address").alias("address"), F.lit(0).alias("s"),
+                     no_wei.alias("sv"), F.lit(1).alias("r"), F.col("value").alias("rv")),
+        )),
+    ).where(F.col("address").isNotNull())
     zero = F.lit(0).cast("decimal(38,0)")
-    return sent.unionByName(received).groupBy("address").agg(
+    return sides.groupBy("address").agg(
         F.sum("s").cast("bigint").alias("sent_count"),
         F.coalesce(wei_sum("sv"), zero).alias("sent_wei"),
         F.sum("r").cast("bigint").alias("received_count"),

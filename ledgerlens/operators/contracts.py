@@ -142,13 +142,24 @@ def contract_monthly_value(tx: DataFrame, contracts: DataFrame) -> DataFrame:
 def top_contracts_monthly_series(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """Monthly records and Wei for each of the top ``k`` contracts by value.
 
-    The top set has k rows, so it is broadcast to filter the records."""
-    top = top_contracts_by_value(tx, contracts, k).select("address")
-    credited = _credited(tx).where(F.col("month").isNotNull())
-    hits = credited.join(F.broadcast(top), credited["to_address"] == top["address"], "inner")
-    return (
-        hits.groupBy("address", "month")
+    Credited records are reduced per (contract, month), with records
+    lacking a valid timestamp kept under a null month so the totals that
+    rank the contracts stay complete; the top set (k rows) is broadcast back
+    onto the reduced rows.  The reduction is planned twice (once pruned for
+    the ranking), so the records are read twice.
+    """
+    per = (
+        _credited(tx)
+        .groupBy(F.col("to_address").alias("address"), "month")
         .agg(F.count(F.lit(1)).alias("tx_count"), wei_sum("value").alias("total_wei"))
+        .join(contracts.select("address"), "address", "left_semi")
+    )
+    totals = per.groupBy("address").agg(wei_sum("total_wei").alias("total_wei"))
+    top = top_k(totals, k, F.desc("total_wei"), F.asc("address")).select("address")
+    return (
+        per.where(F.col("month").isNotNull())
+        .join(F.broadcast(top), "address", "left_semi")
+        .select("address", "month", "tx_count", "total_wei")
         .orderBy("address", "month")
     )
 

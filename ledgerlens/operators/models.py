@@ -71,17 +71,17 @@ def address_features(tx: DataFrame) -> DataFrame:
     active months and the share of value received."""
     valued = tx.where(F.col("value").isNotNull() & F.col("month").isNotNull())
     ether = F.col("value").cast("double") / float(WEI_PER_ETHER)
-    sides = valued.where(F.col("from_address").isNotNull()).select(
-        F.col("from_address").alias("address"), F.col("to_address").alias("other"), "month",
-        F.lit(1).alias("sent"), ether.alias("sent_ether"), F.lit(0).alias("received"),
-        F.lit(0.0).alias("received_ether"),
-    ).unionByName(
-        valued.where(F.col("to_address").isNotNull()).select(
-            F.col("to_address").alias("address"), F.col("from_address").alias("other"), "month",
-            F.lit(0).alias("sent"), F.lit(0.0).alias("sent_ether"), F.lit(1).alias("received"),
-            ether.alias("received_ether"),
-        )
-    )
+    sides = valued.select(
+        "month",
+        F.inline(F.array(
+            F.struct(F.col("from_address").alias("address"), F.col("to_address").alias("other"),
+                     F.lit(1).alias("sent"), ether.alias("sent_ether"), F.lit(0).alias("received"),
+                     F.lit(0.0).alias("received_ether")),
+            F.struct(F.col("to_address").alias("address"), F.col("from_address").alias("other"),
+                     F.lit(0).alias("sent"), F.lit(0.0).alias("sent_ether"), F.lit(1).alias("received"),
+                     ether.alias("received_ether")),
+        )),
+    ).where(F.col("address").isNotNull())
     agg = sides.groupBy("address").agg(
         F.sum("sent").alias("sent_count"), F.sum("received").alias("received_count"),
         F.sum("sent_ether").alias("sent_ether"), F.sum("received_ether").alias("received_ether"),
