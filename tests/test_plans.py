@@ -34,3 +34,15 @@ def test_top_k_is_take_ordered(spark):
     df.collect()
     plan = _plan(df)
     assert "TakeOrderedAndProject" in plan
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_address_jobs_read_transactions_once(spark):
+    tables = data_dir("sf0.001")
+    for job in (activity.monthly_active_addresses, activity.new_addresses_per_month,
+                activity.address_activity_summary, contracts.contract_call_share_monthly):
+        assert _final_plan(job(spark, tables)).count("tx_lines.parquet") == 1, job.__name__
