@@ -7,10 +7,12 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import load
-from ledgerlens.session import shared_dir
+from ledgerlens.session import shared_dir, table_path
 from ledgerlens.streaming.jobs import (
     StreamSpec,
     read_sink,
@@ -22,12 +24,17 @@ from ledgerlens.streaming.jobs import (
 
 
 def _spec(spark: SparkSession, tables_dir: str, name: str) -> StreamSpec:
+    """Stream the transaction line table: a single Parquet file is picked
+    out of the tables folder by name, a folder of part files is streamed as
+    it is."""
     base = shared_dir(spark, name)
+    table = table_path(tables_dir, load.TX_LINES)
+    as_folder = "://" not in table and os.path.isdir(table)
     return StreamSpec(
-        source_dir=tables_dir,
+        source_dir=table if as_folder else tables_dir,
         checkpoint_dir=f"{base}/checkpoint",
         sink_dir=f"{base}/sink",
-        file_glob=f"{load.TX_LINES}.parquet",
+        file_glob="*.parquet" if as_folder else os.path.basename(table),
     )
 
 

@@ -71,3 +71,13 @@ def test_dedup_survives_restart(spark, tmp_path):
     sink = _run_twice(spark, tmp_path, start_dedup_ingest, tables)
     want = quality.latest_copy_per_hash(load.transactions(spark, tables))
     _same(sink.select(*want.columns), want)
+
+
+def test_streaming_job_reads_a_folder_table(spark, tmp_path):
+    from ledgerlens.plans import streaming as streaming_jobs
+
+    tables = data_dir("sf0.001")
+    folder = tmp_path / "tables"
+    load.lines(spark, tables, load.TX_LINES).repartition(3).write.parquet(str(folder / "tx_lines.parquet"))
+    got = streaming_jobs.streaming_monthly_transaction_count(spark, str(folder))
+    _same(got, activity.monthly_transaction_count(load.transactions(spark, tables)))
