@@ -191,6 +191,26 @@ def erc_type_activity_monthly(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def gas_price_by_contract_type_monthly(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Mean gas price (exact sum over count, as a double) of dated calls
+    with a valid gas price, per month and token standard of the called
+    contract.  Calls are reduced per (contract, month) before the join."""
+    per = (
+        tx.where(F.col("month").isNotNull() & F.col("to_address").isNotNull() & F.col("gas_price").isNotNull())
+        .groupBy(F.col("to_address").alias("address"), "month")
+        .agg(wei_sum("gas_price").alias("s"), F.count(F.lit(1)).alias("n"))
+    )
+    typed = per.join(contract_types(contracts), "address", "inner")
+    return (
+        typed.groupBy("month", "contract_type")
+        .agg(
+            F.sum("n").cast("bigint").alias("calls"),
+            (wei_sum("s").cast("double") / F.sum("n")).alias("avg_gas_price_wei"),
+        )
+        .orderBy("month", "contract_type")
+    )
+
+
 def contracts_created_monthly(contracts: DataFrame, blocks: DataFrame) -> DataFrame:
     """New contracts per UTC month of their creation block and token standard.
 

@@ -96,3 +96,17 @@ WITH l AS (
 SELECT export, src_file, reason, count(*) AS line_count FROM r WHERE reason IS NOT NULL
 GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+
+def sender_nonce_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Senders whose exported nonces skip values."""
+    return ops.sender_nonce_gaps(load.transactions(spark, tables_dir))
+
+
+SENDER_NONCE_GAPS_SQL = with_tables(TX_CTE) + """
+SELECT from_address, count(DISTINCT nonce) AS nonces, min(nonce) AS min_nonce, max(nonce) AS max_nonce,
+       max(nonce) - min(nonce) + 1 - count(DISTINCT nonce) AS missing
+FROM tx WHERE from_address IS NOT NULL AND nonce IS NOT NULL GROUP BY from_address
+HAVING max(nonce) - min(nonce) + 1 - count(DISTINCT nonce) > 0
+ORDER BY missing DESC, from_address
+"""
