@@ -70,3 +70,21 @@ def test_upserts_are_idempotent_and_incremental(spark, scratch):
     dim = upsert_contract_dimension(spark, c_lines, dim_dir)
     want = contract_ops.contract_dimension(load.contracts(spark, tables, keep=("src_file", "line_no", "line")))
     assert sorted(map(tuple, dim.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_command_line_runner_writes_and_lists(spark, scratch, capsys):
+    from ledgerlens.__main__ import main
+    from ledgerlens.plans.catalog import jobs
+    from ledgerlens.plans.reports import MONTHLY_COUNT_SCHEMA
+    from ledgerlens.sources.sinks import reload_result
+
+    tables = data_dir("sf0.001")
+    out = os.path.join(scratch, "cli")
+    for _ in range(2):
+        assert main(["run", "monthly_transaction_count", "--tables", tables, "--out", out]) == 0
+    back = reload_result(spark, out, MONTHLY_COUNT_SCHEMA).orderBy("month").collect()
+    assert back == activity.monthly_transaction_count(spark, tables).collect()
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert all(name in listed for name in jobs())
+    assert main(["run", "no_such_job", "--tables", tables]) == 2
