@@ -7,21 +7,39 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import WEI_TYPE
 
-# Dimensions up to this many rows may be broadcast to every executor.  The
+# Dimensions within both limits may be broadcast to every executor.  The
 # scam registry is a fixed snapshot of a few thousand entries; the check
 # keeps an unexpectedly large one on the shuffle path instead.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
+# Bytes counted per value on top of string contents (row and field overhead).
+_VALUE_OVERHEAD = 16
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast only after counting it.
 
-    The count runs one job over the (small) dimension.  When it holds more
-    than ``max_rows`` rows the frame is returned unchanged and Spark plans an
-    ordinary shuffle join, which adaptive execution may still demote to a
-    broadcast at run time.
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and an upper estimate of its bytes once collected
+    (string lengths plus a fixed overhead per value), from one aggregation."""
+    strings = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    text = F.lit(0)
+    for name in strings:
+        text = text + F.coalesce(F.length(F.col(f"`{name}`")), F.lit(0))
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(text).alias("t")).collect()[0]
+    rows, chars = row["n"], row["t"] or 0
+    return rows, 4 * chars + _VALUE_OVERHEAD * rows * max(1, len(df.columns))
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``small`` for broadcast only after measuring it.
+
+    One job over the (small) dimension counts its rows and string bytes
+    (UTF-8 is at most four bytes per character).  Beyond either limit the
+    frame is returned unchanged and Spark plans an ordinary shuffle join,
+    which adaptive execution may still demote to a broadcast at run time.
     """
-    return F.broadcast(small) if small.count() <= max_rows else small
+    rows, size = measured_size(small)
+    return F.broadcast(small) if rows <= max_rows and size <= max_bytes else small
 
 
 def wei_sum(c: Column | str) -> Column:

@@ -46,3 +46,20 @@ def test_address_jobs_read_transactions_once(spark):
     for job in (activity.monthly_active_addresses, activity.new_addresses_per_month,
                 activity.address_activity_summary, contracts.contract_call_share_monthly):
         assert _final_plan(job(spark, tables)).count("tx_lines.parquet") == 1, job.__name__
+
+
+def test_broadcast_only_within_measured_limits(spark):
+    from ledgerlens.operators.common import checked_broadcast, measured_size
+
+    df = spark.createDataFrame([("0xab", "Phishing"), ("0xcd", None)], "address string, category string")
+    rows, size = measured_size(df)
+    assert rows == 2 and size >= 4 * (4 + 8 + 4)
+    big = spark.range(10).selectExpr("id", "repeat('x', 100) AS s")
+    small_side = spark.range(5).selectExpr("id")
+    assert "BroadcastHashJoin" in _plan(small_side.join(checked_broadcast(big, max_bytes=10**9), "id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(small_side.join(checked_broadcast(big, max_bytes=100), "id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan.split("Initial Plan")[-1]
