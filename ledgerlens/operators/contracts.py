@@ -142,11 +142,12 @@ def contract_monthly_value(tx: DataFrame, contracts: DataFrame) -> DataFrame:
 def top_contracts_monthly_series(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """Monthly records and Wei for each of the top ``k`` contracts by value.
 
-    Credited records are reduced per (contract, month), with records
-    lacking a valid timestamp kept under a null month so the totals that
-    rank the contracts stay complete; the top set (k rows) is broadcast back
-    onto the reduced rows.  The reduction is planned twice (once pruned for
-    the ranking), so the records are read twice.
+    One read of the records: credited records are reduced per (contract,
+    month), with records lacking a valid timestamp kept under a null month so
+    the totals that rank the contracts stay complete.  Each contract's dated
+    months are then gathered into one list -- bounded by the number of
+    calendar months covered, not by the data -- next to its total, the top k
+    contracts are taken, and their lists unpacked.
     """
     per = (
         _credited(tx)
@@ -154,14 +155,12 @@ def top_contracts_monthly_series(tx: DataFrame, contracts: DataFrame, k: int = 1
         .agg(F.count(F.lit(1)).alias("tx_count"), wei_sum("value").alias("total_wei"))
         .join(contracts.select("address"), "address", "left_semi")
     )
-    totals = per.groupBy("address").agg(wei_sum("total_wei").alias("total_wei"))
-    top = top_k(totals, k, F.desc("total_wei"), F.asc("address")).select("address")
-    return (
-        per.where(F.col("month").isNotNull())
-        .join(F.broadcast(top), "address", "left_semi")
-        .select("address", "month", "tx_count", "total_wei")
-        .orderBy("address", "month")
+    dated = F.when(F.col("month").isNotNull(), F.struct("month", "tx_count", "total_wei"))
+    per_contract = per.groupBy("address").agg(
+        wei_sum("total_wei").alias("total"), F.collect_list(dated).alias("series")
     )
+    top = top_k(per_contract, k, F.desc("total"), F.asc("address"))
+    return top.select("address", F.inline("series")).orderBy("address", "month")
 
 
 def contract_types(contracts: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ def _final_plan(df) -> str:
 def test_address_jobs_read_transactions_once(spark):
     tables = data_dir("sf0.001")
     for job in (activity.monthly_active_addresses, activity.new_addresses_per_month,
-                activity.address_activity_summary, contracts.contract_call_share_monthly):
+                activity.address_activity_summary, contracts.contract_call_share_monthly,
+                contracts.top_contracts_monthly_series):
         assert _final_plan(job(spark, tables)).count("tx_lines.parquet") == 1, job.__name__
 
 
