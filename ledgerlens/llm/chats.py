@@ -47,7 +47,7 @@ def render_chats(turns: DataFrame, id_column: str = "conv_id", turn: str = "turn
     A null text is rendered as an empty one and a null role as ``unknown``.
     Turns without a conversation's id are left out.
     """
-    turns = turns.where(F.col(f"`{id_column}`").isNotNull())
+    turns = turns.select(id_column, turn, role, text).where(F.col(f"`{id_column}`").isNotNull())
     kept = maximal_conversations(turns, id_column, turn, role, text)
     said = F.struct(F.col(f"`{turn}`").alias("turn"), F.col(f"`{role}`").alias("role"), F.col(f"`{text}`").alias("text"))
     whole = (turns.join(kept, F.col(f"`{id_column}`") == F.col("conversation"), "left_semi")

@@ -28,6 +28,12 @@ def array_components(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
     return label
 
 
+def _pairs(frame: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """Columns ``u`` and ``v`` with a row for each pair of columns named, from one pass."""
+    both = F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in columns])
+    return frame.select(F.explode(both).alias("e")).select("e.u", "e.v")
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Columns ``node`` and ``component``, the smallest node that links reach.
 
@@ -44,19 +50,14 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while True:
         size = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if size == before or size[0] == 0:
-            return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-                    .union(edges.select("v", "v").distinct()))
+            return _pairs(edges, ("u", "v"), ("v", "v")).select(
+                F.col("u").alias("node"), F.col("v").alias("component")).distinct()
         before = size
         for larger in (True, False):
-            near = edges.union(edges.select("v", "u")) if larger else edges
+            near = _pairs(edges, ("u", "v"), ("v", "u")) if larger else edges
             low = near.groupBy(F.col("u").alias("hub")).agg(F.min("v").alias("low"))
             low = low.select("hub", F.least("hub", "low").alias("low"))
             moved = near.join(low, F.col("u") == F.col("hub"))
-            pairs = F.array(F.struct(F.col("v").alias("u"), F.col("low").alias("v")))
-            if larger:
-                moved = moved.where("v > u").select(F.explode(pairs).alias("e"))
-            else:
-                hub = F.array(F.struct(F.col("u"), F.col("low").alias("v")))
-                moved = moved.select(F.explode(F.concat(pairs, hub)).alias("e"))
-            edges = moved.select("e.u", "e.v").where("u != v").distinct()
+            moved = _pairs(moved.where("v > u"), ("v", "low")) if larger else _pairs(moved, ("v", "low"), ("u", "low"))
+            edges = moved.where("u != v").distinct()
         edges = edges.checkpoint()

@@ -4,7 +4,7 @@ Each source gets a share of the mix by its weight, but no more than a few
 copies of itself.  Whole copies come first.  What is left of the budget is
 spent on single documents: they are counted by exact length, every length
 gives its share, and a bounded knapsack over the counts that remain fits the
-last words exactly where any choice of documents can.  Which documents of a
+last words, exactly where some choice of documents can.  Which documents of a
 length are taken follows from a seeded hash of their ids.
 """
 
@@ -114,11 +114,14 @@ def plan_mix(sized: DataFrame, max_copies: int = MAX_COPIES) -> tuple[DataFrame,
     targets = source_targets(totals, max_copies).checkpoint()
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        size, target = int(rows["source_size"].iloc[0]), round(rows["target"].iloc[0])
-        rows["copies"] = min(target // size, max_copies) if size else 0
-        left = target - rows["copies"].iloc[0] * size if size else 0
-        rows["extra"] = fit_budget(rows["size"].to_numpy(), rows["documents"].to_numpy(), int(left))
-        return rows[["source", "size", "documents", "copies", "extra"]]
+        sizes, counts = rows["size"].to_numpy(), rows["documents"].to_numpy()
+        left, taken = round(rows["target"].iloc[0]), np.zeros(len(rows), np.int64)
+        # A further copy only where the documents can't fill the budget at one copy less.
+        for _ in range(max_copies):
+            more = counts if (sizes * counts).sum() <= left else fit_budget(sizes, counts, left)
+            taken += more
+            left -= int((sizes * more).sum())
+        return rows[["source", "size", "documents"]].assign(copies=taken // counts, extra=taken % counts)
 
     same_source = F.col("source").eqNullSafe(F.col("of"))
     fitted = (counts.join(F.broadcast(targets.withColumnRenamed("source", "of")), same_source).drop("of")
@@ -129,7 +132,7 @@ def plan_mix(sized: DataFrame, max_copies: int = MAX_COPIES) -> tuple[DataFrame,
     # length are first counted by ranges of places, and only the range that
     # holds the last one is put in order.
     key = ["source", "size"]
-    some = fitted.where("extra > 0 AND extra < documents").select(
+    some = fitted.where("extra > 0").select(
         F.struct(F.col("source").isNull().alias("none"), *key).alias("group"), "extra",
         F.ceil(F.col("documents") / RANKED_TOGETHER).cast("long").alias("ranges"))
     grouped = sized.select(F.struct(F.col("source").isNull().alias("none"), *key).alias("of"), "place")
@@ -146,8 +149,7 @@ def plan_mix(sized: DataFrame, max_copies: int = MAX_COPIES) -> tuple[DataFrame,
             .select(F.col("group.source").alias("of"), F.col("group.size").alias("length"), F.col("place").alias("found")))
     plan = fitted.join(last, same_source & (F.col("size") == F.col("length")), "left").select(
         "source", "size", "copies",
-        F.when(F.col("extra") >= F.col("documents"), F.lit(1 << 62)).otherwise(F.coalesce("found", F.lit(-1)))
-        .alias("last_place"))
+        F.coalesce("found", F.lit(-1)).alias("last_place"))
     return targets, plan.checkpoint()
 
 

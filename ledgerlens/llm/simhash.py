@@ -266,6 +266,6 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text:
     """
     key = F.col(f"`{id_column}`")
     groups = near_duplicates(documents.select(id_column, text), id_column, text, shingle_words, distance)
-    stay = groups.where(key == F.col("component_id")).select("component_id").distinct()
-    kept = documents.join(stay, key == F.col("component_id"), "left_semi").dropDuplicates([id_column])
+    stay = groups.where(key == F.col("component_id")).select(id_column).distinct()
+    kept = documents.join(stay, id_column, "left_semi").dropDuplicates([id_column])
     return kept.union(documents.where(key.isNull()))
