@@ -18,7 +18,7 @@ from ledgerlens.functions.columns import (
     utc_date,
     utc_year,
 )
-from ledgerlens.operators.common import count_if, mean_of, top_k, wei_sum
+from ledgerlens.operators.common import computed_once, count_if, mean_of, top_k, wei_sum
 
 WHALE_MIN_WEI = 10**21  # 1,000 ether
 
@@ -96,6 +96,7 @@ def monthly_growth_rates(counts: DataFrame) -> DataFrame:
     so gaps are never bridged and no window has to gather the whole series
     into one partition.
     """
+    counts = computed_once(counts)
     prev = counts.select(
         F.add_months("month", 1).alias("month"), F.col("tx_count").alias("prev_tx_count")
     )
@@ -233,10 +234,12 @@ def top_senders_by_value(tx: DataFrame, k: int = 10) -> DataFrame:
 def whale_transfers(tx: DataFrame, min_wei: int = WHALE_MIN_WEI) -> DataFrame:
     """Every record moving at least ``min_wei`` (default 1,000 ether)."""
     big = _valued(tx).where(F.col("value") >= F.lit(str(min_wei)).cast("decimal(38,0)"))
-    return big.select(
+    found = big.select(
         "src_file", "line_no", "hash", "block_number", "from_address", "to_address",
         F.col("value").alias("value_wei"), "month",
-    ).orderBy(F.desc("value_wei"), "src_file", "line_no")
+    )
+    # A global sort samples its input first, which would parse every line again.
+    return computed_once(found).orderBy(F.desc("value_wei"), "src_file", "line_no")
 
 
 def value_magnitude_histogram(tx: DataFrame) -> DataFrame:

@@ -6,17 +6,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.contracts import SKETCH_PRECISION
+
 # One percent of recipient records: the heavy-hitter threshold.
 HEAVY_SHARE = 0.01
 
 
-def approx_monthly_active_senders(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct senders per month (HyperLogLog++ with relative
-    standard deviation ``rsd``; the 5% bound is five standard deviations)."""
+def _senders(precision: int) -> F.Column:
+    """Estimated distinct senders; 0 for a group without any."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("from_address", F.lit(precision))), F.lit(0))
+
+
+def approx_monthly_active_senders(tx: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """Estimated distinct senders per month; few senders are counted exactly,
+    and the 5% bound is more than five standard errors otherwise."""
     dated = tx.where(F.col("month").isNotNull())
     return (
         dated.groupBy("month")
-        .agg(F.approx_count_distinct("from_address", rsd).cast("double").alias("approx_senders"))
+        .agg(_senders(precision).cast("double").alias("approx_senders"))
         .orderBy("month")
     )
 

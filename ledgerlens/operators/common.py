@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import WEI_TYPE
+from ledgerlens.session import ensure_checkpoint_dir
 
 # Dimensions within both limits may be broadcast to every executor.  The
 # scam registry is a fixed snapshot of a few thousand entries; the check
@@ -42,6 +43,16 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     return F.broadcast(small) if rows <= max_rows and size <= max_bytes else small
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Work out a reduced table now, for plans that read it more than once.
+
+    It is kept below the shared checkpoint folder, so losing an executor
+    doesn't lose it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def wei_sum(c: Column | str) -> Column:
     """Exact decimal(38,0) sum; null instead of a failed job on overflow."""
     col = F.col(c) if isinstance(c, str) else c

@@ -11,15 +11,18 @@ adaptive execution may turn into a broadcast at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.common import top_k, wei_sum
+from ledgerlens.operators.common import computed_once, top_k, wei_sum
 
 # Number of leading characters of call data that name the called function:
 # '0x' and four bytes in hex.
 SELECTOR_LENGTH = 10
 
+# Binary logarithm of a distinct-count sketch's size: a standard error below 1%.
+SKETCH_PRECISION = 14
+
 
 def contract_addresses(contracts: DataFrame) -> DataFrame:
     """Distinct non-null contract addresses."""
@@ -40,7 +43,7 @@ def contract_call_totals(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     per_recipient = _credited(tx).groupBy(F.col("to_address").alias("address")).agg(
         wei_sum("value").alias("total_wei"),
         F.count(F.lit(1)).alias("calls"),
-        F.sum("gas").alias("gas_sum"),
+        wei_sum("gas").alias("gas_sum"),
         F.count("gas").alias("gas_count"),
     )
     return per_recipient.join(contracts.select("address"), "address", "left_semi")
@@ -83,11 +86,11 @@ def top_contracts_gas_vs_average(tx: DataFrame, contracts: DataFrame, k: int = 1
     """Top contracts by Wei with their mean gas per call against the mean
     over all contract calls.
 
-    The overall mean is a scalar subquery over the per-contract totals, so it
-    is computed once and no cross product is formed.
+    The overall mean is a scalar subquery over the per-contract totals, which
+    are computed once for both.
     """
-    totals = contract_call_totals(tx, contracts)
-    overall = totals.agg((F.sum("gas_sum").cast("double") / F.sum("gas_count")).alias("m"))
+    totals = computed_once(contract_call_totals(tx, contracts))
+    overall = totals.agg((wei_sum("gas_sum").cast("double") / F.sum("gas_count")).alias("m"))
     top = top_k(totals, k, F.desc("total_wei"), F.asc("address"))
     avg_gas = F.when(F.col("gas_count") > 0, F.col("gas_sum").cast("double") / F.col("gas_count"))
     return (
@@ -163,15 +166,15 @@ def top_contracts_monthly_series(tx: DataFrame, contracts: DataFrame, k: int = 1
     return top.select("address", F.inline("series")).orderBy("address", "month")
 
 
-def contract_types(contracts: DataFrame) -> DataFrame:
+def contract_types(contracts: DataFrame, *more: Column) -> DataFrame:
     """Per address: 'erc20' if any record says is_erc20, else 'erc721' if any
-    says is_erc721, else 'other'."""
+    says is_erc721, else 'other'; ``more`` adds other aggregates of its records."""
     flags = contracts.where(F.col("address").isNotNull()).groupBy("address").agg(
         F.max(F.coalesce("is_erc20", F.lit(False))).alias("erc20"),
-        F.max(F.coalesce("is_erc721", F.lit(False))).alias("erc721"),
+        F.max(F.coalesce("is_erc721", F.lit(False))).alias("erc721"), *more,
     )
     kind = F.when(F.col("erc20"), "erc20").when(F.col("erc721"), "erc721").otherwise("other")
-    return flags.select("address", kind.alias("contract_type"))
+    return flags.withColumn("contract_type", kind).drop("erc20", "erc721")
 
 
 def erc_type_activity_monthly(tx: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -217,10 +220,7 @@ def contracts_created_monthly(contracts: DataFrame, blocks: DataFrame) -> DataFr
     comes from the smallest valid timestamp among block records with that
     number, and is null when there is none.
     """
-    created = contracts.where(F.col("address").isNotNull() & F.col("block_number").isNotNull()).groupBy(
-        "address"
-    ).agg(F.min("block_number").alias("number"))
-    typed = created.join(contract_types(contracts), "address", "inner")
+    typed = contract_types(contracts, F.min("block_number").alias("number")).where(F.col("number").isNotNull())
     block_month = (
         blocks.where(F.col("number").isNotNull() & F.col("month").isNotNull())
         .groupBy("number")
@@ -272,20 +272,20 @@ def function_selector_usage(tx: DataFrame) -> DataFrame:
 def contract_code_clones(contracts: DataFrame) -> DataFrame:
     """Bytecode deployed at two or more distinct addresses.
 
-    Code is grouped by its SHA-256 digest so the shuffle keys stay small;
-    the text itself travels once per group and partition.
+    Code is counted by its SHA-256 digest; the text itself is fetched only for
+    digests that several addresses have, from the record of the first address.
     """
     code = contracts.where(
         F.col("address").isNotNull() & F.col("bytecode").isNotNull() & (F.col("bytecode") != "0x")
     ).select("address", "bytecode", F.sha2("bytecode", 256).alias("digest"))
-    pairs = code.groupBy("digest", "address").agg(F.any_value("bytecode").alias("bytecode"))
-    groups = pairs.groupBy("digest").agg(
-        F.count(F.lit(1)).alias("n_contracts"),
-        F.min("address").alias("first_address"),
-        F.any_value("bytecode").alias("bytecode"),
+    groups = (
+        code.select("digest", "address").distinct().groupBy("digest")
+        .agg(F.count(F.lit(1)).alias("n_contracts"), F.min("address").alias("first_address"))
+        .where(F.col("n_contracts") >= 2)
     )
+    texts = code.select("digest", F.col("address").alias("first_address"), "bytecode")
     return (
-        groups.where(F.col("n_contracts") >= 2)
+        texts.join(groups, ["digest", "first_address"]).dropDuplicates(["digest", "first_address"])
         .select("bytecode", "first_address", "n_contracts", F.length("bytecode").alias("code_length"))
         .orderBy(F.desc("n_contracts"), F.asc("first_address"))
     )
@@ -296,15 +296,16 @@ DIMENSION_COLUMNS = ("address", "records", "first_block", "is_erc20", "is_erc721
 
 def contract_dimension_state(contracts: DataFrame) -> DataFrame:
     """Mergeable per-address state: counts, smallest block, flags (true wins
-    over false, nulls ignored) and the smallest and largest line text, which
-    differ exactly when the records conflict.  Needs the raw ``line``."""
+    over false, nulls ignored) and the smallest and largest digest of the line
+    texts, which differ exactly when the records conflict.  Needs the raw ``line``."""
+    digest = F.unhex(F.sha2("line", 256))
     return contracts.where(F.col("address").isNotNull()).groupBy("address").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("block_number").alias("first_block"),
         F.max("is_erc20").alias("is_erc20"),
         F.max("is_erc721").alias("is_erc721"),
-        F.min("line").alias("min_line"),
-        F.max("line").alias("max_line"),
+        F.min(digest).alias("min_line"),
+        F.max(digest).alias("max_line"),
     )
 
 
@@ -336,14 +337,18 @@ def contract_dimension(contracts: DataFrame) -> DataFrame:
     return dimension_view(contract_dimension_state(contracts))
 
 
-def approx_distinct_senders_per_contract(tx: DataFrame, contracts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct senders per called contract (HyperLogLog++ sketch,
-    relative standard deviation ``rsd``)."""
+def approx_distinct_senders_per_contract(tx: DataFrame, contracts: DataFrame, precision: int = SKETCH_PRECISION) -> DataFrame:
+    """Estimated distinct senders per called contract.
+
+    Calls of other recipients go before anything is counted.  The sketch stores
+    few senders exactly and grows with their number, so rarely called
+    contracts cost a few bytes and have exact counts.
+    """
     calls = tx.where(F.col("from_address").isNotNull() & F.col("to_address").isNotNull())
-    per = calls.groupBy(F.col("to_address").alias("address")).agg(
-        F.approx_count_distinct("from_address", rsd).cast("double").alias("approx_senders")
-    )
-    return per.join(contracts.select("address"), "address", "left_semi")
+    called = calls.select(F.col("to_address").alias("address"), "from_address").join(
+        contracts.select("address"), "address", "left_semi")
+    sketch = F.hll_sketch_agg("from_address", F.lit(precision))
+    return called.groupBy("address").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_senders"))
 
 
 def monthly_average_contract_gas(tx: DataFrame, contracts: DataFrame, dedupe: bool = True) -> DataFrame:

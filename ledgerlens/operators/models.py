@@ -12,27 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import month_number_index
+from ledgerlens.operators.common import checked_broadcast, computed_once
 
 DEFAULT_HORIZON = 6
-# Months of recent history the forecast trend is fitted on.
-DEFAULT_FIT_MONTHS = 12
 
 
-def monthly_activity_forecast(counts: DataFrame, horizon: int = DEFAULT_HORIZON,
-                              fit_months: int = DEFAULT_FIT_MONTHS) -> DataFrame:
+def monthly_activity_forecast(counts: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """Forecast transaction counts for the ``horizon`` calendar months after
-    the last month with records.
+    the last month with records; no rows without records.
 
     The model is a log-linear trend, log(count) = a + b * month, fitted by
-    least squares on the last ``fit_months`` calendar months; with fewer than
-    two points the last count is carried forward.  Forecasts are exp() of the
-    trend, so never negative.
+    least squares on all months; with fewer than two points the last count is
+    carried forward.  Forecasts are exp() of the trend, so never negative.
     """
-    last = counts.agg(F.max("month").alias("m"))
-    last_month = last.scalar()
-    recent = counts.where(
-        (F.col("month") > F.add_months(last_month, -fit_months)) & (F.col("tx_count") > 0)
-    ).select(
+    counts = computed_once(counts.where(F.col("tx_count") > 0))
+    last = counts.agg(F.max("month").alias("m")).where(F.col("m").isNotNull())
+    recent = counts.select(
         month_number_index("month").cast("double").alias("x"),
         F.log(F.col("tx_count").cast("double")).alias("y"),
     )
@@ -121,14 +116,15 @@ def scam_recipient_classifier(tx: DataFrame, scams: DataFrame, test_fraction: fl
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    listed = F.broadcast(scams.select("address").distinct().withColumn("label", F.lit(1.0)))
+    listed = checked_broadcast(scams.select("address").distinct().withColumn("label", F.lit(1.0)))
     feats = address_features(tx).join(listed, "address", "left").withColumn(
         "label", F.coalesce("label", F.lit(0.0))
     )
     # A uniform number in [0, 1) drawn from a hash of the address: unlike
     # rand(), it gives the same split every time the plan is evaluated.
     u = F.xxhash64("address", F.lit(seed)).bitwiseAND(F.lit(0xFFFFFF)) / float(1 << 24)
-    feats = feats.withColumn("split", F.when(u < test_fraction, "test").otherwise("train"))
+    # The fit reads its input many times; the transactions are read once.
+    feats = computed_once(feats.withColumn("split", F.when(u < test_fraction, "test").otherwise("train")))
     train = feats.where(F.col("split") == "train")
     rates = train.agg(F.avg("label").alias("p"))
     p = rates.scalar()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import load
-from ledgerlens.plans.sql_tables import BLOCKS_CTE, CONTRACTS_CTE, TX_CTE, with_tables
+from ledgerlens.plans.sql_tables import BLOCKS_CTE, CONTRACTS_CTE, TX_CTE, cells_of, with_tables
 from ledgerlens.session import shared_dir
 from ledgerlens.sources.exports import (
     BLOCKS,
@@ -25,6 +25,8 @@ from ledgerlens.sources.exports import (
     parse_transactions,
     rejected_lines,
 )
+from ledgerlens.sources.lines import read_export_files
+from ledgerlens.sources.registry import FLAT_FIELDS, parse_scam_lines, rejected_scam_lines
 
 _PARSERS = {
     TRANSACTIONS.export: parse_transactions,
@@ -58,6 +60,24 @@ def ingest_contracts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return _ingest(spark, tables_dir, load.CONTRACT_LINES, CONTRACTS, out_dir)
 
 
+def ingest_scam_file(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed records of the flat scam file, written with all other lines
+    quarantined, and read back."""
+    target = out_dir or shared_dir(spark, "ingest_scam_file")
+    lines = load.lines(spark, tables_dir, load.SCAM_FILE_LINES)
+    parse_scam_lines(lines).write.mode("overwrite").parquet(f"{target}/typed")
+    rejected_scam_lines(lines).write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/typed")
+
+
+def load_raw_transactions(spark: SparkSession, files: str, out_dir: str | None = None) -> DataFrame:
+    """Typed transaction records of raw CSV files of any size, each with its
+    file and line number, written by month and read back."""
+    target = out_dir or shared_dir(spark, "load_raw_transactions")
+    write_ingested(read_export_files(spark, files, files), TRANSACTIONS, f"{target}/typed", f"{target}/quarantine")
+    return read_ingested(spark, f"{target}/typed")
+
+
 def write_ingested(lines: DataFrame, spec: ExportSpec, out_dir: str, quarantine_dir: str,
                    max_records_per_file: int = 5_000_000) -> None:
     """Write typed records to ``out_dir`` and rejected lines (with a reason)
@@ -106,3 +126,10 @@ INGEST_BLOCKS_SQL = (
 INGEST_CONTRACTS_SQL = (
     with_tables(CONTRACTS_CTE) + f"SELECT {_columns(CONTRACTS, False)} FROM contracts\n"
 )
+
+_FLAT_CELLS = ", ".join(f"{cells_of(i)} AS {name}" for i, name in enumerate(FLAT_FIELDS) if i)
+
+INGEST_SCAM_FILE_SQL = with_tables(cells_of("scam_file_lines")) + f"""
+SELECT src_file, line_no, TRY_CAST(c[1] AS BIGINT) AS id, {_FLAT_CELLS} FROM cells
+WHERE len(c) = {len(FLAT_FIELDS)} AND regexp_full_match(c[1], '[0-9]+') AND TRY_CAST(c[1] AS BIGINT) IS NOT NULL
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import table_path
-from ledgerlens.sources.exports import parse_blocks, parse_contracts, parse_transactions
+from ledgerlens.sources.exports import parse_blocks, parse_contracts, parse_receipts, parse_transactions
 from ledgerlens.sources.lines import read_line_table
 from ledgerlens.sources.registry import read_registry_table, scam_rows
 
@@ -19,6 +19,10 @@ TX_LINES = "tx_lines"
 BLOCK_LINES = "block_lines"
 CONTRACT_LINES = "contract_lines"
 SCAM_REGISTRY = "scam_registry"
+RECEIPT_LINES = "receipt_lines"
+WATCHED_TX_LINES = "watched_tx_lines"
+SCAM_FILE_LINES = "scam_file_lines"
+SCAM_STATUS_CHANGES = "scam_status_changes"
 
 
 def lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,6 +41,10 @@ def contracts(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("sr
     return parse_contracts(lines(spark, tables_dir, CONTRACT_LINES), keep)
 
 
+def receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse_receipts(lines(spark, tables_dir, RECEIPT_LINES))
+
+
 def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_registry_table(spark, table_path(tables_dir, SCAM_REGISTRY))
 

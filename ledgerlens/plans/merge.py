@@ -2,17 +2,19 @@
 
 ``upsert_transactions`` keeps one row per transaction hash (the latest copy
 wins, ``copies`` counts every record); ``upsert_contract_dimension`` keeps one
-row per contract address.  Each run merges only export files it has not
-merged before (their names are stored with every version), so running the
-merge again on the same input changes nothing, and a new export file adds
-its records exactly once.  Versions are committed atomically
-(``sources.versioned``).
+row per contract address.  With every version the last merged line number of
+each export file is stored, and a run merges only the lines after it: running
+the merge again on the same input changes nothing, and lines added to a file,
+or new files, count exactly once.  Versions are committed atomically and
+rewrite only the buckets of keys they touch (``sources.versioned``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.common import checked_broadcast
 from ledgerlens.operators.contracts import (
@@ -20,50 +22,45 @@ from ledgerlens.operators.contracts import (
     dimension_view,
     merge_contract_dimension,
 )
-from ledgerlens.operators.quality import latest_copy_per_hash, merge_latest
+from ledgerlens.operators.quality import latest_copy_state, merge_latest
 from ledgerlens.sources.exports import parse_contracts, parse_transactions
-from ledgerlens.sources.versioned import VersionedTable
-
-_FILES_SCHEMA = T.StructType([T.StructField("src_file", T.StringType())])
-
+from ledgerlens.sources.versioned import Merge, VersionedTable
 
-def _new_files(table: VersionedTable, lines: DataFrame, version: int | None) -> DataFrame:
-    """Export files in ``lines`` not merged by any committed version.  Only
-    the file-name column is read, so no line is parsed to find them."""
-    files = lines.select("src_file").distinct()
-    merged = table.read_side("files", _FILES_SCHEMA, version)
-    if merged is None:
-        return files
-    return files.join(checked_broadcast(merged), "src_file", "left_anti")
+# Parts of a keyed table that are rewritten on their own.
+BUCKETS = 16
 
 
-def _upsert(spark: SparkSession, lines: DataFrame, table_dir: str, to_state, merge) -> DataFrame | None:
-    table = VersionedTable(spark, table_dir)
+def _upsert(spark: SparkSession, lines: DataFrame, table_dir: str, key: str,
+            to_state: Callable[[DataFrame], DataFrame], merge: Merge) -> DataFrame:
+    table = VersionedTable(spark, table_dir, (key,), BUCKETS)
     version = table.current_version()
-    new_files = _new_files(table, lines, version)
-    if new_files.isEmpty():
-        return table.read(version)
-    fresh = lines.join(checked_broadcast(new_files), "src_file", "left_semi")
-    updates = to_state(fresh)
-    current = table.read(version)
-    merged = updates if current is None else merge(current, updates)
-    new_version = 0 if version is None else version + 1
-    table.commit(merged, new_version, {"files": new_files})
-    return table.read(new_version)
+    # Only file names and line numbers are read to find new lines.
+    ends = lines.groupBy("src_file").agg(F.max("line_no").alias("line_no"))
+    merged = table.read_side("merged", "src_file string, line_no long", version)
+    if merged is not None:
+        merged = checked_broadcast(merged.groupBy("src_file").agg(F.max("line_no").alias("merged_to")))
+        new = F.col("merged_to").isNull() | (F.col("line_no") > F.col("merged_to"))
+        ends = ends.join(merged, "src_file", "left").where(new).select("src_file", "line_no")
+        if ends.isEmpty():
+            return table.read(version)
+        lines = lines.join(merged, "src_file", "left").where(new).select("src_file", "line_no", "line")
+    version = 0 if version is None else version + 1
+    table.upsert(to_state(lines), version, merge, {"merged": ends})
+    return table.read(version)
 
 
 def upsert_transactions(spark: SparkSession, lines: DataFrame, table_dir: str) -> DataFrame:
     """Merge transaction export lines into the hash-keyed table at
     ``table_dir`` and return the table."""
-    return _upsert(spark, lines, table_dir, lambda ls: latest_copy_per_hash(parse_transactions(ls)), merge_latest)
+    return _upsert(spark, lines, table_dir, "hash", lambda ls: latest_copy_state(parse_transactions(ls)),
+                   merge_latest).drop("line_no")
 
 
 def upsert_contract_dimension(spark: SparkSession, lines: DataFrame, table_dir: str) -> DataFrame:
     """Merge contract export lines into the address-keyed dimension at
     ``table_dir`` and return its published columns."""
-    state = _upsert(
-        spark, lines, table_dir,
+    return dimension_view(_upsert(
+        spark, lines, table_dir, "address",
         lambda ls: contract_dimension_state(parse_contracts(ls, keep=("src_file", "line_no", "line"))),
         merge_contract_dimension,
-    )
-    return dimension_view(state)
+    ))

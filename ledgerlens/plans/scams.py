@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import scams as ops
 from ledgerlens.plans import load
 from ledgerlens.plans.sql_tables import SCAMS_CTE, TX_CTE, with_tables
-from ledgerlens.sources.registry import flatten_scams
+from ledgerlens.session import shared_dir
+from ledgerlens.sources.registry import flatten_scams, read_flat_scams_csv, write_flat_scams_csv
 
 _PAID = """paid AS (
   SELECT * FROM tx WHERE value IS NOT NULL AND month IS NOT NULL AND to_address IS NOT NULL
 )"""
 
 
-def flatten_scam_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per registry entry and listed address."""
-    return flatten_scams(load.registry(spark, tables_dir))
+def flatten_scam_registry(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per registry entry and listed address, written as a headerless
+    CSV folder to ``out_dir`` and read back."""
+    target = out_dir or shared_dir(spark, "flatten_scam_registry")
+    write_flat_scams_csv(flatten_scams(load.registry(spark, tables_dir)), target)
+    return read_flat_scams_csv(spark, target)
 
 
 FLATTEN_SCAM_REGISTRY_SQL = with_tables(SCAMS_CTE) + """

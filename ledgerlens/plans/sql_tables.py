@@ -10,13 +10,14 @@ independently in SQL.
 
 from __future__ import annotations
 
-from ledgerlens.sources.exports import BLOCKS, CONTRACTS, TRANSACTIONS, ExportSpec
+from ledgerlens.sources.exports import BLOCKS, CONTRACTS, RECEIPTS, TRANSACTIONS, ExportSpec
 
 # Cells of a line: split on commas outside double quotes.  The line is
 # prefixed with a comma so every cell match starts at a comma.
 _CELLS = (
     "CASE WHEN strpos(line, '\"') = 0 THEN string_split(line, ',') "
-    "ELSE regexp_extract_all(',' || line, ',(\"(?:[^\"]|\"\")*\"|[^,\"]*)', 1) END"
+    "ELSE regexp_extract_all(',' || line || CASE WHEN (length(line) - length(replace(line, '\"', ''))) % 2 = 1 "
+    "THEN '\"' ELSE '' END, ',(\"(?:[^\"]|\"\")*\"|[^,\"]*)', 1) END"
 )
 
 
@@ -28,6 +29,14 @@ def _cell(i: int) -> str:
     )
 
 
+def cells_of(part: int | str) -> str:
+    """For a table of lines: an expression ``cells`` with their raw cells ``c``; for
+    a number: the text of that cell, counted from 0."""
+    if isinstance(part, int):
+        return _cell(part)
+    return f"cells AS (SELECT src_file, line_no, line, {_CELLS} AS c FROM {part})"
+
+
 def _integer(expr: str, sql_type: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({expr}, '[0-9]+(\\.0*)?') "
@@ -83,6 +92,8 @@ TX_CTE = _records_cte("tx", "tx_lines", TRANSACTIONS, "block_timestamp")
 BLOCKS_CTE = _records_cte("blocks", "block_lines", BLOCKS, "timestamp")
 CONTRACTS_CTE = _records_cte("contracts", "contract_lines", CONTRACTS, None)
 
+RECEIPTS_CTE = _records_cte("receipts", "receipt_lines", RECEIPTS, None)
+
 # Flattened registry rows with an integer id.
 SCAMS_CTE = """scams AS (
   SELECT

@@ -7,8 +7,6 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import load
@@ -24,18 +22,11 @@ from ledgerlens.streaming.jobs import (
 
 
 def _spec(spark: SparkSession, tables_dir: str, name: str) -> StreamSpec:
-    """Stream the transaction line table: a single Parquet file is picked
-    out of the tables folder by name, a folder of part files is streamed as
-    it is."""
+    """Stream the transaction line table, whether it is one file or a folder of
+    part files: a stream reads folders or patterns, and the pattern matches both."""
     base = shared_dir(spark, name)
     table = table_path(tables_dir, load.TX_LINES)
-    as_folder = "://" not in table and os.path.isdir(table)
-    return StreamSpec(
-        source_dir=table if as_folder else tables_dir,
-        checkpoint_dir=f"{base}/checkpoint",
-        sink_dir=f"{base}/sink",
-        file_glob="*.parquet" if as_folder else os.path.basename(table),
-    )
+    return StreamSpec(source_dir=f"{table[:-1]}[{table[-1]}]", checkpoint_dir=f"{base}/checkpoint", sink_dir=f"{base}/sink")
 
 
 def streaming_monthly_transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,4 +47,4 @@ def streaming_dedup_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash-keyed transaction table upserted from streamed lines."""
     spec = _spec(spark, tables_dir, "streaming_dedup_ingest")
     run_to_completion(start_dedup_ingest(spark, spec))
-    return read_sink(spark, spec.sink_dir)
+    return read_sink(spark, spec.sink_dir).drop("line_no")

@@ -49,6 +49,12 @@ CONTRACT_FIELDS = (
     "block_number",
 )
 
+# Column names of the receipt export, in file order.
+RECEIPT_FIELDS = (
+    "transaction_hash", "transaction_index", "block_number",
+    "cumulative_gas_used", "gas_used", "contract_address", "status",
+)
+
 # Reasons a line is not a record, in the order they are tested.
 REJECT_REASONS = ("blank", "header", "too_few_fields", "too_many_fields")
 
@@ -103,6 +109,12 @@ CONTRACTS = ExportSpec(
     list_fields=("function_sighashes",),
 )
 
+RECEIPTS = ExportSpec(
+    export="receipts",
+    fields=RECEIPT_FIELDS,
+    bigint_fields=("transaction_index", "block_number", "cumulative_gas_used", "gas_used", "status"),
+)
+
 EXPORTS = {spec.export: spec for spec in (TRANSACTIONS, BLOCKS, CONTRACTS)}
 
 
@@ -110,14 +122,17 @@ def split_cells(line: Column, quoted: bool = True) -> Column:
     """Split a line into raw cells (quotes still attached).
 
     Quote-aware by default: lines without any double quote take the plain
-    single-character split, the others split only on commas outside quotes.
+    single-character split, the others split only on commas outside quotes;
+    a quote left open, as in a line cut inside a quoted list, lasts to the line's end.
     ``quoted=False`` splits on every comma, as naive exports readers do, so a
     quoted cell holding commas makes the line too wide to be a record.
     """
     plain = F.split(line, ",", -1)
     if not quoted:
         return plain
-    return F.when(F.instr(line, '"') == 0, plain).otherwise(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1))
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    closed = F.when(quotes % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
+    return F.when(quotes == 0, plain).otherwise(F.split(closed, _SPLIT_OUTSIDE_QUOTES, -1))
 
 
 def unquote(cell: Column) -> Column:
@@ -247,3 +262,9 @@ def parse_contracts(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line
                     quoted: bool = True) -> DataFrame:
     """Typed contract records; a quoted signature list stays one cell."""
     return parse_records(lines, CONTRACTS, keep, quoted)
+
+
+def parse_receipts(lines: DataFrame, keep: tuple[str, ...] = ("src_file", "line_no"),
+                   quoted: bool = True) -> DataFrame:
+    """Typed transaction receipts."""
+    return parse_records(lines, RECEIPTS, keep, quoted)

@@ -7,9 +7,12 @@ CSV files of an export folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.common import checked_broadcast
+from ledgerlens.session import shared_dir
+
 LINE_COLUMNS = ("src_file", "line_no", "line")
 
 
@@ -18,31 +21,46 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
+def read_export_lines(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+    """Lines (``src_file``, ``line``) of the raw CSV export files below ``path``.
+
+    Files are read in splits, so one file may be of any size.  ``src_file`` is the file
+    path, relative to the folder ``base`` when given; where the files lie in folders
+    named ``src_file=...``, it is that name instead.
+    """
+    return _split_lines(spark, path, base).select("src_file", "line")
+
+
+def _split_lines(spark: SparkSession, path: str, base: str | None) -> DataFrame:
+    read = spark.read.option("lineSep", "\n")
+    named = read.text(path)
+    if "src_file" in named.columns:
+        files, src = named, F.col("src_file").cast("string")
+    else:
+        files = read.option("recursiveFileLookup", True).text(path)
+        src = F.col("_metadata.file_path")
+        if base:
+            # Paths come back as URIs (file:/..., s3a://bucket/...); drop
+            # everything up to and including the base folder, taken literally.
+            src = F.regexp_replace(src, r"^.*?\Q" + base.rstrip("/") + r"\E/", "")
+    return files.select(src.alias("src_file"), F.col("_metadata.file_path").alias("file"),
+                        F.col("_metadata.file_block_start").alias("split"),
+                        F.regexp_replace("value", r"\r$", "").alias("line"))
+
+
 def read_export_files(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """Build a line table from raw CSV export files below ``path``.
 
-    Line numbers are positions within a file, so each file is read whole by
-    one task (``wholetext``) and split into numbered lines there; export files
-    are part files of bounded size, and many files are read in parallel.
-    ``src_file`` is the file path, relative to the folder ``base`` when
-    given.
+    As ``read_export_lines``, with each line's number in its file.  A split numbers its
+    own lines, and the sizes of the splits before it are added.  How files are split may
+    change from one read to the next, so the lines are first stored below the
+    shared checkpoint folder, and sizes and lines come from that one read.
     """
-    files = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    )
-    src = F.col("path")
-    if base:
-        # Paths come back as URIs (file:/..., s3a://bucket/...); drop
-        # everything up to and including the base folder, taken literally.
-        src = F.regexp_replace(src, r"^.*?\Q" + base.rstrip("/") + r"\E/", "")
-    # A final newline ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    exploded = files.select(
-        src.alias("src_file"),
-        F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"),
-    )
-    return exploded.select(
-        "src_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+    stored = shared_dir(spark, "export_lines")
+    _split_lines(spark, path, base).withColumn("row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    sizes = rows.groupBy("file", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("size"))
+    upto = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, 0)
+    begins = sizes.select("file", "split", (F.sum("size").over(upto) - F.col("size") - F.col("first") + 1).alias("shift"))
+    return rows.join(checked_broadcast(begins), ["file", "split"]).select(
+        "src_file", (F.col("row") + F.col("shift")).alias("line_no"), "line")

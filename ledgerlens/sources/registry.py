@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.sources.exports import unquote, with_cells
+
 # One registry entry, as stored in the document's ``result`` map.
 ENTRY_FIELDS = (
     "id", "name", "url", "coin", "category", "subcategory", "description",
@@ -36,13 +38,6 @@ DOCUMENT_SCHEMA = T.StructType(
 # Columns of a flattened scam row, in the order of the flat CSV file.
 FLAT_FIELDS = ("id", "name", "url", "coin", "category", "subcategory", "address", "status")
 
-FLAT_SCHEMA = T.StructType(
-    [
-        T.StructField(name, T.LongType() if name == "id" else T.StringType())
-        for name in FLAT_FIELDS
-    ]
-)
-
 # The old spelling of a category, and the spelling it is recoded to.
 LEGACY_CATEGORY = "Scam"
 CURRENT_CATEGORY = "Scamming"
@@ -50,8 +45,8 @@ CURRENT_CATEGORY = "Scamming"
 
 def read_registry_table(spark: SparkSession, path: str) -> DataFrame:
     """Registry entries stored as a table, one row per map entry (with
-    ``entry_key``)."""
-    return spark.read.parquet(path)
+    ``entry_key``), read with the document's nested schema."""
+    return spark.read.schema(T.StructType([T.StructField("entry_key", T.StringType()), *ENTRY_SCHEMA.fields])).parquet(path)
 
 
 def read_registry_document(spark: SparkSession, path: str) -> DataFrame:
@@ -106,7 +101,7 @@ def write_flat_scams_csv(flat: DataFrame, path: str) -> None:
     """Write flattened rows as a headerless 8-field CSV folder.
 
     Cells holding commas or quotes are quoted, so names and URLs survive a
-    round trip through ``read_flat_scams_csv``.
+    round trip through ``read_flat_scams_csv``; so is an empty text, unlike a null.
     """
     (
         flat.select(*FLAT_FIELDS)
@@ -114,23 +109,48 @@ def write_flat_scams_csv(flat: DataFrame, path: str) -> None:
         .option("header", False)
         .option("quote", '"')
         .option("escape", '"')
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+def _flat_cells(lines: DataFrame) -> DataFrame:
+    return with_cells(lines).withColumn("_id", scam_id(F.get("_cells", 0)))
+
+
+def _flat_columns() -> list[F.Column]:
+    return [F.col("_id").alias("id"), *[unquote(F.get("_cells", i)).alias(name)
+                                        for i, name in enumerate(FLAT_FIELDS) if i]]
+
+
 def read_flat_scams_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a flat scam CSV folder back with its declared schema.
+    """Read a flat scam CSV folder back.
 
-    CSV cannot tell an empty subcategory from a missing one, so an empty cell
-    comes back as the empty string, as ``flatten_scams`` writes it.
+    Lines that don't have exactly 8 fields are left out, so no cell moves to
+    another column.  An empty subcategory comes back as the empty string, as ``flatten_scams``
+    writes it.
     """
-    df = (
-        spark.read.schema(FLAT_SCHEMA)
-        .option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+    rows = _flat_cells(lines).where(F.size("_cells") == len(FLAT_FIELDS)).select(*_flat_columns(), "_cells")
+    written_empty = [F.when(F.get("_cells", i) == '""', F.lit("")).otherwise(F.col(name)).alias(name)
+                     for i, name in enumerate(FLAT_FIELDS) if i]
+    return rows.select("id", *written_empty).withColumn("subcategory", F.coalesce("subcategory", F.lit("")))
+
+
+def parse_scam_lines(lines: DataFrame) -> DataFrame:
+    """Typed records of a flat scam file, from its numbered lines: exactly 8 fields, the first an integer."""
+    record = (F.size("_cells") == len(FLAT_FIELDS)) & F.col("_id").isNotNull()
+    return _flat_cells(lines).where(record).select("src_file", "line_no", *_flat_columns())
+
+
+def rejected_scam_lines(lines: DataFrame) -> DataFrame:
+    """Lines that ``parse_scam_lines`` leaves out, with the reason."""
+    width = F.size("_cells")
+    reason = (
+        F.when(F.col("line").rlike(r"^\s*$"), "blank")
+        .when(width < len(FLAT_FIELDS), "too_few_fields")
+        .when(width > len(FLAT_FIELDS), "too_many_fields")
+        .when(F.col("_id").isNull(), "id_not_integer")
     )
-    return df.withColumn("subcategory", F.coalesce(F.col("subcategory"), F.lit("")))
+    return _flat_cells(lines).select("src_file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -1,61 +1,121 @@
-"""A table kept as numbered versions of Parquet folders.
+"""A keyed table kept as numbered versions of Parquet folders.
 
-``<path>/rows/version=N`` holds version N in full; ``<path>/commits`` gets
-one row per version once that version is completely written.  Readers take
-the newest committed version, so a writer that dies half way leaves a folder
-nobody reads, and the next writer simply rewrites it.  Optional side tables
-(``<path>/<name>/version=N``) are written before the commit in the same way.
+Rows are spread over buckets by a hash of their key.  A new version writes only
+the buckets that its changes touch, to ``<path>/rows/version=N/bucket=B``; for
+the others it refers to the version that wrote them last.  ``<path>/commits``
+gets these references once the version is completely written, so a writer
+that dies half way leaves files nobody reads, and the next writer replaces
+them.  Side tables (``<path>/<name>/version=N``) are written before the commit, too.
+
+Replaced buckets stay on disk for readers of older versions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+_COMMITS_SCHEMA = "version long, bucket int, written long"
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """``buckets`` may not change once the table has rows."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...] = (), buckets: int = 1):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._bucket = (F.pmod(F.xxhash64(*keys), F.lit(buckets)) if keys else F.lit(0)).cast("int")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return (self.spark.read.schema(_COMMITS_SCHEMA).option("recursiveFileLookup", True)
+                    .parquet(f"{self.path}/commits"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     def current_version(self, below: int | None = None) -> int | None:
         """The newest committed version (optionally below a bound)."""
-        try:
-            commits = (
-                self.spark.read.schema(_COMMITS_SCHEMA)
-                .option("recursiveFileLookup", True)
-                .parquet(f"{self.path}/commits")
-            )
-        except AnalysisException:
+        commits = self._commits()
+        if commits is None:
             return None
         if below is not None:
             commits = commits.where(F.col("version") < below)
-        return commits.agg(F.max("version")).collect()[0][0]
+        return commits.agg(F.max("version")).first()[0]
 
-    def read(self, version: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
-        """Rows of a committed version (the newest by default), or None."""
+    def _written(self, version: int | None) -> dict[int, int]:
+        """For each bucket that holds rows, the version that wrote it."""
+        if version is None:
+            return {}
+        rows = self._commits().where((F.col("version") == version) & F.col("bucket").isNotNull()).collect()
+        return {row.bucket: row.written for row in rows}
+
+    def _read_buckets(self, written: dict[int, int]) -> DataFrame:
+        folders = [f"{self.path}/rows/version={version}/bucket={bucket}" for bucket, version in sorted(written.items())]
+        return self.spark.read.parquet(*folders)
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """Rows of a committed version (the newest by default), or None without one."""
         version = self.current_version() if version is None else version
         if version is None:
             return None
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(f"{self.path}/rows/version={version}")
+        written = self._written(version)
+        if written:
+            return self._read_buckets(written)
+        return self.spark.read.parquet(f"{self.path}/empty/version={version}")
 
-    def read_side(self, name: str, schema: T.StructType, upto: int | None) -> DataFrame | None:
+    def read_side(self, name: str, schema: T.StructType | str, upto: int | None) -> DataFrame | None:
         """Union of a side table over committed versions up to ``upto``."""
         if upto is None:
             return None
-        side = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.LongType())]))
-        return side.parquet(f"{self.path}/{name}").where(F.col("version") <= upto).drop("version")
-
-    def commit(self, rows: DataFrame, version: int, sides: dict[str, DataFrame] | None = None) -> None:
-        """Write ``rows`` (and side tables) as ``version`` and mark it committed.
-        Rewriting an uncommitted or replayed version is safe."""
-        for name, df in (sides or {}).items():
-            df.write.mode("overwrite").parquet(f"{self.path}/{name}/version={version}")
-        rows.write.mode("overwrite").parquet(f"{self.path}/rows/version={version}")
-        marker = self.spark.createDataFrame([(version,)], _COMMITS_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/commits/v={version}")
+        side = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
+        return side.parquet(*[f"{self.path}/{name}/version={version}" for version in range(upto + 1)])
+
+    def upsert(self, changes: DataFrame, version: int, merge: Merge, sides: dict[str, DataFrame] | None = None) -> None:
+        """Commit ``version``: the newest one before it with ``changes`` merged in.
+
+        ``merge(current, changes)`` gets the current rows of the touched buckets.
+        Repeating an uncommitted or replayed version is safe.
+        """
+        for name, side in (sides or {}).items():
+            side.write.mode("overwrite").parquet(f"{self.path}/{name}/version={version}")
+        written = self._written(self.current_version(below=version))
+        held = bool(written)
+        if held:
+            # Read twice: for the buckets it touches, and to be merged.
+            changes = changes.persist()
+            touched = {row.bucket for row in changes.select(self._bucket.alias("bucket")).distinct().collect()}
+            current = {bucket: written[bucket] for bucket in touched & written.keys()}
+            rows = merge(self._read_buckets(current), changes) if current else changes
+        else:
+            rows = changes
+        folder = f"{self.path}/rows/version={version}"
+        rows.withColumn("bucket", self._bucket).write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        if held:
+            changes.unpersist()
+            new = touched
+        else:
+            schema = T.StructType([*rows.schema.fields, T.StructField("bucket", T.IntegerType())])
+            new = {row.bucket for row in self.spark.read.schema(schema).parquet(folder).select("bucket").distinct().collect()}
+        written |= dict.fromkeys(new, version)
+        if not written:
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/empty/version={version}")
+        marks = [(version, bucket, at) for bucket, at in written.items()] or [(version, None, None)]
+        (self.spark.createDataFrame(marks, _COMMITS_SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/commits/v={version}"))
+
+
+def replace_by(*keys: str) -> Merge:
+    """A merge in which a changed row replaces the current row with its keys."""
+
+    def merge(current: DataFrame, changes: DataFrame) -> DataFrame:
+        return current.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+
+    return merge

@@ -7,6 +7,9 @@ aggregation whose state and progress live in the query's checkpoint folder.
 No watermark is set: a line for an old month still counts, because the
 aggregation keys (months, categories, hashes) are kept for good.
 
+The hash-keyed table needs no such state: each micro-batch is reduced to one row per
+hash and merged into the sink, which holds what earlier batches had.
+
 After every micro-batch the changed rows are merged into a sink table whose
 versions are numbered by batch id (``sources.versioned``).  A batch that is
 replayed after a failure rewrites the same version with the same rows, so a
@@ -16,6 +19,7 @@ the newest committed version.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators.common import checked_broadcast, wei_sum
-from ledgerlens.operators.quality import latest_copy_per_hash
+from ledgerlens.operators.quality import latest_copy_state, merge_latest
 from ledgerlens.sources.exports import parse_transactions
-from ledgerlens.sources.versioned import VersionedTable
+from ledgerlens.sources.versioned import Merge, VersionedTable, replace_by
 
 LINE_SCHEMA = T.StructType(
     [
@@ -59,30 +63,21 @@ def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     return VersionedTable(spark, sink_dir).read()
 
 
-def _merge_into(sink_dir: str, keys: list[str]):
-    """A foreachBatch function that upserts changed rows by ``keys``.
-
-    Version ``batch_id`` is the newest version before it with the changed
-    rows replaced, so replaying a batch rewrites the same version."""
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(changed.sparkSession, sink_dir)
-        prior = table.current_version(below=batch_id)
-        current = table.read(prior)
-        merged = changed if current is None else (
-            current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        )
-        table.commit(merged, batch_id)
-
-    return merge
+def _run(updates: DataFrame, spec: StreamSpec, keys: tuple[str, ...], merge: Merge, mode: str = "update",
+         buckets: int = 1, to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+         available_now: bool = True):
+    """Merge every micro-batch into the sink as the version numbered by its id,
+    so that replaying a batch rewrites the same version."""
 
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        # Evaluated once: a second pass over a batch would run its stateful aggregation again.
+        changed = to_rows(batch).persist()
+        try:
+            VersionedTable(batch.sparkSession, spec.sink_dir, keys, buckets).upsert(changed, batch_id, merge)
+        finally:
+            changed.unpersist()
 
-def _run(updates: DataFrame, spec: StreamSpec, keys: list[str], available_now: bool = True):
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", spec.checkpoint_dir)
-        .foreachBatch(_merge_into(spec.sink_dir, keys))
-    )
+    writer = updates.writeStream.outputMode(mode).option("checkpointLocation", spec.checkpoint_dir).foreachBatch(commit)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -104,23 +99,28 @@ def scam_revenue_updates(lines: DataFrame, scams: DataFrame) -> DataFrame:
     return hits.groupBy("month", "category").agg(wei_sum("value").alias("total_wei"))
 
 
-def dedup_updates(lines: DataFrame) -> DataFrame:
-    """Per hash: the copy with the greatest (src_file, line_no) and the
-    number of copies, whatever order lines arrive in."""
-    return latest_copy_per_hash(parse_transactions(lines))
-
-
 def start_monthly_counts(spark: SparkSession, spec: StreamSpec, available_now: bool = True):
-    return _run(monthly_count_updates(read_line_stream(spark, spec)), spec, ["month"], available_now)
+    updates = monthly_count_updates(read_line_stream(spark, spec))
+    return _run(updates, spec, ("month",), replace_by("month"), available_now=available_now)
 
 
 def start_scam_revenue(spark: SparkSession, spec: StreamSpec, scams: DataFrame, available_now: bool = True):
     updates = scam_revenue_updates(read_line_stream(spark, spec), scams)
-    return _run(updates, spec, ["month", "category"], available_now)
+    return _run(updates, spec, ("month", "category"), _replace_revenue, available_now=available_now)
+
+
+def _replace_revenue(current: DataFrame, changed: DataFrame) -> DataFrame:
+    """Changed rows replace current ones; a null category is a category like any other."""
+    new = changed.select(F.col("month").alias("m"), F.col("category").alias("c"))
+    same = (F.col("month") == F.col("m")) & F.col("category").eqNullSafe(F.col("c"))
+    return current.join(new, same, "left_anti").unionByName(changed)
 
 
-def start_dedup_ingest(spark: SparkSession, spec: StreamSpec, available_now: bool = True):
-    return _run(dedup_updates(read_line_stream(spark, spec)), spec, ["hash"], available_now)
+def start_dedup_ingest(spark: SparkSession, spec: StreamSpec, available_now: bool = True, buckets: int = 16):
+    """Per hash: the copy with the greatest (src_file, line_no) and the number
+    of copies, whatever order lines arrive in."""
+    return _run(parse_transactions(read_line_stream(spark, spec)), spec, ("hash",), merge_latest, "append", buckets,
+                latest_copy_state, available_now)
 
 
 def run_to_completion(query) -> None:

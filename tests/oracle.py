@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("tx_lines", "block_lines", "contract_lines", "scam_registry")
+TABLES = ("tx_lines", "block_lines", "contract_lines", "scam_registry", "receipt_lines", "watched_tx_lines",
+          "scam_file_lines", "scam_status_changes")
 
 
 def duckdb_rows(sql: str, tables_dir: str):

@@ -40,8 +40,8 @@ def test_merge_twice_changes_nothing_and_latest_copy_wins(spark):
     tx = load.transactions(spark, tables)
     once = quality.latest_copy_per_hash(tx)
     files = sorted(r.src_file for r in tx.select("src_file").distinct().collect())
-    early = quality.latest_copy_per_hash(tx.where(tx.src_file.isin(files[:20])))
-    late = quality.latest_copy_per_hash(tx.where(~tx.src_file.isin(files[:20])))
+    early = quality.latest_copy_state(tx.where(tx.src_file.isin(files[:20])))
+    late = quality.latest_copy_state(tx.where(~tx.src_file.isin(files[:20])))
     merged = quality.merge_latest(early, late)
     cols = [c for c in once.columns]
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, once.collect()))
