@@ -92,6 +92,7 @@ TX_CTE = _records_cte("tx", "tx_lines", TRANSACTIONS, "block_timestamp")
 BLOCKS_CTE = _records_cte("blocks", "block_lines", BLOCKS, "timestamp")
 CONTRACTS_CTE = _records_cte("contracts", "contract_lines", CONTRACTS, None)
 
+WATCHED_TX_CTE = _records_cte("watched", "watched_tx_lines", TRANSACTIONS, "block_timestamp")
 RECEIPTS_CTE = _records_cte("receipts", "receipt_lines", RECEIPTS, None)
 
 # Flattened registry rows with an integer id.

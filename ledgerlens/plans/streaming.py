@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import load
 from ledgerlens.session import shared_dir, table_path
+from ledgerlens.streaming.fees import read_fees_paid, start_fees_paid
 from ledgerlens.streaming.jobs import (
     StreamSpec,
     read_sink,
@@ -21,11 +22,11 @@ from ledgerlens.streaming.jobs import (
 )
 
 
-def _spec(spark: SparkSession, tables_dir: str, name: str) -> StreamSpec:
-    """Stream the transaction line table, whether it is one file or a folder of
+def _spec(spark: SparkSession, tables_dir: str, name: str, lines: str = load.TX_LINES) -> StreamSpec:
+    """Stream a table of export lines, whether it is one file or a folder of
     part files: a stream reads folders or patterns, and the pattern matches both."""
     base = shared_dir(spark, name)
-    table = table_path(tables_dir, load.TX_LINES)
+    table = table_path(tables_dir, lines)
     return StreamSpec(source_dir=f"{table[:-1]}[{table[-1]}]", checkpoint_dir=f"{base}/checkpoint", sink_dir=f"{base}/sink")
 
 
@@ -48,3 +49,11 @@ def streaming_dedup_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = _spec(spark, tables_dir, "streaming_dedup_ingest")
     run_to_completion(start_dedup_ingest(spark, spec))
     return read_sink(spark, spec.sink_dir).drop("line_no")
+
+
+def streaming_fees_paid_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fees really paid per month, kept current from streamed transactions and receipts."""
+    name = "streaming_fees_paid_monthly"
+    spec = _spec(spark, tables_dir, name)
+    run_to_completion(start_fees_paid(spark, spec, _spec(spark, tables_dir, name, load.RECEIPT_LINES)))
+    return read_fees_paid(spark, spec.sink_dir).orderBy("month")

@@ -81,3 +81,20 @@ def test_streaming_job_reads_a_folder_table(spark, tmp_path):
     load.lines(spark, tables, load.TX_LINES).repartition(3).write.parquet(str(folder / "tx_lines.parquet"))
     got = streaming_jobs.streaming_monthly_transaction_count(spark, str(folder))
     _same(got, activity.monthly_transaction_count(load.transactions(spark, tables)))
+
+
+def test_fees_from_two_streams_survive_restart(spark, tmp_path):
+    """Receipts of the newest files come first, then a second run gets the rest."""
+    from oracle import assert_same
+
+    from ledgerlens.plans.facts import STREAMING_FEES_PAID_MONTHLY_SQL
+    from ledgerlens.streaming.fees import read_fees_paid, start_fees_paid
+
+    tables = data_dir("odd")
+    specs = [StreamSpec(f"{tmp_path}/{name}/*", f"{tmp_path}/progress", f"{tmp_path}/sink") for name in (load.TX_LINES, load.RECEIPT_LINES)]
+    for half in (0, 1):
+        for name, flip in ((load.TX_LINES, 0), (load.RECEIPT_LINES, 1)):
+            part = load.lines(spark, tables, name).where(F.pmod(F.xxhash64("src_file", "line_no"), F.lit(2)) == (half + flip) % 2)
+            part.repartition(2).write.parquet(f"{tmp_path}/{name}/{half}")
+        run_to_completion(start_fees_paid(spark, *specs))
+    assert_same(read_fees_paid(spark, f"{tmp_path}/sink").orderBy("month"), STREAMING_FEES_PAID_MONTHLY_SQL, tables)
