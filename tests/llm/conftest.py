@@ -2,30 +2,21 @@
 
 from __future__ import annotations
 
-import os
-import sys
-
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+from . import odd_documents
 
 
 @pytest.fixture(scope="session")
 def documents(spark):
-    from odd_documents import documents
-
-    return documents(spark).cache()
+    return odd_documents.documents(spark).cache()
 
 
 @pytest.fixture(scope="session")
 def labels(spark):
-    from odd_documents import labels
-
-    return labels(spark).cache()
+    return odd_documents.labels(spark).cache()
 
 
 @pytest.fixture(scope="session")
 def empty(spark):
-    from odd_documents import empty
-
-    return empty(spark)
+    return odd_documents.empty(spark)
