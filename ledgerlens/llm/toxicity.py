@@ -31,8 +31,8 @@ STEMS = 256
 MIN_TOXIC_DOCUMENTS = 5
 
 FOLDS = 5
-RIDGE = 1.0
-TOXIC_PROBABILITY = 0.4
+RIDGE = 0.3
+TOXIC_PROBABILITY = 0.5
 
 # Letters in lower case, and a space for every byte that isn't part of one.
 _LETTERS = np.full(256, 32, np.uint8)
@@ -76,7 +76,9 @@ def choose_stems(toxic: dict[int, int], other: dict[int, int], toxic_rows: int,
                  most: int = STEMS) -> np.ndarray:
     """The stems that tell most about toxicity, by likelihood ratio.
 
-    Of stems with equal counts, mostly beginnings of one word, one is enough.
+    Among many stems some differ by chance; the more are looked at, the larger
+    the ratio that one needs.  Of stems with equal counts, mostly beginnings of
+    one word, one is enough.
     """
     found = np.array(sorted(toxic), np.uint64)
     a = np.array([toxic[stem] for stem in found.tolist()], float)
@@ -88,7 +90,7 @@ def choose_stems(toxic: dict[int, int], other: dict[int, int], toxic_rows: int,
             gain += part * np.log(np.where(part > 0, part, 1) / np.where(part > 0, expected, 1))
     gain[a * other_rows <= b * toxic_rows] = 0
     _, single = np.unique(np.stack([a, b]), axis=1, return_index=True)
-    single = single[gain[single] > 0]
+    single = single[gain[single] > np.log(len(found))] if len(found) else single
     return np.sort(found[single[np.argsort(-gain[single], kind="stable")[:most]]])
 
 
@@ -161,7 +163,8 @@ class ClassifierChain:
 
 @dataclass
 class ToxicityClassifier:
-    """``chain`` is None where the labels don't hold both toxic and other documents."""
+    """``chain`` is None where the labels don't hold both toxic and other documents,
+    or no stem tells them apart; nothing is toxic then."""
 
     stems: np.ndarray
     chain: ClassifierChain | None = None
@@ -189,6 +192,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     toxic = _document_frequency(sample.where("label = 1"))
     other = _document_frequency(sample.where("label = 0"), np.array(sorted(toxic), np.uint64))
     chosen = choose_stems(toxic, other, size[1], size[0])
+    if not len(chosen):
+        return ToxicityClassifier(chosen)
 
     def compute(column: pa.Array) -> dict[str, np.ndarray]:
         counts, words = stem_counts(column, chosen)

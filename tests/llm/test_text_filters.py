@@ -112,6 +112,23 @@ def test_toxicity_on_odd_rows(documents, labels, empty):
     assert not toxicity.judge_toxicity(documents, unfitted).where("toxic").count()
 
 
+def test_stems_that_differ_by_chance_are_left_out():
+    """Stem 0 marks half of the toxic texts; the others are as frequent everywhere, give or take chance."""
+    rng = np.random.default_rng(5)
+    toxic, other = (dict(enumerate(rng.binomial(rows, 0.05, 5000).tolist())) for rows in (200, 1800))
+    toxic[0], other[0] = 100, 2
+    chosen = toxicity.choose_stems(toxic, other, 200, 1800)
+    assert 0 in chosen and len(chosen) <= 2
+    assert not len(toxicity.choose_stems({1: 10, 2: 12}, {1: 90, 2: 110}, 200, 1800))
+
+
+def test_toxicity_needs_a_stem_that_tells(spark):
+    texts = [(i, "the same words for all") for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    marks = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    assert not toxicity.judge_toxicity(docs, toxicity.fit_toxicity(docs, marks)).where("toxic").count()
+
+
 def test_chain_passes_probabilities_on():
     """The second category is a function of the first one, which it sees."""
     rng = np.random.default_rng(2)
@@ -139,8 +156,8 @@ def test_held_out_accuracy(spark):
     assert np.mean([row.predicted == row.truth for row in rows]) > 0.97
 
     rows = _held_out(toxicity.judge_toxicity(docs, toxicity.fit_toxicity(docs, seen)), marks, "toxic")
-    assert np.mean([row.toxic for row in rows if row.truth]) > 0.88
-    assert np.mean([row.toxic for row in rows if not row.truth]) < 0.01
+    assert np.mean([row.toxic for row in rows if row.truth]) > 0.92
+    assert np.mean([row.toxic for row in rows if not row.truth]) < 0.005
 
     rows = [r for r in _held_out(rules.judge_documents(docs, rules.fit_quality_rules(docs, seen)), marks, "quality") if not r.base_failed]
     assert np.mean([row.kept for row in rows if row.truth]) > 0.98
