@@ -3,7 +3,7 @@
     python -m ledgerlens list
     python -m ledgerlens run NAME --tables DIR --out DIR [--format json|parquet|csv] [--show N]
 
-The output folder is replaced on every run.
+Every run writes a new folder below the output folder and prints its name.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     result = catalog[args.name](spark, args.tables)
     if args.out:
-        write_result(result, args.out, args.format)
+        print(write_result(result, args.out, args.format))
     if args.show:
         show_preview(result, args.show)
     return 0

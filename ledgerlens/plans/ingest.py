@@ -2,8 +2,8 @@
 lines that are not records.
 
 ``write_ingested`` persists typed records (transactions and blocks
-partitioned by month) together with a quarantine folder of rejected lines,
-replacing earlier output so a rerun over the same input never duplicates
+partitioned by month) together with a quarantine folder of rejected lines.
+Readers take the newest run, so a rerun over the same input never duplicates
 rows; the ``ingest_*`` jobs run it and return the table read back.
 """
 
@@ -27,6 +27,7 @@ from ledgerlens.sources.exports import (
 )
 from ledgerlens.sources.lines import read_export_files
 from ledgerlens.sources.registry import FLAT_FIELDS, parse_scam_lines, rejected_scam_lines
+from ledgerlens.sources.sinks import latest_run, new_run, write_result
 
 _PARSERS = {
     TRANSACTIONS.export: parse_transactions,
@@ -65,9 +66,8 @@ def ingest_scam_file(spark: SparkSession, tables_dir: str, out_dir: str | None =
     quarantined, and read back."""
     target = out_dir or shared_dir(spark, "ingest_scam_file")
     lines = load.lines(spark, tables_dir, load.SCAM_FILE_LINES)
-    parse_scam_lines(lines).write.mode("overwrite").parquet(f"{target}/typed")
-    rejected_scam_lines(lines).write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/typed")
+    write_result(rejected_scam_lines(lines), f"{target}/quarantine", "parquet")
+    return spark.read.parquet(write_result(parse_scam_lines(lines), f"{target}/typed", "parquet"))
 
 
 def load_raw_transactions(spark: SparkSession, files: str, out_dir: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def load_raw_transactions(spark: SparkSession, files: str, out_dir: str | None =
 def write_ingested(lines: DataFrame, spec: ExportSpec, out_dir: str, quarantine_dir: str,
                    max_records_per_file: int = 5_000_000) -> None:
     """Write typed records to ``out_dir`` and rejected lines (with a reason)
-    to ``quarantine_dir``, both replaced on every run.
+    to ``quarantine_dir``, each as a new run.
 
     Records with a month are written partitioned by month.  Input splits
     already follow the monthly export files, so each task sorts its own rows
@@ -89,22 +89,18 @@ def write_ingested(lines: DataFrame, spec: ExportSpec, out_dir: str, quarantine_
     receives a whole hot month.
     """
     typed = _PARSERS[spec.export](lines)
-    writer_df = typed
-    partition = ()
-    if "month" in typed.columns:
-        writer_df = typed.sortWithinPartitions("month")
-        partition = ("month",)
-    writer = writer_df.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
-    if partition:
-        writer = writer.partitionBy(*partition)
-    writer.parquet(out_dir)
-    rejected_lines(lines, spec).write.mode("overwrite").parquet(quarantine_dir)
+    by_month = "month" in typed.columns
+    writer = (typed.sortWithinPartitions("month") if by_month else typed).write.option("maxRecordsPerFile", max_records_per_file)
+    if by_month:
+        writer = writer.partitionBy("month")
+    write_result(rejected_lines(lines, spec), quarantine_dir, "parquet")
+    writer.parquet(new_run(out_dir))
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    """A typed table written by ``write_ingested``; month partitions prune
+    """The typed table that ``write_ingested`` last wrote; month partitions prune
     filters on month."""
-    df = spark.read.parquet(out_dir)
+    df = spark.read.parquet(latest_run(spark, out_dir))
     if "month" in df.columns:
         df = df.withColumn("month", F.col("month").cast("date"))
     return df

@@ -13,8 +13,7 @@ MONTHLY_COUNT_SCHEMA = "month DATE, tx_count BIGINT"
 
 
 def export_and_reload(df: DataFrame, path: str, schema: str, fmt: str = "json") -> DataFrame:
-    """Write ``df`` to ``path`` (replacing the folder) and read it back with
-    a declared schema."""
+    """Write ``df`` as the newest result at ``path`` and read it back with a declared schema."""
     write_result(df, path, fmt)
     return reload_result(df.sparkSession, path, schema, fmt)
 

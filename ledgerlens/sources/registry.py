@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.sources.exports import unquote, with_cells
+from ledgerlens.sources.sinks import latest_run, new_run
 
 # One registry entry, as stored in the document's ``result`` map.
 ENTRY_FIELDS = (
@@ -98,20 +99,19 @@ def scam_rows(entries: DataFrame) -> DataFrame:
 
 
 def write_flat_scams_csv(flat: DataFrame, path: str) -> None:
-    """Write flattened rows as a headerless 8-field CSV folder.
+    """Write flattened rows as headerless 8-field CSV, as the newest run below ``path``.
 
     Cells holding commas or quotes are quoted, so names and URLs survive a
     round trip through ``read_flat_scams_csv``; so is an empty text, unlike a null.
     """
     (
         flat.select(*FLAT_FIELDS)
-        .write.mode("overwrite")
-        .option("header", False)
+        .write.option("header", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(new_run(path))
     )
 
 
@@ -125,13 +125,13 @@ def _flat_columns() -> list[F.Column]:
 
 
 def read_flat_scams_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a flat scam CSV folder back.
+    """Read a flat scam CSV folder, or what ``write_flat_scams_csv`` last wrote there.
 
     Lines that don't have exactly 8 fields are left out, so no cell moves to
     another column.  An empty subcategory comes back as the empty string, as ``flatten_scams``
     writes it.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+    lines = spark.read.option("lineSep", "\n").text(latest_run(spark, path)).select(F.col("value").alias("line"))
     rows = _flat_cells(lines).where(F.size("_cells") == len(FLAT_FIELDS)).select(*_flat_columns(), "_cells")
     written_empty = [F.when(F.get("_cells", i) == '""', F.lit("")).otherwise(F.col(name)).alias(name)
                      for i, name in enumerate(FLAT_FIELDS) if i]

@@ -1,34 +1,51 @@
 """Write results and read them back.
 
-Results are written by the executors straight to the target folder, replacing
-earlier output; nothing passes through the Spark driver.  Reloading always
-uses a declared schema so types do not depend on inference.
+Results are written by the executors; nothing passes through the Spark driver.
+Every run writes a new folder below the output path and readers take the newest
+complete one, so a rerun replaces the result without removing any file: a
+mistyped output path costs nothing, and readers of the old result can finish.
+Reloading always uses a declared schema so types do not depend on inference.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def new_run(path: str) -> str:
+    """A new folder below ``path`` for what one run writes."""
+    return f"{path.rstrip('/')}/run={time.time_ns()}"
+
+
+def latest_run(spark: SparkSession, path: str) -> str:
+    """The newest completely written run below ``path``, or ``path`` itself if it has none."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/run=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return max((status.getPath().getParent().toString() for status in found or ()), default=path)
+
+
 def write_result(df: DataFrame, path: str, fmt: str = "json", partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` to ``path`` in ``fmt`` (json, parquet or csv), replacing
-    whatever the folder held."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write ``df`` in ``fmt`` (json, parquet or csv) as the newest run below
+    ``path``, and return its folder."""
+    writer = df.write.format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return path
+    folder = new_run(path)
+    writer.save(folder)
+    return folder
 
 
 def reload_result(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "json") -> DataFrame:
-    """Read a folder written by ``write_result`` with a declared schema."""
+    """Read what ``write_result`` last wrote to ``path``, with a declared schema."""
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
-    return reader.load(path)
+    return reader.load(latest_run(spark, path))
 
 
 def show_preview(df: DataFrame, n: int = 20) -> None:

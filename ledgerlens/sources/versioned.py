@@ -1,17 +1,19 @@
 """A keyed table kept as numbered versions of Parquet folders.
 
-Rows are spread over buckets by a hash of their key.  A new version writes only
-the buckets that its changes touch, to ``<path>/rows/version=N/bucket=B``; for
-the others it refers to the version that wrote them last.  ``<path>/commits``
-gets these references once the version is completely written, so a writer
-that dies half way leaves files nobody reads, and the next writer replaces
-them.  Side tables (``<path>/<name>/version=N``) are written before the commit, too.
-
-Replaced buckets stay on disk for readers of older versions.
+Rows are spread over buckets by a hash of their key.  Every write has a folder
+name of its own, its *run*.  A new version writes only the buckets that its
+changes touch, to ``<path>/rows/<run>/bucket=B``; for the others it refers to
+the run that wrote them last.  ``<path>/commits`` gets these references once
+the version is completely written, so a writer that dies half way leaves
+files nobody reads.  Side tables (``<path>/<name>/<run>``) are written before
+the commit, too.
+
+Nothing is ever removed: replaced buckets stay on disk for readers of older versions.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -19,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS_SCHEMA = "version long, bucket int, written long"
+_COMMITS_SCHEMA = "version long, bucket int, written string"
+# The bucket number under which a version notes its own run.
+_OWN = -1
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -50,16 +54,14 @@ class VersionedTable:
             commits = commits.where(F.col("version") < below)
         return commits.agg(F.max("version")).first()[0]
 
-    def _written(self, version: int | None) -> dict[int, int]:
-        """For each bucket that holds rows, the version that wrote it."""
+    def _written(self, version: int | None) -> dict[int, str]:
+        """For each bucket that holds rows, the run that wrote it; for ``_OWN`` the version's run."""
         if version is None:
             return {}
-        rows = self._commits().where((F.col("version") == version) & F.col("bucket").isNotNull()).collect()
-        return {row.bucket: row.written for row in rows}
+        return {row.bucket: row.written for row in self._commits().where(F.col("version") == version).collect()}
 
-    def _read_buckets(self, written: dict[int, int]) -> DataFrame:
-        folders = [f"{self.path}/rows/version={version}/bucket={bucket}" for bucket, version in sorted(written.items())]
-        return self.spark.read.parquet(*folders)
+    def _read_buckets(self, written: dict[int, str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path}/rows/{run}/bucket={bucket}" for bucket, run in sorted(written.items())])
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """Rows of a committed version (the newest by default), or None without one."""
@@ -67,26 +69,30 @@ class VersionedTable:
         if version is None:
             return None
         written = self._written(version)
-        if written:
-            return self._read_buckets(written)
-        return self.spark.read.parquet(f"{self.path}/empty/version={version}")
+        run = written.pop(_OWN)
+        return self._read_buckets(written) if written else self.spark.read.parquet(f"{self.path}/empty/{run}")
 
     def read_side(self, name: str, schema: T.StructType | str, upto: int | None) -> DataFrame | None:
         """Union of a side table over committed versions up to ``upto``."""
         if upto is None:
             return None
-        side = self.spark.read.schema(schema).option("basePath", f"{self.path}/{name}")
-        return side.parquet(*[f"{self.path}/{name}/version={version}" for version in range(upto + 1)])
+        runs = self._commits().where((F.col("version") <= upto) & (F.col("bucket") == _OWN)).select("written").collect()
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}/{row.written}" for row in runs])
 
     def upsert(self, changes: DataFrame, version: int, merge: Merge, sides: dict[str, DataFrame] | None = None) -> None:
         """Commit ``version``: the newest one before it with ``changes`` merged in.
 
         ``merge(current, changes)`` gets the current rows of the touched buckets.
-        Repeating an uncommitted or replayed version is safe.
+        A version that is already committed, as when a stream replays its last
+        batch, stays as it is.
         """
+        if self.current_version(below=version + 1) == version:
+            return
+        run = f"{version}-{uuid.uuid4().hex}"
         for name, side in (sides or {}).items():
-            side.write.mode("overwrite").parquet(f"{self.path}/{name}/version={version}")
+            side.write.parquet(f"{self.path}/{name}/{run}")
         written = self._written(self.current_version(below=version))
+        written.pop(_OWN, None)
         held = bool(written)
         if held:
             # Read twice: for the buckets it touches, and to be merged.
@@ -96,20 +102,19 @@ class VersionedTable:
             rows = merge(self._read_buckets(current), changes) if current else changes
         else:
             rows = changes
-        folder = f"{self.path}/rows/version={version}"
-        rows.withColumn("bucket", self._bucket).write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        folder = f"{self.path}/rows/{run}"
+        rows.withColumn("bucket", self._bucket).write.partitionBy("bucket").parquet(folder)
         if held:
             changes.unpersist()
             new = touched
         else:
             schema = T.StructType([*rows.schema.fields, T.StructField("bucket", T.IntegerType())])
             new = {row.bucket for row in self.spark.read.schema(schema).parquet(folder).select("bucket").distinct().collect()}
-        written |= dict.fromkeys(new, version)
+        written |= dict.fromkeys(new, run)
         if not written:
-            rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/empty/version={version}")
-        marks = [(version, bucket, at) for bucket, at in written.items()] or [(version, None, None)]
-        (self.spark.createDataFrame(marks, _COMMITS_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.path}/commits/v={version}"))
+            rows.limit(0).write.parquet(f"{self.path}/empty/{run}")
+        marks = [(version, bucket, at) for bucket, at in (written | {_OWN: run}).items()]
+        self.spark.createDataFrame(marks, _COMMITS_SCHEMA).coalesce(1).write.parquet(f"{self.path}/commits/{run}")
 
 
 def replace_by(*keys: str) -> Merge:

@@ -9,6 +9,7 @@ from conftest import data_dir
 from ledgerlens.operators import quality
 from ledgerlens.plans import activity, ingest, load, reports
 from ledgerlens.sources.exports import TRANSACTIONS, rejected_lines
+from ledgerlens.sources.sinks import latest_run, reload_result, write_result
 
 
 def test_ingest_writes_partitions_and_quarantine_and_rerun_replaces(spark, scratch):
@@ -19,8 +20,8 @@ def test_ingest_writes_partitions_and_quarantine_and_rerun_replaces(spark, scrat
         ingest.write_ingested(lines, TRANSACTIONS, out, bad)
     typed = ingest.read_ingested(spark, out)
     assert typed.count() == load.transactions(spark, tables).count()
-    assert any(name.startswith("month=") for name in os.listdir(out))
-    quarantined = spark.read.parquet(bad)
+    assert all(any(part.startswith("month=") for part in os.listdir(os.path.join(out, run))) for run in os.listdir(out))
+    quarantined = spark.read.parquet(latest_run(spark, bad))
     assert quarantined.count() == rejected_lines(lines, TRANSACTIONS).count()
     assert typed.count() + quarantined.count() == lines.count()
     assert set(quarantined.columns) == {"src_file", "line_no", "line", "reason"}
@@ -35,6 +36,28 @@ def test_result_reload_is_exact_and_repeatable(spark, scratch):
     assert first == want and second == want
 
 
+def test_rerun_replaces_a_result_and_removes_nothing(spark, scratch):
+    kept = os.path.join(scratch, "notes.txt")
+    with open(kept, "w") as f:
+        f.write("not the job's")
+    first = write_result(spark.range(3), scratch, "parquet")
+    write_result(spark.range(5), scratch, "parquet")
+    os.makedirs(os.path.join(scratch, "run=9999999999999999999"))  # a run that never finished
+    assert reload_result(spark, scratch, "id long", "parquet").count() == 5
+    assert spark.read.parquet(first).count() == 3
+    assert os.path.exists(kept)
+
+
+def test_replayed_version_stays_as_it_is(spark, scratch):
+    from ledgerlens.sources.versioned import VersionedTable, replace_by
+
+    table = VersionedTable(spark, scratch, ("id",), 4)
+    for version, start in ((0, 0), (1, 5), (1, 5)):
+        table.upsert(spark.range(start, start + 10), version, replace_by("id"))
+    assert table.current_version() == 1 and table.read().count() == 15 and table.read(0).count() == 10
+    assert len(os.listdir(os.path.join(scratch, "commits"))) == 2
+
+
 def test_merge_twice_changes_nothing_and_latest_copy_wins(spark):
     tables = data_dir("sf0.01")
     tx = load.transactions(spark, tables)
@@ -76,7 +99,6 @@ def test_command_line_runner_writes_and_lists(spark, scratch, capsys):
     from ledgerlens.__main__ import main
     from ledgerlens.plans.catalog import jobs
     from ledgerlens.plans.reports import MONTHLY_COUNT_SCHEMA
-    from ledgerlens.sources.sinks import reload_result
 
     tables = data_dir("sf0.001")
     out = os.path.join(scratch, "cli")
