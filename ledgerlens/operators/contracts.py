@@ -53,14 +53,14 @@ def top_contracts_by_value(tx: DataFrame, contracts: DataFrame, k: int = 10, ded
     """The ``k`` contracts credited the most Wei; ties by address.
 
     ``dedupe=False`` lets a contract listed n times fill n slots
-    (``top_contracts_reference_weighting``)."""
+    (``top_contracts_per_listing``)."""
     if not dedupe:
-        return top_contracts_reference_weighting(tx, contracts, k)
+        return top_contracts_per_listing(tx, contracts, k)
     totals = contract_call_totals(tx, contracts).select("address", "total_wei")
     return top_k(totals, k, F.desc("total_wei"), F.asc("address"))
 
 
-def top_contracts_reference_weighting(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+def top_contracts_per_listing(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """As ``top_contracts_by_value``, but an address with n contract records
     yields n candidate rows, so a repeated contract fills several slots."""
     per_recipient = _credited(tx).groupBy(F.col("to_address").alias("address")).agg(
@@ -355,13 +355,13 @@ def monthly_average_contract_gas(tx: DataFrame, contracts: DataFrame, dedupe: bo
     """Mean gas supplied to calls of known contracts per month; an address
     listed twice does not weigh its calls twice (``dedupe=False``: it does)."""
     if not dedupe:
-        return monthly_average_contract_gas_reference_weighting(tx, contracts)
+        return monthly_average_contract_gas_per_listing(tx, contracts)
     per = _gas_calls(tx)
     joined = per.join(contracts.select("address"), "address", "left_semi")
     return _monthly_weighted_gas(joined)
 
 
-def monthly_average_contract_gas_reference_weighting(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+def monthly_average_contract_gas_per_listing(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """As ``monthly_average_contract_gas`` but a contract listed n times
     weighs its calls n times."""
     listed = contracts.where(F.col("address").isNotNull()).groupBy("address").agg(

@@ -3,7 +3,7 @@
 Scam rows are the flattened registry rows with an integer id
 (``sources.registry.scam_rows``).  Each analysis reduces them to the distinct
 keys it credits (for example (address, category)), so a listing repeated in
-the registry does not multiply revenue; the ``*_reference_weighting``
+the registry does not multiply revenue; the ``*_per_listing``
 variants keep every row on purpose.
 
 The registry is a fixed snapshot of a few thousand entries.  Its reduced
@@ -50,7 +50,7 @@ def monthly_scam_revenue(tx: DataFrame, scams: DataFrame, dedupe: bool = True) -
     """Exact Wei received per month and category; each record credits each
     category of its address once (``dedupe=False``: once per registry row)."""
     if not dedupe:
-        return monthly_scam_revenue_reference_weighting(tx, scams)
+        return monthly_scam_revenue_per_listing(tx, scams)
     keys = scams.select("address", "category").distinct()
     return (
         _match(tx, keys)
@@ -60,7 +60,7 @@ def monthly_scam_revenue(tx: DataFrame, scams: DataFrame, dedupe: bool = True) -
     )
 
 
-def monthly_scam_revenue_reference_weighting(tx: DataFrame, scams: DataFrame) -> DataFrame:
+def monthly_scam_revenue_per_listing(tx: DataFrame, scams: DataFrame) -> DataFrame:
     """As ``monthly_scam_revenue`` but every registry row credits, so repeated
     listings count several times."""
     keys = scams.select("address", "category")

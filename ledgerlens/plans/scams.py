@@ -53,14 +53,14 @@ GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def monthly_scam_revenue_reference_weighting(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_scam_revenue_per_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly scam revenue where every flattened registry row credits."""
-    return ops.monthly_scam_revenue_reference_weighting(
+    return ops.monthly_scam_revenue_per_listing(
         load.transactions(spark, tables_dir), load.scams(spark, tables_dir)
     )
 
 
-MONTHLY_SCAM_REVENUE_REFERENCE_WEIGHTING_SQL = with_tables(TX_CTE, SCAMS_CTE, _PAID) + """
+MONTHLY_SCAM_REVENUE_PER_LISTING_SQL = with_tables(TX_CTE, SCAMS_CTE, _PAID) + """
 SELECT p.month, s.category, CAST(sum(p.value) AS DECIMAL(38,0)) AS total_wei
 FROM paid p JOIN scam_rows s ON p.to_address = s.address
 GROUP BY 1, 2 ORDER BY 1, 2

@@ -64,7 +64,7 @@ def test_top_contracts_exact_above_64_bits(ledger):
     tx, cons, _, _ = ledger
     assert rows(contracts.top_contracts_by_value(tx, cons)) == [
         ("0xa", Decimal("20000000000000000002")), ("0xb", Decimal(5))]
-    weighted = rows(contracts.top_contracts_reference_weighting(tx, cons))
+    weighted = rows(contracts.top_contracts_per_listing(tx, cons))
     assert weighted == [("0xa", Decimal("20000000000000000002"))] * 2 + [("0xb", Decimal(5))]
 
 
@@ -79,7 +79,7 @@ def test_scam_revenue(ledger):
         (3, "Scamming", Decimal(8)), (1, "Phishing", Decimal(5)), (2, "Phishing", Decimal(5))]
     assert rows(scams.monthly_scam_revenue(tx, reg)) == [
         (D(2018, 1, 1), "Phishing", Decimal(5)), (D(2018, 2, 1), "Scamming", Decimal(8))]
-    assert rows(scams.monthly_scam_revenue_reference_weighting(tx, reg)) == [
+    assert rows(scams.monthly_scam_revenue_per_listing(tx, reg)) == [
         (D(2018, 1, 1), "Phishing", Decimal(10)), (D(2018, 2, 1), "Scamming", Decimal(8))]
     totals = rows(scams.scam_category_totals(scams.monthly_scam_revenue(tx, reg)))
     assert totals == [("Scamming", Decimal(8)), ("Phishing", Decimal(5))]
@@ -89,7 +89,7 @@ def test_contract_gas(ledger):
     tx, cons, _, _ = ledger
     assert rows(contracts.monthly_average_contract_gas(tx, cons)) == [
         (D(2017, 12, 1), 21000.0), (D(2018, 1, 1), 71000.0)]
-    assert rows(contracts.monthly_average_contract_gas_reference_weighting(tx, cons)) == [
+    assert rows(contracts.monthly_average_contract_gas_per_listing(tx, cons)) == [
         (D(2017, 12, 1), 21000.0), (D(2018, 1, 1), 61000.0)]
 
 
@@ -106,7 +106,7 @@ def test_month_ignores_session_time_zone(spark, ledger):
 def test_dedupe_switch(ledger):
     tx, cons, _, reg = ledger
     assert rows(contracts.top_contracts_by_value(tx, cons, dedupe=False)) == rows(
-        contracts.top_contracts_reference_weighting(tx, cons))
+        contracts.top_contracts_per_listing(tx, cons))
     assert rows(scams.monthly_scam_revenue(tx, reg, dedupe=False)) == [
         (D(2018, 1, 1), "Phishing", Decimal(10)), (D(2018, 2, 1), "Scamming", Decimal(8))]
     assert rows(scams.top_scams_by_value(tx, reg, dedupe=False)) == rows(scams.top_scams_by_value(tx, reg))

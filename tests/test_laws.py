@@ -59,7 +59,7 @@ def test_scam_variants_bound_each_other(tables):
     tx, _, _, reg, _ = tables
     exact = {(r.month, r.category): r.total_wei for r in scams.monthly_scam_revenue(tx, reg).collect()}
     loose = {(r.month, r.category): r.total_wei for r in scams.monthly_scam_revenue_case_insensitive(tx, reg).collect()}
-    heavy = {(r.month, r.category): r.total_wei for r in scams.monthly_scam_revenue_reference_weighting(tx, reg).collect()}
+    heavy = {(r.month, r.category): r.total_wei for r in scams.monthly_scam_revenue_per_listing(tx, reg).collect()}
     for key, v in exact.items():
         assert loose[key] >= v and heavy[key] >= v
     by_cat = {}
