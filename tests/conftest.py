@@ -25,7 +25,10 @@ def spark():
         master="local[4]",
         app_name="ledgerlens-tests",
         shuffle_partitions=8,
-        extra_conf={"spark.driver.memory": "4g", "spark.checkpoint.dir": checkpoints},
+        extra_conf={
+            "spark.driver.memory": "4g", "spark.checkpoint.dir": checkpoints, "spark.eventLog.enabled": "true",
+            "spark.eventLog.compress": "false", "spark.eventLog.dir": f"file:{tempfile.mkdtemp(prefix='ledgerlens-events-')}",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
