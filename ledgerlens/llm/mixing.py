@@ -22,8 +22,12 @@ from ledgerlens.session import ensure_checkpoint_dir
 MAX_COPIES = 3
 SEED = 17
 
-# Words of a source's budget that the knapsack fits, at most.
+# Words of a source's budget that the knapsack fits with documents of up to this length.
 KNAPSACK_WORDS = 16_384
+# Longer documents are fitted first, to so many times the length of the longest one.
+LONG_FITTED = 8
+# Different sums that the knapsack tells apart, at most.
+KNAPSACK_SUMS = 1 << 20
 # Documents of one source and length that are put in order together, about.
 RANKED_TOGETHER = 2_000
 
@@ -31,47 +35,78 @@ RANKED_TOGETHER = 2_000
 def knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many items of each size to take so that they fill ``budget`` as far as possible.
 
-    Bit ``s`` of a number says whether some choice of the items so far adds up
-    to ``s``.  Counts are split into powers of two, so each item is a shift.
+    Every sum that some choice of the items so far adds up to is kept with the
+    item that reached it first.  Counts are split into powers of two, so each
+    item adds its size once to all sums.  Above ``KNAPSACK_SUMS``, one sum stands
+    for others close to it.
     """
     taken = np.zeros(len(sizes), np.int64)
     if budget <= 0:
         return taken
-    within, reached = (1 << (budget + 1)) - 1, [1]
-    items: list[tuple[int, int]] = []  # index of the size, number of documents
+    unit = 1 + budget // KNAPSACK_SUMS
+    sums = np.full(budget // unit + 1, -1)
+    first = np.zeros(len(sums), np.int32)
+    sums[0] = 0
+    items = [(0, 0)]  # index of the size, number of documents
     for i in np.flatnonzero((sizes > 0) & (sizes <= budget) & (counts > 0)):
         left, many = min(int(counts[i]), budget // int(sizes[i])), 1
-        while left and not reached[-1] >> budget:
+        while left and sums[-1] < 0:
             many = min(many, left)
-            reached.append((reached[-1] | reached[-1] << (many * int(sizes[i]))) & within)
+            more = sums[sums >= 0] + many * int(sizes[i])
+            more = more[more <= budget]
+            more = more[sums[more // unit] < 0]
+            sums[more // unit] = more
+            first[more // unit] = len(items)
             items.append((i, many))
             left, many = left - many, 2 * many
-    total = reached[-1].bit_length() - 1
-    for (i, many), before in zip(reversed(items), reversed(reached[:-1]), strict=True):
-        if not before >> total & 1:
-            taken[i] += many
-            total -= many * int(sizes[i])
+    total = int(sums.max())
+    while total:
+        i, many = items[first[total // unit]]
+        taken[i] += many
+        total -= many * int(sizes[i])
     return taken
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def _fill(sizes: np.ndarray, counts: np.ndarray, budget: int, fitted: int) -> np.ndarray:
     """How many documents of each length to take for ``budget`` words in all.
 
-    All but the last ``KNAPSACK_WORDS`` are spread over the lengths in
-    proportion to the words they hold, longest first, each passing on what it
-    can't fill.
+    All but the last ``fitted`` words are spread over the lengths in proportion
+    to the words they hold, longest first, each passing on what it can't fill.
     """
-    taken = np.zeros(len(sizes), np.int64)
     words = int((sizes * counts).sum())
-    spread = budget - min(budget, KNAPSACK_WORDS)
+    if words <= budget:
+        return counts.copy()
+    taken = np.zeros(len(sizes), np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    spread = budget - min(budget, fitted)
     held = used = 0
-    for i in np.argsort(-sizes, kind="stable"):
+    for i in order:
         if sizes[i] > 0 and spread:
             held += int(sizes[i] * counts[i])
             taken[i] = min(int(counts[i]), max(0, (spread * held // words - used) // int(sizes[i])))
             used += int(taken[i] * sizes[i])
-    order = np.argsort(-sizes, kind="stable")
-    taken[order] += knapsack(sizes[order], (counts - taken)[order], min(budget - used, 2 * KNAPSACK_WORDS))
+    taken[order] += knapsack(sizes[order], (counts - taken)[order], budget - used)
+    return taken
+
+
+def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take for ``budget`` words in all.
+
+    Long documents come first, as only shorter ones can fill the gaps they
+    leave.  They get their share of the budget, or more where all shorter
+    documents together can't fill the rest.
+    """
+    taken = np.zeros(len(sizes), np.int64)
+    long = sizes > KNAPSACK_WORDS
+    if long.any():
+        words, longest = sizes * counts, int(sizes[long].max())
+        share = budget * int(words[long].sum()) // int(words.sum())
+        for most in (share, min(budget, share + longest)):
+            taken[long] = _fill(sizes[long], counts[long], most, LONG_FITTED * longest)
+            if budget - int((sizes * taken).sum()) <= int(words[~long].sum()):
+                break
+    left = budget - int((sizes * taken).sum())
+    taken[~long] = _fill(sizes[~long], counts[~long], left, KNAPSACK_WORDS)
     return taken
 
 

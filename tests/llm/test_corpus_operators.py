@@ -124,6 +124,26 @@ def test_knapsack_fills_as_far_as_possible():
         assert (taken <= counts).all() and (taken * sizes).sum() == max(r for r in reach if r <= budget)
 
 
+@pytest.mark.parametrize(("sizes", "counts", "budget", "filled"), [
+    ([100_000], [10], 210_000, 200_000),
+    ([5_000_000], [3], 10_000_000, 10_000_000),
+    ([100, 5_000_000], [10_000, 1], 5_500_000, 5_500_000),
+    ([100, 5_000_000], [10_000, 1], 4_500_000, 1_000_000),
+    ([60_000, 100_000], [2, 1], 120_000, 120_000),
+    ([7, 300, 20_011, 90_001], [900, 4_000, 500, 300], 9_000_001, 9_000_001),
+])
+def test_budget_takes_long_documents_that_fit(sizes, counts, budget, filled):
+    sizes, counts = np.array(sizes), np.array(counts)
+    taken = mixing.fit_budget(sizes, counts, budget)
+    assert (taken >= 0).all() and (taken <= counts).all() and (taken * sizes).sum() == filled
+
+
+def test_long_documents_leave_the_others_their_share():
+    sizes, counts = np.array([100, 20_000]), np.array([200_000, 1_000])
+    words = mixing.fit_budget(sizes, counts, 20_000_000) * sizes
+    assert words.sum() == 20_000_000 and abs(words[0] - words[1]) <= 40_000
+
+
 def test_mix_on_odd_rows(documents, empty):
     found = mixing.mix_report(documents).collect()
     assert sorted(map(tuple, found)) == sorted(map(tuple, mixing.mix_report(documents.repartition(5)).collect()))
