@@ -52,33 +52,42 @@ def stems(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(owner), np.concatenate(found), words.n_words
 
 
-def _document_frequency(sample: DataFrame, known: np.ndarray | None = None) -> dict[int, int]:
-    """In how many texts each stem occurs; only ``known`` ones, if given."""
+def _document_frequency(sample: DataFrame, known: np.ndarray | None = None) -> tuple[dict[int, int], dict[int, int]]:
+    """In how many texts each stem occurs, and a hash of the set of their ``row`` numbers; only ``known`` stems, if given."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.empty(0, np.uint64)]
-            for _, texts in text_slices(batch.column(0)):
+            parts = [np.empty((2, 0), np.uint64)]
+            rows = mix(batch.column(1).to_numpy().astype(np.uint64) + np.uint64(1))
+            for span, texts in text_slices(batch.column(0)):
                 owner, found, _ = stems(texts)
                 if known is not None:
                     wanted = np.isin(found, known)
                     owner, found = owner[wanted], found[wanted]
-                parts.append(np.unique(np.stack([found, owner.astype(np.uint64)]), axis=1)[0])
-            found, n = np.unique(np.concatenate(parts), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["stem", "n"])
-
-    counted = sample.select("text").mapInArrow(run, "stem long, n long").groupBy("stem").agg(F.sum("n").alias("n"))
+                found, owner = np.unique(np.stack([found, owner.astype(np.uint64)]), axis=1)
+                parts.append(np.stack([found, rows[span][owner.astype(np.int64)]]))
+            every, rows = np.concatenate(parts, axis=1)
+            order = np.argsort(every, kind="stable")
+            found, heads, n = np.unique(every[order], return_index=True, return_counts=True)
+            texts_of = np.bitwise_xor.reduceat(rows[order], heads) if len(heads) else rows
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(texts_of.view(np.int64))],
+                                             names=["stem", "n", "texts"])
+
+    counted = (sample.select("text", "row").mapInArrow(run, "stem long, n long, texts long")
+               .groupBy("stem").agg(F.sum("n").alias("n"), F.bit_xor("texts").alias("texts")))
     rows = counted.where(F.col("n") >= (MIN_TOXIC_DOCUMENTS if known is None else 1)).toPandas()
-    return dict(zip(rows["stem"].to_numpy(np.int64).view(np.uint64).tolist(), rows["n"].tolist(), strict=True))
+    found = rows["stem"].to_numpy(np.int64).view(np.uint64).tolist()
+    return dict(zip(found, rows["n"].tolist(), strict=True)), dict(zip(found, rows["texts"].tolist(), strict=True))
 
 
 def choose_stems(toxic: dict[int, int], other: dict[int, int], toxic_rows: int, other_rows: int,
-                 most: int = STEMS) -> np.ndarray:
+                 most: int = STEMS, texts_of: dict[int, tuple[int, int]] | None = None) -> np.ndarray:
     """The stems that tell most about toxicity, by likelihood ratio.
 
     Among many stems some differ by chance; the more are looked at, the larger
-    the ratio that one needs.  Of stems with equal counts, mostly beginnings of
-    one word, one is enough.
+    the ratio that one needs.  Of stems that occur in the same texts, mostly
+    beginnings of one word, one is enough; ``texts_of`` has hashes of each stem's
+    toxic and other texts.
     """
     found = np.array(sorted(toxic), np.uint64)
     a = np.array([toxic[stem] for stem in found.tolist()], float)
@@ -89,7 +98,9 @@ def choose_stems(toxic: dict[int, int], other: dict[int, int], toxic_rows: int,
         for part, expected in ((seen, rows * share), (rows - seen, rows * (1 - share))):
             gain += part * np.log(np.where(part > 0, part, 1) / np.where(part > 0, expected, 1))
     gain[a * other_rows <= b * toxic_rows] = 0
-    _, single = np.unique(np.stack([a, b]), axis=1, return_index=True)
+    single = np.arange(len(found))
+    if texts_of:
+        _, single = np.unique([texts_of[stem] for stem in found.tolist()], axis=0, return_index=True)
     single = single[gain[single] > np.log(len(found))] if len(found) else single
     return np.sort(found[single[np.argsort(-gain[single], kind="stable")[:most]]])
 
@@ -185,13 +196,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     spark = documents.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
-    sample = labelled_texts(documents, labels, label, id_column, text, max_labelled).checkpoint()
+    sample = labelled_texts(documents, labels, label, id_column, text, max_labelled)
+    sample = sample.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     size = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if min(size.get(0, 0), size.get(1, 0)) < FOLDS:
         return ToxicityClassifier(np.empty(0, np.uint64))
-    toxic = _document_frequency(sample.where("label = 1"))
-    other = _document_frequency(sample.where("label = 0"), np.array(sorted(toxic), np.uint64))
-    chosen = choose_stems(toxic, other, size[1], size[0])
+    toxic, in_toxic = _document_frequency(sample.where("label = 1"))
+    other, in_other = _document_frequency(sample.where("label = 0"), np.array(sorted(toxic), np.uint64))
+    texts_of = {stem: (own, in_other.get(stem, 0)) for stem, own in in_toxic.items()}
+    chosen = choose_stems(toxic, other, size[1], size[0], texts_of=texts_of)
     if not len(chosen):
         return ToxicityClassifier(chosen)
 

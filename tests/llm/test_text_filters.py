@@ -122,6 +122,18 @@ def test_stems_that_differ_by_chance_are_left_out():
     assert not len(toxicity.choose_stems({1: 10, 2: 12}, {1: 90, 2: 110}, 200, 1800))
 
 
+def test_terms_with_equal_counts_are_all_learnt(spark):
+    """Made-up terms, each in as many toxic texts as the others and in no other text."""
+    terms = ["bab", "cec", "did", "fof", "gug"]
+    texts = [(i, f"some plain words {terms[i % 5] if i < 100 else 'here'}", int(i < 100)) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    fitted = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([*enumerate(f"some plain words {term}" for term in terms), (9, "some plain words here")],
+                                "doc_id long, text string")
+    assert {r.doc_id for r in toxicity.judge_toxicity(new, fitted).where("toxic").collect()} == set(range(5))
+    assert len(fitted.stems) == 5
+
+
 def test_toxicity_needs_a_stem_that_tells(spark):
     texts = [(i, "the same words for all") for i in range(40)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
