@@ -80,8 +80,9 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, id_colum
 
     The sample takes the smallest hashes of the id, so it is random but the
     same on every run.  Labels other than 0 and 1 and null ids don't count.
-    The bound makes the labels small enough to broadcast, so the texts
-    themselves are never shuffled.
+    Of documents that share an id, one counts.  The bound makes the labels small
+    enough to broadcast, so only texts of the sample are shuffled, and each task
+    sends one for an id at most.
     """
     key, value = F.col(f"`{id_column}`"), F.col(f"`{label}`").cast("int")
     chosen = (labels.where(value.isin(0, 1) & key.isNotNull())
@@ -90,6 +91,7 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, id_colum
               .dropDuplicates(["labelled id"]))
     return (documents.select(key.alias("own id"), F.col(f"`{text}`").cast("string").alias("text"))
             .join(F.broadcast(chosen), F.col("own id") == F.col("labelled id"))
+            .groupBy("labelled id", "label").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
             .select("text", "label"))
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import quality, rules, toxicity
+from ledgerlens.llm import frames, quality, rules, toxicity
 from ledgerlens.llm.rule_stats import STATISTICS, rule_statistics
 from ledgerlens.llm.text import text_slices
 
@@ -102,6 +102,13 @@ def test_discriminant_equals_gaussian_densities():
     assert np.allclose(model.score(x), density[1] / (density[0] + density[1]))
 
 
+def test_a_repeated_id_counts_once_in_the_sample(spark):
+    docs = spark.range(300).selectExpr("greatest(id - 200, 0) AS doc_id", "concat('text ', id) AS text")
+    marks = spark.range(50).selectExpr("id AS doc_id", "id % 2 AS good")
+    sample = frames.labelled_texts(docs, marks, "good").collect()
+    assert len(sample) == 50 and sum(row.label for row in sample) == 25
+
+
 def test_toxicity_on_odd_rows(documents, labels, empty):
     fitted = toxicity.fit_toxicity(documents, labels)
     judged = toxicity.judge_toxicity(documents, fitted)
