@@ -109,7 +109,8 @@ class HashArray:
         for name, table in tables.items():
             save_array(f"{folder}/{shard}.{name}.npy", table)
 
-    def _table(self, shard: int, name: str) -> np.ndarray:
+    def values(self, shard: int, name: str) -> np.ndarray:
+        """A file's own hashes or table of values, mapped into memory."""
         if (shard, name) not in self._open:
             self._open[shard, name] = map_array(f"{self.folder}/{shard}.{name}.npy")
         return self._open[shard, name]
@@ -122,12 +123,12 @@ class HashArray:
         values = [np.zeros((len(wanted), width), np.int64) for width in widths.values()]
         cuts = np.searchsorted(self.shard_of(wanted, len(self.sizes)), np.arange(len(self.sizes) + 1))
         for shard in np.flatnonzero(np.diff(cuts) * np.array(self.sizes)):
-            own = self._table(shard, "hashes")
+            own = self.values(shard, "hashes")
             span = np.arange(cuts[shard], cuts[shard + 1])
             at = np.minimum(np.searchsorted(own, wanted[span]), len(own) - 1)
             hit = own[at] == wanted[span]
             span, at = span[hit], at[hit]
             place[span] = at + self.begins[shard]
             for name, found in zip(widths, values, strict=True):
-                found[span] = self._table(shard, name)[at].reshape(len(at), -1)
+                found[span] = self.values(shard, name)[at].reshape(len(at), -1)
         return place[back], *(found[back] for found in values)

@@ -1,13 +1,14 @@
-"""Interpolated modified Kneser-Ney language model over word pairs.
+"""Interpolated modified Kneser-Ney language model over sequences of three words.
 
-Counting, merging and scoring are spread over Spark tasks.  Tasks count words
-and word pairs of their texts and send sorted blocks to the shards that own
+Counting, merging and scoring are spread over Spark tasks.  Tasks count words,
+word pairs and triples of their texts and send sorted blocks to the shards that own
 the hashes; a shard adds them up and stores one sorted array in the shared
 folder.  Scoring tasks map these arrays into memory, so a worker holds only the pages
 it reads, however large the model is.
 
 Texts are sequences of words in lower case (A-Z) that end in an end mark.  The
-first word follows the end mark of the text before.
+first word follows an end mark, and that a start mark.  A triple is a pair of
+overlapping pairs, so it is stored by their places as a pair is by its words'.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from ledgerlens.llm.arrays import (
     unpack_sorted,
 )
 from ledgerlens.llm.frames import ship_package, text_columns
-from ledgerlens.llm.text import Texts, mix, text_slices
+from ledgerlens.llm.text import Texts, mix, text_slices, unmix
 from ledgerlens.session import shared_dir
 
 END = mix(np.array([0x656E64], np.uint64))[0]
@@ -38,7 +39,10 @@ HELD_ENTRIES = 4_000_000
 SHARD_ENTRIES = 2_000_000
 
 _BLOCK = "shard long, hashes binary, counts binary"
+_LINKS = "shard long, kind int, hashes binary, counts binary"
 _WORD_BITS = np.uint64(32)
+# The pair of the start mark, which no word has the place of, and the end mark.
+_START = np.uint64(0xFFFFFFFF)
 
 
 def tokens(texts: Texts) -> np.ndarray:
@@ -116,15 +120,18 @@ def _shards(entries: int) -> int:
 class KneserNey:
     """A fitted model.
 
-    ``words`` has the tables ``count`` and ``links``: how many different words come
-    before a word, and how many come after it once, twice and more often.
-    ``pairs`` has the ``count`` of every word pair, and ``word_times`` how many words
-    follow one, two or more different words.
+    ``words``, ``pairs`` and ``triples`` have the table ``count``.  The first two also have
+    ``links``: how many different words come before an entry, and how many come after
+    it once, twice and more often.  For words these are told by how many different words
+    come before the pair, and a last column has the sum of that.  ``word_times`` has how
+    many words follow one, two or more different words.
     """
 
     words: HashArray
     pairs: HashArray
+    triples: HashArray
     train_tokens: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     word_times: np.ndarray
@@ -132,25 +139,34 @@ class KneserNey:
     def score(self, texts: Texts) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probabilities by word counts and by the model."""
         sequence = np.concatenate(([END], tokens(texts)))
-        place, count, links = self.words.find(sequence, count=1, links=4)
+        place, count, links = self.words.find(sequence, count=1, links=5)
         kinds = int(self.words.begins[-1]) + 1  # of words, with the unknown one
-        count, total = count[1:, 0], count[:-1, 0]
+        count = count[1:, 0]
         base = np.log10((count + 0.5) / (self.train_tokens + 0.5 * kinds))
 
         # Words alone: by how many words they follow; the discount is shared by all words.
-        pair_kinds = int(self.pairs.begins[-1])
+        pair_kinds = max(int(self.pairs.begins[-1]) - 1, 0)  # without the start
         before = links[1:, 0]
         spare = self.word_discounts[1:] @ self.word_times / pair_kinds if pair_kinds else 1.0
         alone = (before - self.word_discounts[np.minimum(before, 3)]) / max(pair_kinds, 1) + spare / kinds
 
-        # After a known word: by the pair's count; the discount is shared as words alone are.
-        left, right = place[:-1], place[1:]
-        pair = np.zeros(len(left), np.int64)
+        # After a known word: by how many words the pair follows; the discount is shared as words alone are.
+        pair, times, pair_links = self.pairs.find(mix(with_start(place, self.words)), count=1, links=4)
+        pair[:-1][(place[:-1] < 0) | (place[1:] < 0)] = -1
+        before = np.where(pair[:-1] >= 0, pair_links[:-1, 0], 0)
+        total = np.maximum(links[:-1, 4], 1)
+        spare = np.where(place[:-1] >= 0, links[:-1, 1:4] @ self.pair_discounts[1:] / total, 1.0)
+        after_word = (before - self.pair_discounts[np.minimum(before, 3)]) / total + spare * alone
+
+        # After a known pair: by the triple's count; the discount is shared as words after one word are.
+        context = contexts(texts)
+        left, right = pair[context], pair[:-1]
+        triple = np.zeros(len(right), np.int64)
         known = np.flatnonzero((left >= 0) & (right >= 0))
-        pair[known] = self.pairs.find(mix(pair_codes(left[known], right[known])), count=1)[1][:, 0]
-        total = np.maximum(total, 1)
-        spare = np.where(left >= 0, links[:-1, 1:] @ self.pair_discounts[1:] / total, 1.0)
-        score = np.log10((pair - self.pair_discounts[np.minimum(pair, 3)]) / total + spare * alone)
+        triple[known] = self.triples.find(mix(pair_codes(left[known], right[known])), count=1)[1][:, 0]
+        total = np.maximum(times[context, 0], 1)
+        spare = np.where(left >= 0, pair_links[context, 1:] @ self.triple_discounts[1:] / total, 1.0)
+        score = np.log10((triple - self.triple_discounts[np.minimum(triple, 3)]) / total + spare * after_word)
 
         begins = texts.first[:-1] + np.arange(len(texts))
         return {
@@ -165,6 +181,52 @@ def pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(np.uint64) << _WORD_BITS) | right.astype(np.uint64)
 
 
+def _halves(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (codes >> _WORD_BITS).astype(np.int64), (codes & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def with_start(place: np.ndarray, words: HashArray) -> np.ndarray:
+    """Codes of the pairs of consecutive words, and last that of the start and end marks."""
+    end, = words.find(np.array([END]))
+    return np.append(pair_codes(place[:-1], place[1:]), pair_codes(np.array([_START]), end))
+
+
+def contexts(texts: Texts) -> np.ndarray:
+    """Which pair comes before each token: the one that ends there, or the start (the last) for a text's first token."""
+    size = len(texts.starts) + len(texts)
+    found = np.arange(-1, size - 1)
+    found[texts.first[:-1] + np.arange(len(texts))] = size
+    return found
+
+
+def _links(left: np.ndarray, right: np.ndarray, count: np.ndarray, of: HashArray, totals: bool = False) -> Iterator[dict]:
+    """Tell the shards of ``of`` how many links each entry begins and ends."""
+    parts = [np.unique(places, return_counts=True)
+             for places in (right, *(left[np.minimum(count, 3) == times] for times in (1, 2, 3)))]
+    for kind, (places, many) in enumerate([*parts, *[add_up(left, count)] * totals]):
+        owner = np.searchsorted(of.begins, places, "right") - 1
+        for row in _blocks(places.astype(np.uint64), many, owner):
+            yield row | {"kind": kind}
+
+
+def _link_table(rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, pa.schema([("shard", pa.int64()), ("kind", pa.int32()),
+                                                 ("hashes", pa.binary()), ("counts", pa.binary())]))
+
+
+def _added_links(blocks: pa.Table, of: HashArray, shard: int, kinds: int) -> np.ndarray:
+    links = np.zeros((of.sizes[shard], kinds), np.int64)
+    for row in blocks.to_pylist():
+        places = unpack_sorted(row["hashes"]).astype(np.int64) - of.begins[shard]
+        links[places, row["kind"]] += unpack_counts(row["counts"])
+    return links
+
+
+def _times(count: np.ndarray) -> np.ndarray:
+    """How many entries there are, and how many have counts 1 to 4."""
+    return np.array([len(count), *np.bincount(np.minimum(count, 5), minlength=6)[1:5]])
+
+
 def _fit_words(documents: DataFrame, text: str, folder: str) -> tuple[HashArray, int]:
     """Count words; the hash's top bits choose one of about as many shards as the input has parts."""
     shards = 1 << max(0, documents.rdd.getNumPartitions() - 1).bit_length()
@@ -187,57 +249,88 @@ def _fit_words(documents: DataFrame, text: str, folder: str) -> tuple[HashArray,
 def fit_kneser_ney(documents: DataFrame, text: str = "text") -> KneserNey:
     """Count all given texts; null texts are empty ones.
 
-    The vocabulary may hold up to 2**32 different words.  Without any text every
+    There may be up to 2**32 different words, and as many different pairs.  Without any text every
     word is unknown and has probability 1.
     """
     folder = shared_dir(documents.sparkSession, "kneser_ney")
     words, total = _fit_words(documents, text, f"{folder}/words")
     shards = _shards(total)
 
-    def pairs_of(texts: Texts) -> np.ndarray:
+    def codes_of(texts: Texts) -> np.ndarray:
         place, = words.find(np.concatenate(([END], tokens(texts))))
-        return pair_codes(place[:-1], place[1:])
+        return with_start(place, words)
 
-    def store_pairs(blocks: pa.Table) -> pa.Table:
-        """Store a shard's pairs, and tell the words' shards how many pairs each word begins and ends."""
+    def pairs_of(texts: Texts) -> np.ndarray:
+        codes = codes_of(texts)
+        return np.concatenate((codes, np.repeat(codes[-1:], len(texts) - 1)))  # a start for each text
+
+    def store_counts(name: str, blocks: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
         shard = blocks["shard"][0].as_py()
         codes, count = _merged(blocks)
         hashes = mix(codes)
         order = np.argsort(hashes)
-        HashArray.store(f"{folder}/pairs", shard, hashes=hashes[order], count=count[order].astype(np.uint32))
-        times = [len(codes), *np.bincount(np.minimum(count, 5), minlength=6)[1:5]]
-        rows = [{"shard": -1 - shard, "kind": 0, "hashes": b"", "counts": pack_counts(np.array(times))}]
-        left, right = (codes >> _WORD_BITS).astype(np.int64), (codes & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        for kind, places in enumerate([right, *(left[np.minimum(count, 3) == times] for times in (1, 2, 3))]):
-            places, many = np.unique(places, return_counts=True)
-            owner = np.searchsorted(words.begins, places, "right") - 1
-            rows += [row | {"kind": kind} for row in _blocks(places.astype(np.uint64), many, owner)]
-        return pa.Table.from_pylist(rows, pa.schema([("shard", pa.int64()), ("kind", pa.int32()),
-                                                     ("hashes", pa.binary()), ("counts", pa.binary())]))
-
-    def store_links(blocks: pa.Table) -> pa.Table:
-        """Add up what the shards of pairs tell about a shard of words; pass on their own sizes."""
+        HashArray.store(f"{folder}/{name}", shard, hashes=hashes[order], count=count[order].astype(np.uint32))
+        return shard, codes, count
+
+    def store_pairs(blocks: pa.Table) -> pa.Table:
+        shard, codes, _ = store_counts("pairs", blocks)
+        return pa.table({"shard": [shard], "size": [len(codes)]})
+
+    def owner_of(codes: np.ndarray) -> np.ndarray:
+        return HashArray.shard_of(mix(codes), shards)
+
+    stored = _count(documents, text, pairs_of, owner_of).groupBy("shard").applyInArrow(store_pairs, "shard long, size long")
+    sizes = {row.shard: row.size for row in stored.collect()}
+    pairs = HashArray(f"{folder}/pairs", [sizes.get(shard, 0) for shard in range(shards)])
+    if pairs.begins[-1] >> 32:
+        raise ValueError(f"{pairs.begins[-1]} different word pairs; a model holds 2**32")
+
+    def triples_of(texts: Texts) -> np.ndarray:
+        place, = pairs.find(mix(codes_of(texts)))
+        return pair_codes(place[contexts(texts)], place[:-1])
+
+    def store_triples(blocks: pa.Table) -> pa.Table:
+        """Store a shard's triples, and tell the pairs' shards about them."""
+        shard, codes, count = store_counts("triples", blocks)
+        left, right = _halves(codes)
+        times = {"shard": -1 - 2 * shard, "kind": 0, "hashes": b"", "counts": pack_counts(_times(count))}
+        return _link_table([times, *_links(left, right, count, pairs)])
+
+    def link_pairs(blocks: pa.Table) -> pa.Table:
+        """Add up what is told about a shard of pairs, and tell the words' shards; pass on sizes."""
+        shard = blocks["shard"][0].as_py()
+        if shard < 0:
+            return blocks
+        links = _added_links(blocks, pairs, shard, 4)
+        HashArray.store(f"{folder}/pairs", shard, links=links.astype(np.uint32))
+        follows = links[:, 0] > 0  # all but the start
+        left, right = _halves(unmix(pairs.values(shard, "hashes")[follows]))
+        count = links[follows, 0]
+        times = {"shard": -2 - 2 * shard, "kind": 0, "hashes": b"", "counts": pack_counts(_times(count))}
+        return _link_table([times, *_links(left, right, count, words, totals=True)])
+
+    def link_words(blocks: pa.Table) -> pa.Table:
+        """Add up what is told about a shard of words; pass on sizes."""
         shard = blocks["shard"][0].as_py()
         if shard < 0:
             times = unpack_counts(blocks["counts"][0].as_py())
         else:
-            links = np.zeros((words.sizes[shard], 4), np.int64)
-            for row in blocks.to_pylist():
-                places = unpack_sorted(row["hashes"]).astype(np.int64) - words.begins[shard]
-                links[places, row["kind"]] += unpack_counts(row["counts"])
+            links = _added_links(blocks, words, shard, 5)
             HashArray.store(f"{folder}/words", shard, links=links)
             times = np.bincount(np.minimum(links[:, 0], 5), minlength=6)[1:]
         return pa.table({"shard": [shard], "times": [times.tolist()]})
 
-    rows = (_count(documents, text, pairs_of, lambda codes: HashArray.shard_of(mix(codes), shards))
-            .groupBy("shard").applyInArrow(store_pairs, "shard long, kind int, hashes binary, counts binary")
-            .groupBy("shard").applyInArrow(store_links, "shard long, times array<long>").collect())
+    rows = (_count(documents, text, triples_of, owner_of)
+            .groupBy("shard").applyInArrow(store_triples, _LINKS)
+            .groupBy("shard").applyInArrow(link_pairs, _LINKS)
+            .groupBy("shard").applyInArrow(link_words, "shard long, times array<long>").collect())
     times = {row.shard: np.array(row.times) for row in rows}
     none = np.zeros(5, np.int64)
-    of_pairs = [times.get(-1 - shard, none) for shard in range(shards)]
+    of_triples, of_pairs = ([times.get(first - 2 * shard, none) for shard in range(shards)] for first in (-1, -2))
     of_words = sum((own for shard, own in times.items() if shard >= 0), none)
-    return KneserNey(words, HashArray(f"{folder}/pairs", [int(own[0]) for own in of_pairs]), total,
-                     discounts(sum(of_pairs)[1:]), discounts(of_words), np.array([*of_words[:2], of_words[2:].sum()]))
+    return KneserNey(words, pairs, HashArray(f"{folder}/triples", [int(own[0]) for own in of_triples]), total,
+                     discounts(sum(of_triples)[1:]), discounts(sum(of_pairs)[1:]), discounts(of_words),
+                     np.array([*of_words[:2], of_words[2:].sum()]))
 
 
 def score_documents(documents: DataFrame, model: KneserNey, id_column: str = "doc_id", text: str = "text") -> DataFrame:

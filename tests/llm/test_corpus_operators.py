@@ -217,11 +217,12 @@ def test_model_equals_plain_kneser_ney(documents, empty):
     model = kneser_ney.fit_kneser_ney(train)
     found = {row.doc_id: row for row in kneser_ney.score_documents(documents, model).collect()}
     tokens = lambda text: [*re.findall(WORD, lower(text or "")), None]
-    words, pairs = Counter(), Counter()
+    words, triples = Counter(), Counter()
     for row in train.collect():
         own = tokens(row.text)
         words.update(own)
-        pairs.update(zip([None, *own], own, strict=False))
+        triples.update(zip(["start", None, *own], [None, *own], own, strict=False))
+    pairs = Counter((b, c) for _, b, c in triples)
     total, kinds = sum(words.values()), len(words) + 1
 
     def discounts(counts: Counter) -> list[float]:
@@ -230,21 +231,30 @@ def test_model_equals_plain_kneser_ney(documents, empty):
         return [0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
 
     before = Counter(b for _, b in pairs)
-    d, e = model.pair_discounts.tolist(), model.word_discounts.tolist()
-    for own, exact in ((d, discounts(pairs)), (e, discounts(before))):
+    t, d, e = model.triple_discounts.tolist(), model.pair_discounts.tolist(), model.word_discounts.tolist()
+    for own, exact in ((t, discounts(triples)), (d, discounts(pairs)), (e, discounts(before))):
         assert all(math.isclose(a, b) or b <= 0 or b >= max(i, 1) for i, (a, b) in enumerate(zip(own, exact, strict=True)))
     spare = sum(e[min(c, 3)] for c in before.values()) / len(pairs)
-    after = defaultdict(float)
+    after, times = defaultdict(float), Counter()
     for (a, _), count in pairs.items():
         after[a] += d[min(count, 3)]
+        times[a] += count
+    for (a, b, _), count in triples.items():
+        after[a, b] += t[min(count, 3)]
+        times[a, b] += count
 
     def alone(b):
         return (before[b] - e[min(before[b], 3)]) / len(pairs) + spare / kinds
 
-    def probability(a, b):
+    def after_word(a, b):
         if a not in words:
             return alone(b)
-        return (pairs[a, b] - d[min(pairs[a, b], 3)] + after[a] * alone(b)) / words[a]
+        return (pairs[a, b] - d[min(pairs[a, b], 3)] + after[a] * alone(b)) / times[a]
+
+    def probability(a, b, c):
+        if not times[a, b]:
+            return after_word(b, c)
+        return (triples[a, b, c] - t[min(triples[a, b, c], 3)] + after[a, b] * after_word(b, c)) / times[a, b]
 
     assert math.isclose(sum(alone(w) for w in words) + alone("unknown"), 1)
     for row in documents.collect():
@@ -252,7 +262,8 @@ def test_model_equals_plain_kneser_ney(documents, empty):
         assert (result.n_tokens, result.train_tokens) == (len(own), total)
         assert result.n_known == sum(word in words for word in own)
         assert math.isclose(result.base_score, sum(math.log10((words[w] + 0.5) / (total + 0.5 * kinds)) for w in own))
-        assert math.isclose(result.score, sum(math.log10(probability(a, b)) for a, b in zip([None, *own], own, strict=False)))
+        assert math.isclose(result.score, sum(
+            math.log10(probability(*three)) for three in zip(["start", None, *own], [None, *own], own, strict=False)))
     assert kneser_ney.score_documents(empty, model).count() == 0
     untrained = kneser_ney.fit_kneser_ney(empty)
     assert {row.score for row in kneser_ney.score_documents(documents, untrained).collect()} == {0.0}
