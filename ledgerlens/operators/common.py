@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import WEI_TYPE
 from ledgerlens.session import ensure_checkpoint_dir
@@ -14,28 +15,52 @@ from ledgerlens.session import ensure_checkpoint_dir
 BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
-# Bytes counted per value on top of string contents (row and field overhead).
+# Bytes counted per value on top of its contents (row and field overhead).
 _VALUE_OVERHEAD = 16
 
 
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """Upper estimate of the bytes a value takes, with all that is nested in it."""
+    own = F.lit(_VALUE_OVERHEAD).cast("long")
+    if isinstance(kind, T.ArrayType):
+        if _has_fixed_size(kind.elementType):
+            inner = F.size(value).cast("long") * _VALUE_OVERHEAD
+        else:
+            inner = F.aggregate(value, F.lit(0).cast("long"), lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, T.MapType):
+        inner = (_value_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+                 + _value_bytes(F.map_values(value), T.ArrayType(kind.valueType)))
+    elif isinstance(kind, T.StructType):
+        inner = F.lit(0).cast("long")
+        for field in kind.fields:
+            inner = inner + _value_bytes(value.getField(field.name), field.dataType)
+    elif _has_fixed_size(kind):
+        return own
+    else:
+        inner = F.octet_length(value.cast("string") if not isinstance(kind, T.BinaryType) else value).cast("long")
+    return own + F.greatest(F.coalesce(inner, F.lit(0)), F.lit(0))
+
+
+def _has_fixed_size(kind: T.DataType) -> bool:
+    return isinstance(kind, T.NumericType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType | T.NullType)
+
+
 def measured_size(df: DataFrame) -> tuple[int, int]:
-    """Rows of ``df`` and an upper estimate of its bytes once collected
-    (string lengths plus a fixed overhead per value), from one aggregation."""
-    strings = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
-    text = F.lit(0)
-    for name in strings:
-        text = text + F.coalesce(F.length(F.col(f"`{name}`")), F.lit(0))
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(text).alias("t")).collect()[0]
-    rows, chars = row["n"], row["t"] or 0
-    return rows, 4 * chars + _VALUE_OVERHEAD * rows * max(1, len(df.columns))
+    """Rows of ``df`` and an upper estimate of its bytes once collected (the contents of
+    strings, binaries and nested values, plus a fixed overhead per value), from one aggregation."""
+    row_bytes = F.lit(_VALUE_OVERHEAD).cast("long")
+    for field in df.schema.fields:
+        row_bytes = row_bytes + _value_bytes(F.col(f"`{field.name}`"), field.dataType)
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("bytes")).collect()[0]
+    return row["n"], row["bytes"] or 0
 
 
 def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``small`` for broadcast only after measuring it.
 
-    One job over the (small) dimension counts its rows and string bytes
-    (UTF-8 is at most four bytes per character).  Beyond either limit the
+    One job over the (small) dimension counts its rows and bytes, those of
+    nested columns included.  Beyond either limit the
     frame is returned unchanged and Spark plans an ordinary shuffle join,
     which adaptive execution may still demote to a broadcast at run time.
     """

@@ -309,10 +309,10 @@ def contract_dimension_state(contracts: DataFrame) -> DataFrame:
     )
 
 
-def merge_contract_dimension(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert two dimension states by address; merging is associative, so
-    merging per file equals merging everything at once."""
-    return current.unionByName(updates).groupBy("address").agg(
+def merge_contract_dimension(states: DataFrame) -> DataFrame:
+    """Merge dimension states of several parts by address; merging is
+    associative, so merging per file equals merging everything at once."""
+    return states.groupBy("address").agg(
         F.sum("records").cast("bigint").alias("records"),
         F.min("first_block").alias("first_block"),
         F.max("is_erc20").alias("is_erc20"),

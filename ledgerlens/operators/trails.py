@@ -25,7 +25,7 @@ def revenue_by_status_period(tx: DataFrame, scams: DataFrame, changes: DataFrame
     """Payments and Wei that each scam received in each period of its status.
 
     Every period has a row, paid or not; what came before a scam's first change, or to
-    a scam without changes, has a row without start and status.  A payment looks up its period
+    a scam without changes, has a row without start and status, which ends with the first change.  A payment looks up its period
     in the scam's short list of starts, which travels with the scam's addresses.
     """
     periods = computed_once(status_periods(changes))
@@ -37,11 +37,13 @@ def revenue_by_status_period(tx: DataFrame, scams: DataFrame, changes: DataFrame
     begun = F.array_max(F.filter("starts", lambda at: at <= F.col("block_timestamp")))
     earned = (paid.join(keys, F.col("to_address") == F.col("address"))
               .groupBy("scam_id", begun.alias("starts_at"))
-              .agg(F.count(F.lit(1)).alias("tx_count"), wei_sum("value").alias("total_wei")))
+              .agg(F.count(F.lit(1)).alias("tx_count"), wei_sum("value").alias("total_wei"),
+                   F.min(F.array_min("starts")).alias("first_change")))
     p, e = periods.alias("p"), earned.alias("e")
     same = (F.col("p.scam_id") == F.col("e.scam_id")) & F.col("p.starts_at").eqNullSafe(F.col("e.starts_at"))
     return p.join(e, same, "full").select(
-        F.coalesce("p.scam_id", "e.scam_id").alias("scam_id"), "p.starts_at", "p.ends_at", "p.status",
+        F.coalesce("p.scam_id", "e.scam_id").alias("scam_id"), "p.starts_at",
+        F.when(F.col("p.scam_id").isNull(), F.col("first_change")).otherwise(F.col("p.ends_at")).alias("ends_at"), "p.status",
         F.coalesce("tx_count", F.lit(0)).alias("tx_count"),
         F.coalesce("total_wei", F.lit(0)).cast("decimal(38,0)").alias("total_wei"),
     )

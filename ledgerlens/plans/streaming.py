@@ -14,7 +14,9 @@ from ledgerlens.session import shared_dir, table_path
 from ledgerlens.streaming.fees import read_fees_paid, start_fees_paid
 from ledgerlens.streaming.jobs import (
     StreamSpec,
-    read_sink,
+    read_latest_copies,
+    read_monthly_counts,
+    read_scam_revenue,
     run_to_completion,
     start_dedup_ingest,
     start_monthly_counts,
@@ -34,21 +36,21 @@ def streaming_monthly_transaction_count(spark: SparkSession, tables_dir: str) ->
     """Monthly transaction counts kept current from streamed export lines."""
     spec = _spec(spark, tables_dir, "streaming_monthly_transaction_count")
     run_to_completion(start_monthly_counts(spark, spec))
-    return read_sink(spark, spec.sink_dir).orderBy("month")
+    return read_monthly_counts(spark, spec.sink_dir).orderBy("month")
 
 
 def streaming_scam_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly scam revenue per category kept current from streamed lines."""
     spec = _spec(spark, tables_dir, "streaming_scam_revenue")
     run_to_completion(start_scam_revenue(spark, spec, load.scams(spark, tables_dir)))
-    return read_sink(spark, spec.sink_dir).select("month", "category", "total_wei").orderBy("month", "category")
+    return read_scam_revenue(spark, spec.sink_dir).orderBy("month", "category")
 
 
 def streaming_dedup_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hash-keyed transaction table upserted from streamed lines."""
     spec = _spec(spark, tables_dir, "streaming_dedup_ingest")
     run_to_completion(start_dedup_ingest(spark, spec))
-    return read_sink(spark, spec.sink_dir).drop("line_no")
+    return read_latest_copies(spark, spec.sink_dir).drop("line_no")
 
 
 def streaming_fees_paid_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:

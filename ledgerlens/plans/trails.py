@@ -37,7 +37,8 @@ FROM periods p LEFT JOIN credited c
   ON c.scam_id = p.scam_id AND c.at >= p.starts_at AND (p.ends_at IS NULL OR c.at < p.ends_at)
 GROUP BY ALL
 UNION ALL
-SELECT c.scam_id, NULL, NULL, NULL, count(*), CAST(sum(c.value) AS DECIMAL(38,0)) FROM credited c
+SELECT c.scam_id, NULL, (SELECT min(p.starts_at) FROM periods p WHERE p.scam_id = c.scam_id), NULL, count(*),
+  CAST(sum(c.value) AS DECIMAL(38,0)) FROM credited c
 WHERE NOT EXISTS (SELECT 1 FROM periods p WHERE p.scam_id = c.scam_id AND p.starts_at <= c.at)
 GROUP BY c.scam_id
 """

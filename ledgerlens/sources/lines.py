@@ -33,9 +33,9 @@ def read_export_lines(spark: SparkSession, path: str, base: str | None = None) -
 
 def _split_lines(spark: SparkSession, path: str, base: str | None) -> DataFrame:
     read = spark.read.option("lineSep", "\n")
-    named = read.text(path)
-    if "src_file" in named.columns:
-        files, src = named, F.col("src_file").cast("string")
+    if "src_file" in read.text(path).columns:
+        # Declared, as a name like 007 would be taken for a number.
+        files, src = read.schema("value string, src_file string").text(path), F.col("src_file")
     else:
         files = read.option("recursiveFileLookup", True).text(path)
         src = F.col("_metadata.file_path")

@@ -98,21 +98,21 @@ def scam_rows(entries: DataFrame) -> DataFrame:
     return flatten_scams(entries).where(F.col("id").isNotNull())
 
 
+# How flat scam files are written and read.  Quotes inside quoted cells are doubled, and
+# only a line feed outside quotes ends a record.
+FLAT_CSV = {
+    "header": False, "quote": '"', "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_flat_scams_csv(flat: DataFrame, path: str) -> None:
     """Write flattened rows as headerless 8-field CSV, as the newest run below ``path``.
 
-    Cells holding commas or quotes are quoted, so names and URLs survive a
+    Cells holding commas, quotes or line breaks are quoted, so names and URLs survive a
     round trip through ``read_flat_scams_csv``; so is an empty text, unlike a null.
     """
-    (
-        flat.select(*FLAT_FIELDS)
-        .write.option("header", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(new_run(path))
-    )
+    flat.select(*FLAT_FIELDS).write.options(**FLAT_CSV).csv(new_run(path))
 
 
 def _flat_cells(lines: DataFrame) -> DataFrame:
@@ -127,15 +127,19 @@ def _flat_columns() -> list[F.Column]:
 def read_flat_scams_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a flat scam CSV folder, or what ``write_flat_scams_csv`` last wrote there.
 
-    Lines that don't have exactly 8 fields are left out, so no cell moves to
-    another column.  An empty subcategory comes back as the empty string, as ``flatten_scams``
-    writes it.
+    A quoted cell may hold line breaks, so each file is read by one task.  Records that
+    don't have exactly 8 fields are left out, so no cell moves to another column.  An
+    empty subcategory comes back as the empty string, as ``flatten_scams`` writes it.
     """
-    lines = spark.read.option("lineSep", "\n").text(latest_run(spark, path)).select(F.col("value").alias("line"))
-    rows = _flat_cells(lines).where(F.size("_cells") == len(FLAT_FIELDS)).select(*_flat_columns(), "_cells")
-    written_empty = [F.when(F.get("_cells", i) == '""', F.lit("")).otherwise(F.col(name)).alias(name)
-                     for i, name in enumerate(FLAT_FIELDS) if i]
-    return rows.select("id", *written_empty).withColumn("subcategory", F.coalesce("subcategory", F.lit("")))
+    malformed = "malformed record"
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*FLAT_FIELDS, malformed)])
+    # An absent value gets a mark that tells it from an empty text.
+    rows = spark.read.schema(schema).options(**FLAT_CSV, multiLine=True, emptyValue="", nullValue="\0", columnPruning=False,
+                                             columnNameOfCorruptRecord=malformed).csv(latest_run(spark, path))
+    # Spark doesn't filter by the malformed record alone, so the condition names a field, too.
+    whole = F.col(f"`{malformed}`").isNull() & (F.coalesce(F.length("address"), F.lit(0)) >= 0)
+    return rows.where(whole).select(scam_id("id").alias("id"), *FLAT_FIELDS[1:]).withColumn(
+        "subcategory", F.coalesce("subcategory", F.lit("")))
 
 
 def parse_scam_lines(lines: DataFrame) -> DataFrame:

@@ -20,11 +20,16 @@ def new_run(path: str) -> str:
     return f"{path.rstrip('/')}/run={time.time_ns()}"
 
 
-def latest_run(spark: SparkSession, path: str) -> str:
-    """The newest completely written run below ``path``, or ``path`` itself if it has none."""
+def complete_runs(spark: SparkSession, path: str) -> list[str]:
+    """The completely written runs below ``path``, which may be a pattern."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/run=*/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    return max((status.getPath().getParent().toString() for status in found or ()), default=path)
+    return [status.getPath().getParent().toString() for status in found or ()]
+
+
+def latest_run(spark: SparkSession, path: str) -> str:
+    """The newest completely written run below ``path``, or ``path`` itself if it has none."""
+    return max(complete_runs(spark, path), default=path)
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "json", partition_by: tuple[str, ...] = ()) -> str:

@@ -3,8 +3,8 @@
 Both streams feed one table with a row per transaction hash: the latest copy
 of the transaction and of its receipt, whichever has arrived.  After each
 micro-batch the totals change by what its hashes paid now, less what they paid
-before.  Table and totals are versioned by batch id, so a replayed batch
-gives the same result.
+before.  Both are kept as appended changes (``sources.changes``), so a batch writes
+only its own rows, and one that is replayed counts once.
 """
 
 from __future__ import annotations
@@ -13,13 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import WEI_TYPE
-from ledgerlens.operators.common import wei_sum
+from ledgerlens.operators.common import checked_broadcast, wei_sum
+from ledgerlens.sources.changes import append_changes, read_changes
 from ledgerlens.sources.exports import parse_receipts, parse_transactions
-from ledgerlens.sources.versioned import VersionedTable
 from ledgerlens.streaming.jobs import StreamSpec, read_line_stream
 
-BUCKETS = 16
-
 
 def _latest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("hash").agg(F.max("tx").alias("tx"), F.max("receipt").alias("receipt"))
@@ -50,18 +48,20 @@ def start_fees_paid(spark: SparkSession, transactions: StreamSpec, receipts: Str
     records = _records(parse_transactions(read_line_stream(spark, transactions)), parse_receipts(read_line_stream(spark, receipts)))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        table = VersionedTable(session, f"{spec.sink_dir}/transactions", ("hash",), BUCKETS)
-        before = table.read(prior) if (prior := table.current_version(below=batch_id)) is not None else None
+        hashes = f"{spec.sink_dir}/transactions"
         changed = _latest(batch).persist()
         try:
-            table.upsert(changed, batch_id, lambda current, new: _latest(current.unionByName(new)))
-            touched = changed.select("hash")
-            change = _totals(table.read(batch_id).join(touched, "hash", "left_semi"), 1)
+            append_changes(changed, hashes, batch_id)
+            before = read_changes(batch.sparkSession, hashes, below=batch_id)
+            change = changed
+            if before is not None:
+                # One read of the earlier rows serves both sums.
+                before = _latest(before.join(checked_broadcast(changed.select("hash")), "hash", "left_semi")).persist()
+                change = _latest(before.unionByName(changed))
+            change = _totals(change, 1) if before is None else _totals(change, 1).unionAll(_totals(before, -1))
+            append_changes(_add(change), f"{spec.sink_dir}/totals", batch_id)
             if before is not None:
-                change = change.unionAll(_totals(before.join(touched, "hash", "left_semi"), -1))
-            VersionedTable(session, f"{spec.sink_dir}/totals").upsert(
-                _add(change), batch_id, lambda current, new: _add(current.unionByName(new)))
+                before.unpersist()
         finally:
             changed.unpersist()
 
@@ -71,4 +71,4 @@ def start_fees_paid(spark: SparkSession, transactions: StreamSpec, receipts: Str
 
 def read_fees_paid(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The current totals: ``month``, ``tx_count`` and ``fees_wei``."""
-    return VersionedTable(spark, f"{sink_dir}/totals").read().where("tx_count > 0")
+    return _add(read_changes(spark, f"{sink_dir}/totals")).where("tx_count > 0")

@@ -8,13 +8,11 @@ No watermark is set: a line for an old month still counts, because the
 aggregation keys (months, categories, hashes) are kept for good.
 
 The hash-keyed table needs no such state: each micro-batch is reduced to one row per
-hash and merged into the sink, which holds what earlier batches had.
+hash, and these rows are merged when the table is read.
 
-After every micro-batch the changed rows are merged into a sink table whose
-versions are numbered by batch id (``sources.versioned``).  A batch that is
-replayed after a failure rewrites the same version with the same rows, so a
-stop and restart neither loses nor double-counts lines, and readers take
-the newest committed version.
+Every micro-batch appends its changed rows to the sink under its batch id
+(``sources.changes``).  A batch that is replayed after a failure counts once, so a
+stop and restart neither loses nor double-counts lines.
 """
 
 from __future__ import annotations
@@ -28,8 +26,8 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators.common import checked_broadcast, wei_sum
 from ledgerlens.operators.quality import latest_copy_state, merge_latest
+from ledgerlens.sources.changes import append_changes, newest, read_changes
 from ledgerlens.sources.exports import parse_transactions
-from ledgerlens.sources.versioned import Merge, VersionedTable, replace_by
 
 LINE_SCHEMA = T.StructType(
     [
@@ -58,26 +56,26 @@ def read_line_stream(spark: SparkSession, spec: StreamSpec) -> DataFrame:
     return reader.parquet(spec.source_dir)
 
 
-def read_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The newest committed version of a sink table."""
-    return VersionedTable(spark, sink_dir).read()
+def read_monthly_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The current ``tx_count`` of every ``month``."""
+    return newest(read_changes(spark, sink_dir), "month")
 
 
-def _run(updates: DataFrame, spec: StreamSpec, keys: tuple[str, ...], merge: Merge, mode: str = "update",
-         buckets: int = 1, to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+def read_scam_revenue(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The current ``total_wei`` of every ``month`` and ``category``."""
+    return newest(read_changes(spark, sink_dir), "month", "category")
+
+
+def read_latest_copies(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """One row per transaction hash."""
+    return merge_latest(read_changes(spark, sink_dir).drop("batch"))
+
+
+def _run(updates: DataFrame, spec: StreamSpec, mode: str = "update", to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
          available_now: bool = True):
-    """Merge every micro-batch into the sink as the version numbered by its id,
-    so that replaying a batch rewrites the same version."""
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        # Evaluated once: a second pass over a batch would run its stateful aggregation again.
-        changed = to_rows(batch).persist()
-        try:
-            VersionedTable(batch.sparkSession, spec.sink_dir, keys, buckets).upsert(changed, batch_id, merge)
-        finally:
-            changed.unpersist()
-
-    writer = updates.writeStream.outputMode(mode).option("checkpointLocation", spec.checkpoint_dir).foreachBatch(commit)
+    """Append what every micro-batch changes to the sink."""
+    writer = updates.writeStream.outputMode(mode).option("checkpointLocation", spec.checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: append_changes(to_rows(batch), spec.sink_dir, batch_id))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -101,26 +99,18 @@ def scam_revenue_updates(lines: DataFrame, scams: DataFrame) -> DataFrame:
 
 def start_monthly_counts(spark: SparkSession, spec: StreamSpec, available_now: bool = True):
     updates = monthly_count_updates(read_line_stream(spark, spec))
-    return _run(updates, spec, ("month",), replace_by("month"), available_now=available_now)
+    return _run(updates, spec, available_now=available_now)
 
 
 def start_scam_revenue(spark: SparkSession, spec: StreamSpec, scams: DataFrame, available_now: bool = True):
     updates = scam_revenue_updates(read_line_stream(spark, spec), scams)
-    return _run(updates, spec, ("month", "category"), _replace_revenue, available_now=available_now)
-
-
-def _replace_revenue(current: DataFrame, changed: DataFrame) -> DataFrame:
-    """Changed rows replace current ones; a null category is a category like any other."""
-    new = changed.select(F.col("month").alias("m"), F.col("category").alias("c"))
-    same = (F.col("month") == F.col("m")) & F.col("category").eqNullSafe(F.col("c"))
-    return current.join(new, same, "left_anti").unionByName(changed)
+    return _run(updates, spec, available_now=available_now)
 
 
-def start_dedup_ingest(spark: SparkSession, spec: StreamSpec, available_now: bool = True, buckets: int = 16):
+def start_dedup_ingest(spark: SparkSession, spec: StreamSpec, available_now: bool = True):
     """Per hash: the copy with the greatest (src_file, line_no) and the number
     of copies, whatever order lines arrive in."""
-    return _run(parse_transactions(read_line_stream(spark, spec)), spec, ("hash",), merge_latest, "append", buckets,
-                latest_copy_state, available_now)
+    return _run(parse_transactions(read_line_stream(spark, spec)), spec, "append", latest_copy_state, available_now)
 
 
 def run_to_completion(query) -> None:

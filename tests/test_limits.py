@@ -13,7 +13,9 @@ from builders import block_lines, contract_lines, lines_df, tx_lines
 from conftest import data_dir
 from ledgerlens.operators import activity, approx, blocks, contracts, models, quality
 from ledgerlens.plans import load
+from ledgerlens.operators.common import checked_broadcast, measured_size
 from ledgerlens.plans.merge import upsert_contract_dimension, upsert_transactions
+from ledgerlens.sources.changes import append_changes
 from ledgerlens.sources.exports import (
     CONTRACT_FIELDS,
     CONTRACTS,
@@ -42,12 +44,22 @@ def test_lines_added_to_merged_files_count(spark, scratch, table, upsert, once):
     upsert(spark, lines.where("line_no <= 5"), scratch)
     whole = upsert(spark, lines, scratch)
     assert _rows(whole) == _rows(once(lines))
-    versions = os.listdir(f"{scratch}/commits")
+    written = os.listdir(f"{scratch}/rows")
     assert _rows(upsert(spark, lines, scratch)) == _rows(whole)
-    assert os.listdir(f"{scratch}/commits") == versions
+    assert os.listdir(f"{scratch}/rows") == written
 
 
-def test_small_update_leaves_other_buckets_alone(spark, scratch):
+def test_merge_resumes_after_a_failure(spark, scratch):
+    """Lines of a run that failed half way, and those that came after it, count once."""
+    lines = load.lines(spark, data_dir("odd"), load.TX_LINES)
+    ends = lines.where("line_no <= 5").groupBy("src_file").agg(F.max("line_no").alias("line_no"))
+    append_changes(ends, f"{scratch}/merged", 0)  # all that the failed run left
+    upsert_transactions(spark, lines.where("line_no <= 9"), scratch)
+    whole = upsert_transactions(spark, lines, scratch)
+    assert _rows(whole) == _rows(quality.latest_copy_per_hash(parse_transactions(lines)))
+
+
+def test_small_update_writes_only_its_own_rows(spark, scratch):
     records = [dict(hash=f"0x{i}", value=i, block_timestamp=1514764800) for i in range(200)]
     upsert_transactions(spark, tx_lines(spark, records), scratch)
     before = {p: p.stat().st_mtime_ns for p in Path(scratch, "rows").rglob("*.parquet")}
@@ -55,7 +67,7 @@ def test_small_update_leaves_other_buckets_alone(spark, scratch):
     table = upsert_transactions(spark, late, scratch)
     after = {p: p.stat().st_mtime_ns for p in Path(scratch, "rows").rglob("*.parquet")}
     assert before.items() <= after.items()
-    assert len({p.parent for p in after.keys() - before.keys()}) == 1
+    assert spark.read.parquet(*[str(p) for p in after.keys() - before.keys()]).count() == 1
     assert table.count() == 200
     assert table.where("copies = 2").select("hash", "src_file").collect() == [("0x7", "later.csv")]
 
@@ -94,7 +106,27 @@ def test_line_cut_inside_a_quoted_list(spark):
 def test_flat_scam_rows_of_another_width_are_left_out(spark, scratch):
     Path(scratch, "scams.csv").write_text(
         '1,"Bonus, Secure",u,ETH,Phishing,,0xa,Active\n2,Bonus, Secure,u,ETH,Phishing,,0xb,Active\n3,short\n\n')
-    assert _rows(read_flat_scams_csv(spark, scratch)) == [(1, "Bonus, Secure", "u", "ETH", "Phishing", "", "0xa", "Active")]
+    found = read_flat_scams_csv(spark, scratch)
+    assert _rows(found) == [(1, "Bonus, Secure", "u", "ETH", "Phishing", "", "0xa", "Active")]
+    assert found.count() == 1
+
+
+def test_a_table_of_long_arrays_is_not_broadcast(spark):
+    wide = spark.range(100).select("id", F.array_repeat(F.repeat(F.lit("x"), 1000), 500).alias("texts"))
+    rows, size = measured_size(wide)
+    assert rows == 100 and 50_000_000 < size < 55_000_000
+    nested = wide.select("id", F.create_map(F.lit("k"), F.struct("texts", F.lit(None).cast("array<int>").alias("none"))).alias("m"))
+    assert size < measured_size(nested)[1] < 56_000_000
+    for small in (wide, nested):
+        assert checked_broadcast(small, max_bytes=40_000_000) is small
+    assert measured_size(spark.range(0)) == (0, 0)
+
+
+def test_file_names_that_look_like_numbers_stay_as_they_are(spark, scratch):
+    for name in ("007", "1e3"):
+        Path(scratch, f"src_file={name}").mkdir()
+        Path(scratch, f"src_file={name}", "part.txt").write_text("a\nb\n")
+    assert _rows(read_export_files(spark, scratch)) == [("007", 1, "a"), ("007", 2, "b"), ("1e3", 1, "a"), ("1e3", 2, "b")]
 
 
 def test_largest_gas_is_summed(spark):

@@ -48,14 +48,19 @@ def test_rerun_replaces_a_result_and_removes_nothing(spark, scratch):
     assert os.path.exists(kept)
 
 
-def test_replayed_version_stays_as_it_is(spark, scratch):
-    from ledgerlens.sources.versioned import VersionedTable, replace_by
+def test_changes_are_merged_when_read_and_replays_count_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.sources.changes import append_changes, newest, read_changes
 
-    table = VersionedTable(spark, scratch, ("id",), 4)
-    for version, start in ((0, 0), (1, 5), (1, 5)):
-        table.upsert(spark.range(start, start + 10), version, replace_by("id"))
-    assert table.current_version() == 1 and table.read().count() == 15 and table.read(0).count() == 10
-    assert len(os.listdir(os.path.join(scratch, "commits"))) == 2
+    assert read_changes(spark, scratch) is None
+    for batch, start, value in ((0, 0, "a"), (1, 5, "b"), (1, 5, "replayed"), (10, 7, "c")):
+        append_changes(spark.range(start, start + 10).withColumn("value", F.lit(value)), scratch, batch)
+    os.makedirs(os.path.join(scratch, "batch=11", "run=1"))  # a batch that was never finished
+    changes = read_changes(spark, scratch)
+    assert changes.count() == 30 and read_changes(spark, scratch, below=10).count() == 20
+    found = {row.id: row.value for row in newest(changes, "id").collect()}
+    assert found == {i: "a" if i < 5 else "b" if i < 7 else "c" for i in range(17)}
 
 
 def test_merge_twice_changes_nothing_and_latest_copy_wins(spark):
@@ -65,7 +70,7 @@ def test_merge_twice_changes_nothing_and_latest_copy_wins(spark):
     files = sorted(r.src_file for r in tx.select("src_file").distinct().collect())
     early = quality.latest_copy_state(tx.where(tx.src_file.isin(files[:20])))
     late = quality.latest_copy_state(tx.where(~tx.src_file.isin(files[:20])))
-    merged = quality.merge_latest(early, late)
+    merged = quality.merge_latest(early.unionByName(late))
     cols = [c for c in once.columns]
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, once.collect()))
     assert once.agg({"copies": "sum"}).collect()[0][0] == tx.where(tx.hash.isNotNull()).count()

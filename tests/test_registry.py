@@ -44,6 +44,18 @@ def test_csv_round_trip_keeps_commas(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, flat.collect()), key=repr)
 
 
+def test_csv_round_trip_of_any_text(spark, scratch):
+    """A made-up text for every way in which a cell could break a CSV file."""
+    texts = [None, "", " a ", "a\nb", "a\r\nb", "\r", "\n", ",", '"', '""', 'a"b', '"a,b"\n"c"', "a\\", '\\"', "#a", "é\u2028", "\\N", "null"]
+    entries = [dict(entry_key=f"{i}-{j}", id=str(100 * i + j), name=name, url=url, category="Phishing", subcategory=url, addresses=[name])
+               for i, name in enumerate(texts) for j, url in enumerate(texts)]
+    flat = flatten_scams(registry_df(spark, entries))
+    write_flat_scams_csv(flat, scratch)
+    back = read_flat_scams_csv(spark, scratch)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, flat.collect()), key=repr)
+    assert back.count() == len(entries)
+
+
 def test_json_document(spark, scratch):
     doc = {"result": {e["entry_key"]: {k: v for k, v in e.items() if k != "entry_key"} for e in ENTRIES}}
     path = os.path.join(scratch, "scams.json")

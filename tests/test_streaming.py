@@ -13,7 +13,9 @@ from ledgerlens.operators import activity, quality, scams
 from ledgerlens.plans import load
 from ledgerlens.streaming.jobs import (
     StreamSpec,
-    read_sink,
+    read_latest_copies,
+    read_monthly_counts,
+    read_scam_revenue,
     run_to_completion,
     start_dedup_ingest,
     start_monthly_counts,
@@ -33,7 +35,7 @@ def _split_lines(spark, tables, landing, first_half: bool):
         part.write.mode("overwrite").parquet(os.path.join(landing, f"{'a' if first_half else 'b'}{i:03d}"))
 
 
-def _run_twice(spark, tmp_path, start, tables):
+def _run_twice(spark, tmp_path, start, read, tables):
     landing = str(tmp_path / "landing")
     spec = StreamSpec(
         source_dir=landing, checkpoint_dir=str(tmp_path / "ckpt"), sink_dir=str(tmp_path / "sink"),
@@ -45,7 +47,7 @@ def _run_twice(spark, tmp_path, start, tables):
     run_to_completion(start(spark, reader_spec))
     _split_lines(spark, tables, landing, False)
     run_to_completion(start(spark, reader_spec))
-    return read_sink(spark, spec.sink_dir)
+    return read(spark, spec.sink_dir)
 
 
 def _same(a, b):
@@ -54,21 +56,21 @@ def _same(a, b):
 
 def test_monthly_counts_survive_restart(spark, tmp_path):
     tables = data_dir("sf0.001")
-    sink = _run_twice(spark, tmp_path, start_monthly_counts, tables)
+    sink = _run_twice(spark, tmp_path, start_monthly_counts, read_monthly_counts, tables)
     _same(sink.select("month", "tx_count"), activity.monthly_transaction_count(load.transactions(spark, tables)))
 
 
 def test_scam_revenue_survives_restart(spark, tmp_path):
     tables = data_dir("sf0.01")
     scam_rows = load.scams(spark, tables)
-    sink = _run_twice(spark, tmp_path, lambda s, spec: start_scam_revenue(s, spec, scam_rows), tables)
+    sink = _run_twice(spark, tmp_path, lambda s, spec: start_scam_revenue(s, spec, scam_rows), read_scam_revenue, tables)
     want = scams.monthly_scam_revenue(load.transactions(spark, tables), scam_rows)
     _same(sink.select("month", "category", "total_wei"), want)
 
 
 def test_dedup_survives_restart(spark, tmp_path):
     tables = data_dir("sf0.001")
-    sink = _run_twice(spark, tmp_path, start_dedup_ingest, tables)
+    sink = _run_twice(spark, tmp_path, start_dedup_ingest, read_latest_copies, tables)
     want = quality.latest_copy_per_hash(load.transactions(spark, tables))
     _same(sink.select(*want.columns), want)
 
