@@ -78,6 +78,34 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# Parts into which the transfers of one sender are dealt.
+SENDER_PARTS = 8
+
+
+def partitioned_by_sender(transfers: DataFrame, sender: str, recipient: str) -> DataFrame:
+    """Work out a table of transfers now, dealt by sender, for joins with many sets of senders in turn.
+
+    Joins with ``every_part`` of a set of senders on ``sender`` and ``part`` then leave the
+    transfers where they are.  A busy sender's transfers are spread over several partitions by recipient.
+    """
+    spark = transfers.sparkSession
+    ensure_checkpoint_dir(spark)
+    dealt = transfers.withColumn("part", F.pmod(F.xxhash64(recipient), F.lit(SENDER_PARTS)).cast("int"))
+    # An adaptive plan doesn't tell later ones how its result is partitioned.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return dealt.repartition(partitions, sender, "part").sortWithinPartitions(sender, "part").checkpoint()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def every_part(senders: DataFrame) -> DataFrame:
+    """Each row once for every ``part`` of ``partitioned_by_sender``."""
+    return senders.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SENDER_PARTS - 1))))
+
+
 def wei_sum(c: Column | str) -> Column:
     """Exact decimal(38,0) sum; null instead of a failed job on overflow."""
     col = F.col(c) if isinstance(c, str) else c

@@ -4,8 +4,8 @@ Each hop is one semi-join of the distinct transfer edges with the current
 frontier, followed by an anti-join against everything already reached.
 Edges and every frontier are checkpointed to the session's reliable
 checkpoint folder, which cuts lineage between hops and lets a lost executor
-recompute only the current hop.  Adaptive execution broadcasts a small
-frontier and splits a skewed sender's edges in a shuffled join.
+recompute only the current hop.  Edges are dealt by sender once, so a hop
+shuffles no more than its frontier.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.operators.common import every_part, partitioned_by_sender
 
 DEFAULT_HOPS = 3
 
@@ -30,14 +30,12 @@ def reach(edges: DataFrame, start: DataFrame, max_hops: int = DEFAULT_HOPS) -> D
     """Addresses reached from ``start`` (column ``address``) within
     ``max_hops`` edges, with the smallest hop count; start addresses are
     excluded."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
+    edges = partitioned_by_sender(edges, "src", "dst")
     seen = start.select("address").distinct().withColumn("hops", F.lit(0)).checkpoint()
     frontier = seen.select("address")
     found = []
     for hop in range(1, max_hops + 1):
-        step = edges.join(frontier.withColumnRenamed("address", "src"), "src", "left_semi")
+        step = edges.join(every_part(frontier.withColumnRenamed("address", "src")), ["src", "part"], "left_semi")
         reached = step.select(F.col("dst").alias("address")).distinct()
         new = reached.join(seen.select("address"), "address", "left_anti").withColumn("hops", F.lit(hop))
         new = new.checkpoint()

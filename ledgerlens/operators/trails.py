@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import bounded_timestamp
-from ledgerlens.operators.common import checked_broadcast, computed_once, wei_sum
+from ledgerlens.operators.common import (
+    checked_broadcast,
+    computed_once,
+    every_part,
+    partitioned_by_sender,
+    wei_sum,
+)
 from ledgerlens.sources.registry import scam_id
 
+# What so many rounds found is kept apart before it is merged into one table.
+ROUNDS_APART = 10
+
 
 def status_periods(changes: DataFrame) -> DataFrame:
     """``scam_id``, ``starts_at``, ``ends_at`` and ``status`` of every period between
@@ -66,18 +75,31 @@ def money_trail(transfers: DataFrame, sources: DataFrame) -> DataFrame:
 
     Money leaves a source at any time and an address it reached from then on.  Each
     round passes on the times that the round before made earlier, until none
-    changes; only those addresses are joined with the transfers.
+    changes; only those addresses are joined with the transfers, which are dealt by sender once.
     """
-    transfers = computed_once(transfers)
-    start = sources.where("address IS NOT NULL").select("address").distinct().withColumn("since", F.lit(-1).cast("long"))
-    known = fresh = computed_once(start)
+    transfers = partitioned_by_sender(transfers, "from_address", "to_address")
+    start = computed_once(sources.where("address IS NOT NULL").select("address").distinct().withColumn("since", F.lit(-1).cast("long")))
+
+    def sent_by(known: DataFrame) -> DataFrame:
+        senders = every_part(known).select(F.col("address").alias("from_address"), "part", "since")
+        return transfers.join(senders, ["from_address", "part"]).where("at >= since")
+
+    rounds, fresh = [start], start
     while not fresh.isEmpty():
-        sent = transfers.join(fresh, F.col("from_address") == F.col("address")).where("at >= since")
-        arrived = sent.groupBy(F.col("to_address").alias("reached")).agg(F.min("at").alias("first"))
-        earlier = arrived.join(known, F.col("reached") == F.col("address"), "left").where("since IS NULL OR first < since")
+        arrived = sent_by(fresh).groupBy(F.col("to_address").alias("reached")).agg(F.min("at").alias("first"))
+        earlier = arrived.join(_earliest(rounds), F.col("reached") == F.col("address"), "left").where("since IS NULL OR first < since")
         fresh = computed_once(earlier.select(F.col("reached").alias("address"), F.col("first").alias("since")))
-        known = computed_once(known.unionAll(fresh).groupBy("address").agg(F.min("since").alias("since")))
-    carried = transfers.join(known, F.col("from_address") == F.col("address")).where("at >= since")
-    return (carried.groupBy(F.col("to_address").alias("address"))
+        rounds.append(fresh)
+        if len(rounds) > ROUNDS_APART:
+            rounds = [computed_once(_earliest(rounds))]
+    return (sent_by(_earliest(rounds)).groupBy(F.col("to_address").alias("address"))
             .agg(F.min("at").alias("reached_at"), F.sum("n").cast("long").alias("tx_count"), wei_sum("wei").alias("total_wei"))
             .join(start.select("address"), "address", "left_anti"))
+
+
+def _earliest(rounds: list[DataFrame]) -> DataFrame:
+    """When money first reached each address, from what several rounds found."""
+    known = rounds[0]
+    for found in rounds[1:]:
+        known = known.unionAll(found)
+    return known.groupBy("address").agg(F.min("since").alias("since"))

@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from conftest import data_dir
-from ledgerlens.plans import activity, blocks, contracts, gas, load, models, quality
+from ledgerlens.plans import activity, blocks, contracts, facts, gas, load, models, quality
 
 
 def _records_read(spark) -> int:
@@ -52,3 +52,12 @@ def test_classifier_reads_transactions_once(spark):
     models.scam_recipient_classifier(spark, folder).collect()
     # The registry and the fit's cached blocks count, too, but are far smaller.
     assert lines <= _records_read(spark) - before < 1.5 * lines
+
+
+def test_contract_gas_reads_transactions_twice(spark):
+    """Once for the top contracts and once for the facts."""
+    folder = data_dir("sf0.01")
+    once = {name: load.lines(spark, folder, name).count() for name in (load.TX_LINES, load.RECEIPT_LINES, load.CONTRACT_LINES)}
+    before = _records_read(spark)
+    facts.contract_gas_used_monthly(spark, folder).collect()
+    assert _records_read(spark) - before <= 2.2 * once[load.TX_LINES] + once[load.RECEIPT_LINES] + 2 * once[load.CONTRACT_LINES]
