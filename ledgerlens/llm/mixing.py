@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.frames import ship_package, text_columns, word_counts
+from ledgerlens.llm.ordering import numbered
 from ledgerlens.operators.common import checked_broadcast
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.session import ensure_checkpoint_dir, shared_dir
 
 MAX_COPIES = 3
 SEED = 17
@@ -128,9 +129,27 @@ def source_targets(totals: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame
         full = most <= F.col("weight") * F.lit(rate)
 
 
-def _order(id_column: str, seed: int) -> Column:
-    """A random place for each id, from 0 to 2**62."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"`{id_column}`").cast("string")), 2)
+def _placed(sized: DataFrame, often: DataFrame, seed: int) -> DataFrame:
+    """Add ``place``, a random number from 0 to 2**62, to rows with an ``id`` and a ``number`` of their own.
+
+    It depends on the id, and among rows that share one on their numbers in its lowest
+    bits.  Rows with an id that very many share (``often``) are spread by their numbers alone.
+    """
+    low = F.lit((1 << 24) - 1)
+    of_id = F.xxhash64(F.lit(seed), F.col("id").cast("string"))
+    of_row = F.xxhash64(F.lit(seed), "number")
+    place = F.when(F.col("shared").isNotNull(), of_row).otherwise(of_id.bitwiseAND(F.bitwise_not(low)).bitwiseOR(of_row.bitwiseAND(low)))
+    return (sized.join(often, F.col("id").eqNullSafe(F.col("often id")), "left")
+            .withColumn("place", F.shiftrightunsigned(place, 2)).drop("often id", "shared"))
+
+
+def _sized(documents: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Documents with ``id``, ``source``, ``number`` and ``text`` with their size and place, without the text; and the ids that very many share."""
+    sized = text_columns(documents, ["id", "source", "number"], "text", {"size": "long"},
+                         lambda column: {"size": word_counts(column)}).checkpoint()
+    often = sized.groupBy(F.col("id").alias("often id")).agg(F.count(F.lit(1)).alias("shared"))
+    often = checked_broadcast(often.where(F.col("shared") > RANKED_TOGETHER).checkpoint())
+    return _placed(sized, often, seed), often
 
 
 def plan_mix(sized: DataFrame, max_copies: int = MAX_COPIES) -> tuple[DataFrame, DataFrame]:
@@ -143,9 +162,9 @@ def plan_mix(sized: DataFrame, max_copies: int = MAX_COPIES) -> tuple[DataFrame,
     """
     ship_package(sized.sparkSession)
     counts = sized.groupBy("source", "size").agg(F.count("*").alias("documents")).checkpoint()
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())  # one row per source
-    totals = (counts.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
-              .withColumn("weight", (F.row_number().over(by_name) - 1) % 3 + 1).checkpoint())
+    totals = counts.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
+    totals = numbered(totals, [F.asc_nulls_last("source")]).select(
+        "source", "source_size", (F.col("position") % 3 + 1).alias("weight")).checkpoint()
     targets = source_targets(totals, max_copies).checkpoint()
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
@@ -159,7 +178,7 @@ def plan_mix(sized: DataFrame, max_copies: int = MAX_COPIES) -> tuple[DataFrame,
         return rows[["source", "size", "documents"]].assign(copies=taken // counts, extra=taken % counts)
 
     same_source = F.col("source").eqNullSafe(F.col("of"))
-    fitted = (counts.join(F.broadcast(targets.withColumnRenamed("source", "of")), same_source).drop("of")
+    fitted = (counts.join(checked_broadcast(targets.withColumnRenamed("source", "of")), same_source).drop("of")
               .groupBy("source").applyInPandas(fit, "source string, size long, documents long, copies long, extra long")
               .checkpoint())
 
@@ -204,30 +223,36 @@ def mix_report(documents: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     Returns the id, ``size`` (words; 0 for a null text), ``source_size``, ``target``
     and ``taken`` (words, repeats counted).  Documents without words are never
-    taken.  Rows that share an id are taken or left together.
+    taken.  Rows that share an id are documents of their own; which of them are taken can
+    depend on how the input is partitioned.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     read = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{source}`").cast("string").alias("source"),
-                            F.col(f"`{text}`").alias("text"))
-    sized = text_columns(read, ["id", "source"], "text", {"size": "long"}, lambda column: {"size": word_counts(column)})
-    sized = sized.withColumn("place", _order("id", seed)).checkpoint()
+                            F.monotonically_increasing_id().alias("number"), F.col(f"`{text}`").alias("text"))
+    sized, _ = _sized(read, seed)
     targets, plan = plan_mix(sized, max_copies)
     targets = targets.withColumnRenamed("source", "of")
-    return (_with_copies(sized, plan).join(F.broadcast(targets), F.col("source").eqNullSafe(F.col("of")))
+    return (_with_copies(sized, plan).join(checked_broadcast(targets), F.col("source").eqNullSafe(F.col("of")))
             .select(F.col("id").alias(id_column), "size", "source_size", "target",
                     (F.col("size") * F.col("copies")).alias("taken")))
 
 
 def mix_documents(documents: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source",
                   max_copies: int = MAX_COPIES, seed: int = SEED) -> DataFrame:
-    """The mix itself: documents with all their columns, repeated as often as they are taken."""
-    ensure_checkpoint_dir(documents.sparkSession)
-    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
-                              F.col(f"`{id_column}`").alias("id"), F.col(f"`{source}`").cast("string").alias("source"),
-                              F.col(f"`{text}`").alias("text"))
-    count = {"size": "long"}, lambda column: {"size": word_counts(column)}
-    sized = text_columns(packed, ["id", "source"], "text", *count).withColumn("place", _order("id", seed)).checkpoint()
+    """The mix itself: documents with all their columns, repeated as often as they are taken.
+
+    Documents are read twice, so they are first stored with a number for each row.
+    """
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
+    stored = shared_dir(spark, "mixed_documents")
+    documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+                     F.monotonically_increasing_id().alias("number")).write.parquet(stored)
+    packed = spark.read.parquet(stored).select(
+        "row", "number", F.col("row").getField(id_column).alias("id"), F.col("row").getField(source).cast("string").alias("source"),
+        F.col("row").getField(text).alias("text"))
+    sized, often = _sized(packed, seed)
     _, plan = plan_mix(sized, max_copies)
-    whole = text_columns(packed, ["row", "id", "source"], "text", *count).withColumn("place", _order("id", seed))
-    taken = _with_copies(whole, plan).where("copies > 0")
+    whole = text_columns(packed, ["row", "id", "source", "number"], "text", {"size": "long"}, lambda column: {"size": word_counts(column)})
+    taken = _with_copies(_placed(whole, often, seed), plan).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -25,8 +25,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _fold(id_column: str) -> Column:
-    """One of five folds, fixed by the id as text."""
-    return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5
+    """One of five folds, fixed by the id as text; -1, which is never held out, without one."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 5, F.lit(-1))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

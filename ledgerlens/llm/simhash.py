@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import array_components, connected_components
-from ledgerlens.llm.frames import ship_package, text_columns
+from ledgerlens.llm.frames import ArrayCode, ship_package, text_columns
 from ledgerlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -73,16 +73,19 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return majority_bits(np.array([digest(joined[a:b], 42) for a, b in shingles], np.uint64))
 
 
-def fingerprints(documents: DataFrame, id_column: str = "doc_id", text: str = "text",
-                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The id and ``fingerprint`` (its 64 bits as a signed long) of every document."""
-
+def _fingerprint_column(shingle_words: int) -> tuple[dict[str, str], ArrayCode]:
     def compute(column: pa.Array) -> dict[str, np.ndarray]:
         texts = column.cast(pa.large_binary())
         found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
         return {"fingerprint": found.view(np.int64)}
 
-    return text_columns(documents, [id_column], text, {"fingerprint": "long"}, compute)
+    return {"fingerprint": "long"}, compute
+
+
+def fingerprints(documents: DataFrame, id_column: str = "doc_id", text: str = "text",
+                 shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The id and ``fingerprint`` (its 64 bits as a signed long) of every document."""
+    return text_columns(documents, [id_column], text, *_fingerprint_column(shingle_words))
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -260,12 +263,27 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
-    """One document of every group of near copies, that with the smallest id, with all its columns.
+    """One document of every group of near copies, with all its columns.
 
-    Of rows that share an id one stays; rows without an id all stay.
+    Groups follow from fingerprints alone, so rows without an id or with one that other
+    texts share are documents like any other.  Of a group the document with the smallest id stays
+    (null last), and of several with that id the one whose text has the smallest hash.
     """
-    key = F.col(f"`{id_column}`")
-    groups = near_duplicates(documents.select(id_column, text), id_column, text, shingle_words, distance)
-    stay = groups.where(key == F.col("component_id")).select(id_column).distinct()
-    kept = documents.join(stay, id_column, "left_semi").dropDuplicates([id_column])
-    return kept.union(documents.where(key.isNull()))
+    ensure_checkpoint_dir(documents.sparkSession)
+    key = [F.col(f"`{id_column}`").alias("id"), F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("text hash")]
+    read = documents.select(*key, F.col(f"`{text}`").alias("text"))
+    own = text_columns(read, ["id", "text hash"], "text", *_fingerprint_column(shingle_words)).checkpoint()
+    codes = own.select("fingerprint", F.col("fingerprint").alias("id")).distinct().checkpoint()
+    merged = connected_components(near_links(codes, distance))
+    document = F.struct(F.col("id").isNull().alias("none"), "id", "text hash")
+    first = own.groupBy("fingerprint").agg(F.min(document).alias("first"))  # exact copies go before anything is joined
+    stay = (first.join(merged, F.col("fingerprint") == F.col("node"), "left")
+            .groupBy(F.coalesce("component", "fingerprint").alias("group")).agg(F.min("first").alias("first"))
+            .select(F.col("first.none").alias("stay none"), F.col("first.id").alias("stay id"), F.col("first.text hash").alias("stay hash")))
+    # Ids that are null compare by a stand-in and their flag, so all keys are plain ones.
+    none = key[0].isNull()
+    one = documents.withColumns({"own none": none, "own id": F.coalesce(key[0], F.lit(0)), "own hash": key[1]}).dropDuplicates(
+        ["own none", "own id", "own hash"])
+    same = ((F.col("own none") == F.col("stay none")) & (F.col("own id") == F.coalesce("stay id", F.lit(0)))
+            & (F.col("own hash") == F.col("stay hash")))
+    return one.join(stay, same, "left_semi").drop("own none", "own id", "own hash")

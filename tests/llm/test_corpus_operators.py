@@ -17,6 +17,8 @@ from tokenizers import Tokenizer
 from ledgerlens.llm import byte_pairs, chats, kneser_ney, mixing, packing, simhash, top_k
 from ledgerlens.llm.components import connected_components
 
+from .odd_documents import prose
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -179,6 +181,30 @@ def test_mix_on_odd_rows(documents, empty):
     assert mixing.mix_report(empty).count() == mixing.mix_documents(empty).count() == 0
 
 
+def test_every_group_keeps_one_text_whatever_the_ids(spark):
+    """Different texts under one id, and texts without an id, are documents like any other."""
+    rows = [(1, prose(1)), (5, prose(2)), (5, prose(2)), (7, prose(3)), (7, prose(4)), (None, prose(5)), (None, prose(6)),
+            (9, prose(5)), (None, prose(6)), (1, prose(1) + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for parts in (1, 4):
+        kept = simhash.drop_near_duplicates(docs.repartition(parts)).collect()
+        texts = [row.text for row in kept]
+        assert len(texts) == 6 and {text.removesuffix(" end") for text in texts} == {prose(i) for i in range(1, 7)}
+        assert {row.text: row.doc_id for row in kept}[prose(5)] == 9
+
+
+@pytest.mark.parametrize("shared", [1, None])
+def test_mix_meets_targets_when_rows_share_an_id(spark, shared):
+    docs = spark.range(9000).select(
+        F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(F.lit(shared).cast("long")).alias("doc_id"),
+        F.concat_ws(" ", F.array_repeat(F.lit("w"), (F.col("id") % 3 + 9).cast("int"))).alias("text"),
+        F.when(F.col("id") < 4500, "a").otherwise("b").alias("source"))
+    found = mixing.mix_report(docs).groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(found) == 2 and all(abs(row.taken - row.target) <= 12 for row in found)
+    mixed = mixing.mix_documents(docs).groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("taken")).collect()
+    assert sorted(row.taken for row in mixed) == sorted(row.taken for row in found)
+
+
 def test_many_documents_of_one_length(spark):
     """Documents of one length are put in order in several ranges."""
     docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.lit("w " * 10).alias("text"),
