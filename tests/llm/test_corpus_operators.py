@@ -233,9 +233,61 @@ def test_packing_on_odd_rows(documents, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
-def test_best_fit_takes_the_tightest_room():
-    where, offset = packing.best_fit(np.array([7, 6, 3, 4]), (10,), 10)
+def plain_packing(lengths: list[int], capacities: tuple[int, ...], cost: int) -> list[tuple[int, int]]:
+    """Sequence and offset of each piece, by trying every open sequence and every size to open."""
+    sizes, held, placed = [], [], []
+    for i, length in enumerate(lengths):
+        tight = min(((size - full, -at) for at, (size, full) in enumerate(zip(sizes, held, strict=True)) if size - full >= length), default=None)
+        if tight is None:
+            costs = []
+            for capacity in capacities:
+                if capacity >= length:
+                    full = length
+                    for later in sorted(lengths[i + 1:], reverse=True):
+                        full += later if full + later <= capacity else 0
+                    costs.append(((min(c for c in capacities if c >= full) + cost) / full, capacity))
+            sizes.append(min(costs)[1])
+            held.append(0)
+            at = len(sizes) - 1
+        else:
+            at = -tight[1]
+        placed.append((at, held[at]))
+        held[at] += length
+    return placed
+
+
+def test_packing_opens_the_cheapest_size():
+    where, offset = packing.best_fit(np.array([7, 6, 3, 4]), (10,))
     assert where.tolist() == [0, 1, 0, 1] and offset.tolist() == [0, 0, 7, 6]
+    # 9 and 8 fill the large size, so it is cheaper than two of 10 each.
+    assert packing.best_fit(np.array([9, 8]), (10, 17), 1)[0].tolist() == [0, 0]
+    # Nothing else would fill the large size, so the small one is opened.
+    assert packing.pack(np.array([9]), (10, 17), 1)[2].tolist() == [10]
+    rng = random.Random(4)
+    for _ in range(300):
+        capacities = tuple(sorted(rng.sample(range(8, 60), rng.randint(1, 4))))
+        lengths = sorted((rng.randint(1, capacities[-1]) for _ in range(rng.randint(1, 40))), reverse=True)
+        where, offset = packing.best_fit(np.array(lengths), capacities, 3)
+        spaces = plain_packing(lengths, capacities, 3)
+        # Of sequences with equal room any may be taken, so what each holds is compared.
+        held = lambda places: sorted(tuple(sorted(n for n, own in zip(lengths, places, strict=True) if own == at)) for at in set(places))
+        assert len(held([at for at, _ in spaces])) == len(held(where.tolist()))
+        ends = defaultdict(int)
+        for at, start, length in zip(where.tolist(), offset.tolist(), lengths, strict=True):
+            assert start == ends[at]
+            ends[at] += length
+        assert all(end <= capacities[-1] for end in ends.values())
+
+
+def test_packing_by_tokens(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = {row.doc_id: row.n_tokens + 1 for row in byte_pairs.count_tokens(documents, path).collect()}
+    pieces = packing.pack_documents(documents.dropDuplicates(["doc_id"]), tokenizer=path).collect()
+    held, filled = Counter(), Counter()
+    for row in pieces:
+        held[row.doc_id] += row.length
+        filled[row.sequence_id, row.capacity] += row.length
+    assert held == tokens and all(size <= capacity for (_, capacity), size in filled.items())
 
 
 def test_model_equals_plain_kneser_ney(documents, empty):
