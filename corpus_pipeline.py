@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import mixing, packing, quality, rules, simhash
+from ledgerlens.llm import byte_pairs, mixing, packing, quality, rules, simhash
 from ledgerlens.session import shared_dir, table_path
 
+# The tokenizer whose tokens fill the sequences, in the folder that TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a fixed limit or look unlike good ones."""
@@ -35,8 +38,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences; a row per piece of a document."""
-    return packing.pack_documents(docs)
+    """Lay the documents' tokens out in training sequences; a row per piece of a document."""
+    return packing.pack_documents(docs, tokenizer=byte_pairs.tokenizer_path(TOKENIZER))
 
 
 STAGES = [
