@@ -24,11 +24,11 @@ def unpack_sorted(block: bytes) -> np.ndarray:
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
-    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpack_counts(block: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 def add_up(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -84,10 +84,21 @@ def map_array(uri: str) -> np.ndarray:
         return np.memmap(copy, kind, "r", copy.tell(), shape)
 
 
+# Entries in a bucket of hashes, at least on average.
+BUCKET_ENTRIES = 2
+# Files that an array keeps mapped into memory at a time.
+MAPPED_FILES = 250
+# The largest value of a table's byte says that the value is in the list of large ones.
+_LARGE = 255
+
+
 class HashArray:
     """Sorted 64-bit hashes in files by their top bits, with named tables of values.
 
     ``sizes`` has the number of hashes of each file; there is a power of two of them.
+    Within a file, hashes are dealt to buckets by the bits that come next.  File and bucket
+    imply these bits, so only the others are stored: the next 32, and the last ones in as few bytes as
+    hold them.  Values take a byte each; larger ones are listed apart with their places.
     """
 
     def __init__(self, folder: str, sizes: list[int]):
@@ -104,16 +115,90 @@ class HashArray:
         return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
     @staticmethod
-    def store(folder: str, shard: int, **tables: np.ndarray) -> None:
-        """Store ``hashes`` or any table of values that has a row for each of them."""
+    def _layout(size: int, shards: int) -> tuple[int, int, int]:
+        """Bits that the file implies, those that the bucket does, and how many of the last ones are stored."""
+        implied = shards.bit_length() - 1
+        most = max(0, (size // BUCKET_ENTRIES).bit_length() - 1)
+        # Fewer buckets where they wouldn't save a byte of the rest.
+        bucket = next((bits for bits in range(most, 0, -1) if (32 - implied - bits) % 8 == 0), 0) if implied + most < 32 else 32 - implied
+        return implied, bucket, 32 - implied - bucket
+
+    @classmethod
+    def _parts(cls, hashes: np.ndarray, size: int, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bucket, next 32 bits and last bits of each hash."""
+        implied, bucket, last = cls._layout(size, shards)
+        below = hashes << np.uint64(implied)
+        own = (below >> np.uint64(64 - bucket)).astype(np.int64) if bucket else np.zeros(len(hashes), np.int64)
+        below = below << np.uint64(bucket)
+        rest = ((below & np.uint64(0xFFFFFFFF)) >> np.uint64(32 - last)) if last else np.zeros(len(hashes), np.uint64)
+        kind = np.uint8 if last <= 8 else np.uint16 if last <= 16 else np.uint32
+        return own, (below >> np.uint64(32)).astype(np.uint32), rest.astype(kind)
+
+    @classmethod
+    def store(cls, folder: str, shard: int, shards: int, hashes: np.ndarray | None = None, **tables: np.ndarray) -> None:
+        """Store ascending ``hashes``, or any table of values that has a row for each of them."""
+        if hashes is not None:
+            bucket, key, last = cls._parts(hashes, len(hashes), shards)
+            sizes = np.bincount(bucket, minlength=1 << cls._layout(len(hashes), shards)[1])
+            tables |= {"bucket": np.concatenate(([0], np.cumsum(sizes))).astype(np.uint32), "key": key, "last": last}
         for name, table in tables.items():
-            save_array(f"{folder}/{shard}.{name}.npy", table)
-
-    def values(self, shard: int, name: str) -> np.ndarray:
-        """A file's own hashes or table of values, mapped into memory."""
-        if (shard, name) not in self._open:
-            self._open[shard, name] = map_array(f"{self.folder}/{shard}.{name}.npy")
-        return self._open[shard, name]
+            if name in ("bucket", "key", "last"):
+                save_array(f"{folder}/{shard}.{name}.npy", table)
+                continue
+            large = np.flatnonzero(table.ravel() >= _LARGE)
+            save_array(f"{folder}/{shard}.{name}.npy", np.minimum(table, _LARGE).astype(np.uint8))
+            save_array(f"{folder}/{shard}.{name}.large.npy", np.stack([large, table.ravel()[large].astype(np.int64)]))
+
+    def _map(self, shard: int, name: str) -> np.ndarray:
+        found = self._open.pop((shard, name), None)
+        if found is None:
+            if len(self._open) >= MAPPED_FILES:
+                del self._open[next(iter(self._open))]  # the one not used for longest
+            found = map_array(f"{self.folder}/{shard}.{name}.npy")
+        self._open[shard, name] = found
+        return found
+
+    def hashes(self, shard: int) -> np.ndarray:
+        """All hashes of a file, put together again."""
+        implied, bits, last = self._layout(self.sizes[shard], len(self.sizes))
+        bucket = np.repeat(np.arange(1 << bits, dtype=np.uint64), np.diff(self._map(shard, "bucket").astype(np.int64)))
+        found = (bucket << np.uint64(32)) | self._map(shard, "key")
+        found = (found << np.uint64(last)) | self._map(shard, "last")
+        return found | (np.uint64(shard) << np.uint64(64 - implied)) if implied else found
+
+    def _values(self, shard: int, name: str, at: np.ndarray) -> np.ndarray:
+        """Rows of a table as whole numbers."""
+        table = self._map(shard, name)
+        found = table[at].reshape(len(at), -1).astype(np.int64)
+        row, column = np.nonzero(found == _LARGE)
+        if len(row):
+            places, values = self._map(shard, f"{name}.large")
+            found[row, column] = values[np.searchsorted(places, at[row] * found.shape[1] + column)]
+        return found
+
+    def _places(self, shard: int, hashes: np.ndarray) -> np.ndarray:
+        """Where ascending hashes of a file stand in it, or -1."""
+        size = self.sizes[shard]
+        bucket, key, last = self._parts(hashes, size, len(self.sizes))
+        begins, keys, lasts = (self._map(shard, name) for name in ("bucket", "key", "last"))
+        low, end = begins[bucket].astype(np.int64), begins[bucket + 1].astype(np.int64)
+        high = end.copy()
+        for _ in range(int((end - low).max(initial=0)).bit_length()):
+            middle = (low + high) >> 1
+            smaller = (low < high) & (keys[np.minimum(middle, size - 1)] < key)
+            low, high = np.where(smaller, middle + 1, low), np.where(smaller, high, middle)
+        # A few neighbours share their key and differ in their last bits.
+        found = np.full(len(hashes), -1)
+        open_ = np.flatnonzero(low < end)
+        while len(open_):
+            at = low[open_]
+            open_, at = open_[keys[at] == key[open_]], at[keys[at] == key[open_]]
+            hit = lasts[at] == last[open_]
+            found[open_[hit]] = at[hit]
+            open_ = open_[~hit]
+            low[open_] += 1
+            open_ = open_[low[open_] < end[open_]]
+        return found
 
     def find(self, hashes: np.ndarray, **widths: int) -> tuple[np.ndarray, ...]:
         """Position of each hash among all, or -1, then its values from each table
@@ -123,12 +208,10 @@ class HashArray:
         values = [np.zeros((len(wanted), width), np.int64) for width in widths.values()]
         cuts = np.searchsorted(self.shard_of(wanted, len(self.sizes)), np.arange(len(self.sizes) + 1))
         for shard in np.flatnonzero(np.diff(cuts) * np.array(self.sizes)):
-            own = self.values(shard, "hashes")
-            span = np.arange(cuts[shard], cuts[shard + 1])
-            at = np.minimum(np.searchsorted(own, wanted[span]), len(own) - 1)
-            hit = own[at] == wanted[span]
-            span, at = span[hit], at[hit]
+            at = self._places(shard, wanted[cuts[shard]: cuts[shard + 1]])
+            hit = np.flatnonzero(at >= 0)
+            span, at = cuts[shard] + hit, at[hit]
             place[span] = at + self.begins[shard]
             for name, found in zip(widths, values, strict=True):
-                found[span] = self.values(shard, name)[at].reshape(len(at), -1)
+                found[span] = self._values(shard, name, at)
         return place[back], *(found[back] for found in values)

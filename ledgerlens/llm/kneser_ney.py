@@ -234,7 +234,7 @@ def _fit_words(documents: DataFrame, text: str, folder: str) -> tuple[HashArray,
     def store(blocks: pa.Table) -> pa.Table:
         shard = blocks["shard"][0].as_py()
         hashes, count = _merged(blocks)
-        HashArray.store(folder, shard, hashes=hashes, count=count)
+        HashArray.store(folder, shard, shards, hashes=hashes, count=count)
         return pa.table({"shard": [shard], "size": [len(hashes)], "total": [int(count.sum())]})
 
     rows = (_count(documents, text, tokens, lambda keys: HashArray.shard_of(keys, shards))
@@ -269,7 +269,7 @@ def fit_kneser_ney(documents: DataFrame, text: str = "text") -> KneserNey:
         codes, count = _merged(blocks)
         hashes = mix(codes)
         order = np.argsort(hashes)
-        HashArray.store(f"{folder}/{name}", shard, hashes=hashes[order], count=count[order].astype(np.uint32))
+        HashArray.store(f"{folder}/{name}", shard, shards, hashes=hashes[order], count=count[order])
         return shard, codes, count
 
     def store_pairs(blocks: pa.Table) -> pa.Table:
@@ -302,9 +302,9 @@ def fit_kneser_ney(documents: DataFrame, text: str = "text") -> KneserNey:
         if shard < 0:
             return blocks
         links = _added_links(blocks, pairs, shard, 4)
-        HashArray.store(f"{folder}/pairs", shard, links=links.astype(np.uint32))
+        HashArray.store(f"{folder}/pairs", shard, shards, links=links)
         follows = links[:, 0] > 0  # all but the start
-        left, right = _halves(unmix(pairs.values(shard, "hashes")[follows]))
+        left, right = _halves(unmix(pairs.hashes(shard)[follows]))
         count = links[follows, 0]
         times = {"shard": -2 - 2 * shard, "kind": 0, "hashes": b"", "counts": pack_counts(_times(count))}
         return _link_table([times, *_links(left, right, count, words, totals=True)])
@@ -316,7 +316,7 @@ def fit_kneser_ney(documents: DataFrame, text: str = "text") -> KneserNey:
             times = unpack_counts(blocks["counts"][0].as_py())
         else:
             links = _added_links(blocks, words, shard, 5)
-            HashArray.store(f"{folder}/words", shard, links=links)
+            HashArray.store(f"{folder}/words", shard, shards, links=links)
             times = np.bincount(np.minimum(links[:, 0], 5), minlength=6)[1:]
         return pa.table({"shard": [shard], "times": [times.tolist()]})
 
