@@ -23,13 +23,17 @@ from ledgerlens.llm.frames import MAX_LABELLED, labelled_texts, ship_package, te
 from ledgerlens.llm.text import LOWER, Texts, mix, text_slices
 from ledgerlens.session import ensure_checkpoint_dir
 
-CATEGORIES = ("toxic", "severe")
+# In the order in which they are predicted; the last one is the verdict.
+CATEGORIES = ("severe", "toxic")
 
 # Bytes of the word beginnings that are looked at, besides whole words.
 STEM_BYTES = (4, 5, 6, 7, 8)
 STEMS = 256
 MIN_TOXIC_DOCUMENTS = 5
 
+# Further occurrences of a stem tell nothing more; a count fits into a byte.
+MOST_COUNTED = 255
+
 FOLDS = 5
 RIDGE = 0.3
 TOXIC_PROBABILITY = 0.5
@@ -120,7 +124,7 @@ def stem_counts(column: pa.Array, chosen: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def features(counts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Counts on a log scale, then how much of the text they make up, its length and a constant."""
-    counts = counts.astype(float)
+    counts = np.minimum(counts, MOST_COUNTED).astype(float)
     share = counts.max(1, initial=0) / np.maximum(words, 1)
     return np.column_stack([np.log1p(counts), np.log1p(100 * share), np.log1p(words) / 10, np.ones(len(counts))])
 
@@ -191,7 +195,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     """Fit on at most ``max_labelled`` labelled documents.
 
     Labels only say whether a document is toxic.  The half of the toxic ones
-    with the largest share of toxic stems makes up the category ``severe``.
+    with the largest share of toxic stems makes up the category ``severe``, whose
+    probability the model of ``toxic`` sees.  Of documents that share an id one counts.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -210,7 +215,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
 
     def compute(column: pa.Array) -> dict[str, np.ndarray]:
         counts, words = stem_counts(column, chosen)
-        return {"counts": [row.tobytes() for row in np.minimum(counts, 255).astype(np.uint8)], "words": words}
+        return {"counts": [row.tobytes() for row in np.minimum(counts, MOST_COUNTED).astype(np.uint8)], "words": words}
 
     rows = text_columns(sample, ["label"], "text", {"counts": "binary", "words": "long"}, compute).toPandas()
     rows = rows.sort_values(["label", "words", "counts"])
@@ -218,17 +223,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     x, y = features(counts, rows["words"].to_numpy()), rows["label"].to_numpy() == 1
     share = counts.sum(1) / np.maximum(rows["words"].to_numpy(), 1)
     severe = y & (share > np.median(share[y]))
-    return ToxicityClassifier(chosen, ClassifierChain.fit(x, np.stack([y, severe], 1).astype(float)))
+    return ToxicityClassifier(chosen, ClassifierChain.fit(x, np.stack([severe, y], 1).astype(float)))
 
 
 def judge_toxicity(documents: DataFrame, classifier: ToxicityClassifier, id_column: str = "doc_id", text: str = "text",
                    limit: float = TOXIC_PROBABILITY) -> DataFrame:
     """The id, ``toxic`` (its probability is at least ``limit``) and each category's
-    probability for every document.  A null text is an empty one."""
+    probability for every document, repeated rows included.  A null text is an empty one."""
 
     def compute(column: pa.Array) -> dict[str, np.ndarray]:
         found = classifier.predict(column)
-        return {"toxic": found[:, 0] >= limit} | {f"{name}_probability": found[:, i] for i, name in enumerate(CATEGORIES)}
+        return {"toxic": found[:, -1] >= limit} | {f"{name}_probability": found[:, i] for i, name in enumerate(CATEGORIES)}
 
     types = {"toxic": "boolean"} | {f"{name}_probability": "double" for name in CATEGORIES}
     return text_columns(documents, [id_column], text, types, compute)

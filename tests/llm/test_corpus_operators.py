@@ -372,16 +372,19 @@ def test_top_k_equals_brute_force(spark):
     rows += [(800, None), (801, [1.0, None]), (802, [float("nan")] * 12), (803, [float("inf")] * 12), (None, [1.0] * 12),
              (900, [0.5, -0.5]), (901, []), rows[100]]
     vectors = spark.createDataFrame([(*row, 1) for row in rows], "vec_id long, embedding array<double>, score int")
-    whole = {}
-    for i, v in rows:
-        if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v):
-            whole[i] = np.floor(np.array(v + [0.0] * (12 - len(v))) * 1024).astype(int)
+    whole = [(i, np.floor(np.array(v + [0.0] * (12 - len(v))) * 1024).astype(int)) for i, v in rows
+             if i is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
     expected = []
-    for q in sorted(i for i in whole if i % 100 == 0):
-        order = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:10]
-        expected += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(order)]
+    for at, (q, own) in enumerate(whole):
+        if q % 100 == 0:
+            order = sorted((-int(own @ v), i) for other, (i, v) in enumerate(whole) if other != at)[:10]
+            expected += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(order)]
     found = top_k.top_k(vectors, F.col("vec_id") % 100 == 0)
-    assert sorted(map(tuple, found.collect())) == expected
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert top_k.top_k(vectors.limit(0), F.col("vec_id") % 100 == 0).count() == 0
     few = top_k.top_k(vectors.where("vec_id IN (0, 1, 2)"), F.col("vec_id") == 0)
     assert few.count() == 2
+    shared = spark.createDataFrame([(i, [float(i)]) for i in (100, 100, 7, 7, 7)], "vec_id long, embedding array<double>")
+    assert top_k.top_k(shared, F.col("vec_id") == 100).groupBy("vec_id").count().orderBy("vec_id").collect() == [(7, 6), (100, 2)]
+    with pytest.raises(ValueError, match="64 bits"):
+        top_k.top_k(spark.createDataFrame([(100, [1e18]), (1, [1.0])], "vec_id long, embedding array<double>"), F.col("vec_id") == 100)

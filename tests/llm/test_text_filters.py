@@ -112,7 +112,7 @@ def test_a_repeated_id_counts_once_in_the_sample(spark):
 def test_toxicity_on_odd_rows(documents, labels, empty):
     fitted = toxicity.fit_toxicity(documents, labels)
     judged = toxicity.judge_toxicity(documents, fitted)
-    assert judged.columns == ["doc_id", "toxic", "toxic_probability", "severe_probability"]
+    assert judged.columns == ["doc_id", "toxic", "severe_probability", "toxic_probability"]
     assert judged.count() == documents.count()
     assert toxicity.judge_toxicity(empty, fitted).count() == 0
     unfitted = toxicity.fit_toxicity(empty, labels)
@@ -141,6 +141,24 @@ def test_terms_with_equal_counts_are_all_learnt(spark):
     assert len(fitted.stems) == 5
 
 
+def test_an_earlier_category_changes_the_verdict():
+    """The second category holds in a middle range, which no linear model of the input finds alone."""
+    value = np.linspace(-3, 3, 600)
+    x = np.column_stack([value, np.ones(600)])
+    first, second = value > 1, np.abs(value) < 1
+    chain = toxicity.ClassifierChain.fit(x, np.stack([first, second], 1).astype(float))
+    verdict = chain.predict(x)[:, -1] >= 0.5
+    assert np.mean(verdict == second) > 0.95
+    chain.weights[1] = np.concatenate(([0.0], chain.weights[1][1:]))
+    assert np.mean((chain.predict(x)[:, -1] >= 0.5) != verdict) > 0.2
+
+
+def test_very_frequent_stems_count_alike_in_fit_and_score():
+    counts, words = np.array([[255, 1], [5000, 1]]), np.array([9000, 9000])
+    first, second = toxicity.features(counts, words)
+    assert (first == second).all()
+
+
 def test_toxicity_needs_a_stem_that_tells(spark):
     texts = [(i, "the same words for all") for i in range(40)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
