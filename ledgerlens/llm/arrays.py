@@ -154,7 +154,7 @@ class HashArray:
         if found is None:
             if len(self._open) >= MAPPED_FILES:
                 del self._open[next(iter(self._open))]  # the one not used for longest
-            found = map_array(f"{self.folder}/{shard}.{name}.npy")
+            found = np.asarray(map_array(f"{self.folder}/{shard}.{name}.npy"))
         self._open[shard, name] = found
         return found
 
@@ -181,12 +181,21 @@ class HashArray:
         size = self.sizes[shard]
         bucket, key, last = self._parts(hashes, size, len(self.sizes))
         begins, keys, lasts = (self._map(shard, name) for name in ("bucket", "key", "last"))
-        low, end = begins[bucket].astype(np.int64), begins[bucket + 1].astype(np.int64)
-        high = end.copy()
-        for _ in range(int((end - low).max(initial=0)).bit_length()):
-            middle = (low + high) >> 1
-            smaller = (low < high) & (keys[np.minimum(middle, size - 1)] < key)
-            low, high = np.where(smaller, middle + 1, low), np.where(smaller, high, middle)
+        begin, end = begins[bucket].astype(np.int64), begins[bucket + 1].astype(np.int64)
+        # Keys are spread evenly over a bucket, so the first guess is a few steps off at most.
+        low = begin + ((key.astype(np.int64) * (end - begin)) >> 32)
+        ahead = np.flatnonzero(low < end)
+        ahead = ahead[keys[low[ahead]] < key[ahead]]
+        while len(ahead):
+            low[ahead] += 1
+            ahead = ahead[low[ahead] < end[ahead]]
+            ahead = ahead[keys[low[ahead]] < key[ahead]]
+        behind = np.flatnonzero(low > begin)
+        behind = behind[keys[low[behind] - 1] >= key[behind]]
+        while len(behind):
+            low[behind] -= 1
+            behind = behind[low[behind] > begin[behind]]
+            behind = behind[keys[low[behind] - 1] >= key[behind]]
         # A few neighbours share their key and differ in their last bits.
         found = np.full(len(hashes), -1)
         open_ = np.flatnonzero(low < end)
@@ -203,6 +212,11 @@ class HashArray:
     def find(self, hashes: np.ndarray, **widths: int) -> tuple[np.ndarray, ...]:
         """Position of each hash among all, or -1, then its values from each table
         named, which has that many columns; zeros if the hash is absent."""
+        back, *found = self.find_distinct(hashes, **widths)
+        return tuple(values[back] for values in found)
+
+    def find_distinct(self, hashes: np.ndarray, **widths: int) -> tuple[np.ndarray, ...]:
+        """As ``find`` for the distinct hashes, after the place of each given hash among these."""
         wanted, back = np.unique(hashes, return_inverse=True)
         place = np.full(len(wanted), -1)
         values = [np.zeros((len(wanted), width), np.int64) for width in widths.values()]
@@ -214,4 +228,4 @@ class HashArray:
             place[span] = at + self.begins[shard]
             for name, found in zip(widths, values, strict=True):
                 found[span] = self._values(shard, name, at)
-        return place[back], *(found[back] for found in values)
+        return back, place, *values

@@ -139,24 +139,29 @@ class KneserNey:
     def score(self, texts: Texts) -> dict[str, np.ndarray]:
         """Per text: tokens, known tokens, and log10 probabilities by word counts and by the model."""
         sequence = np.concatenate(([END], tokens(texts)))
-        place, count, links = self.words.find(sequence, count=1, links=5)
+        # What depends on a single word or pair is worked out once for all its occurrences.
+        word, place, count, links = self.words.find_distinct(sequence, count=1, links=5)
         kinds = int(self.words.begins[-1]) + 1  # of words, with the unknown one
-        count = count[1:, 0]
+        count = count[:, 0]
         base = np.log10((count + 0.5) / (self.train_tokens + 0.5 * kinds))
 
         # Words alone: by how many words they follow; the discount is shared by all words.
         pair_kinds = max(int(self.pairs.begins[-1]) - 1, 0)  # without the start
-        before = links[1:, 0]
+        before = links[:, 0]
         spare = self.word_discounts[1:] @ self.word_times / pair_kinds if pair_kinds else 1.0
         alone = (before - self.word_discounts[np.minimum(before, 3)]) / max(pair_kinds, 1) + spare / kinds
+        after_total = np.maximum(links[:, 4], 1)
+        after_spare = np.where(place >= 0, links[:, 1:4] @ self.pair_discounts[1:] / after_total, 1.0)
+        place, last, word = place[word], word[:-1], word[1:]
 
         # After a known word: by how many words the pair follows; the discount is shared as words alone are.
-        pair, times, pair_links = self.pairs.find(mix(with_start(place, self.words)), count=1, links=4)
+        own, pair, times, pair_links = self.pairs.find_distinct(mix(with_start(place, self.words)), count=1, links=4)
+        total = np.maximum(times[:, 0], 1)
+        pair_spare = pair_links[:, 1:] @ self.triple_discounts[1:] / total
+        pair = pair[own]
         pair[:-1][(place[:-1] < 0) | (place[1:] < 0)] = -1
-        before = np.where(pair[:-1] >= 0, pair_links[:-1, 0], 0)
-        total = np.maximum(links[:-1, 4], 1)
-        spare = np.where(place[:-1] >= 0, links[:-1, 1:4] @ self.pair_discounts[1:] / total, 1.0)
-        after_word = (before - self.pair_discounts[np.minimum(before, 3)]) / total + spare * alone
+        before = np.where(pair[:-1] >= 0, pair_links[own[:-1], 0], 0)
+        after_word = (before - self.pair_discounts[np.minimum(before, 3)]) / after_total[last] + after_spare[last] * alone[word]
 
         # After a known pair: by the triple's count; the discount is shared as words after one word are.
         context = contexts(texts)
@@ -164,15 +169,16 @@ class KneserNey:
         triple = np.zeros(len(right), np.int64)
         known = np.flatnonzero((left >= 0) & (right >= 0))
         triple[known] = self.triples.find(mix(pair_codes(left[known], right[known])), count=1)[1][:, 0]
-        total = np.maximum(times[context, 0], 1)
-        spare = np.where(left >= 0, pair_links[context, 1:] @ self.triple_discounts[1:] / total, 1.0)
+        context = own[context]
+        spare = np.where(left >= 0, pair_spare[context], 1.0)
+        total = np.where(left >= 0, total[context], 1)
         score = np.log10((triple - self.triple_discounts[np.minimum(triple, 3)]) / total + spare * after_word)
 
         begins = texts.first[:-1] + np.arange(len(texts))
         return {
             "n_tokens": texts.n_words + 1,
-            "n_known": np.add.reduceat((count > 0).astype(np.int64), begins),
-            "base_score": np.add.reduceat(base, begins),
+            "n_known": np.add.reduceat((count > 0)[word].astype(np.int64), begins),
+            "base_score": np.add.reduceat(base[word], begins),
             "score": np.add.reduceat(score, begins),
         }
 
@@ -247,11 +253,22 @@ def _fit_words(documents: DataFrame, text: str, folder: str) -> tuple[HashArray,
 
 
 def fit_kneser_ney(documents: DataFrame, text: str = "text") -> KneserNey:
-    """Count all given texts; null texts are empty ones.
+    """Count all given texts; null texts are empty ones, and repeated rows count each time.
 
-    There may be up to 2**32 different words, and as many different pairs.  Without any text every
-    word is unknown and has probability 1.
+    There may be up to 2**32 different words, and as many different pairs; more end the fit with an error.
+    Without any text every word is unknown and has probability 1.
     """
+    # Counts are stored as they are found, so what a job shuffled may go when it ends.
+    cleanup, spark = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", documents.sparkSession
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")
+    try:
+        return _fit(documents, text)
+    finally:
+        spark.conf.set(cleanup, before)
+
+
+def _fit(documents: DataFrame, text: str) -> KneserNey:
     folder = shared_dir(documents.sparkSession, "kneser_ney")
     words, total = _fit_words(documents, text, f"{folder}/words")
     shards = _shards(total)
