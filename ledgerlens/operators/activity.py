@@ -8,7 +8,7 @@ time unless a function says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
@@ -195,6 +195,22 @@ def new_addresses_per_month(tx: DataFrame) -> DataFrame:
     )
 
 
+def sender_retention_monthly(tx: DataFrame) -> DataFrame:
+    """Of the addresses that first sent in a month (the cohort), how many sent in each month.
+
+    An address brings the set of months in which it sent, so transactions are
+    shuffled once, and a busy sender's are combined before that.
+    """
+    sent = tx.where(F.col("month").isNotNull() & F.col("from_address").isNotNull())
+    months = sent.groupBy("from_address").agg(F.collect_set("month").alias("months"))
+    counts = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("active"))
+    # All of a cohort sent in its first month, so that is where most did.
+    size = F.max("active").over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "month", size.alias("cohort_size"), "active", (F.col("active") / size).alias("retention")).orderBy(
+        "cohort", "month")
+
+
 def address_activity_summary(tx: DataFrame) -> DataFrame:
     """Per address: records and exact Wei sent and received, first and last
     active month.  A transfer to oneself counts on both sides.  Each record

@@ -165,6 +165,20 @@ GROUP BY month ORDER BY month
 """
 
 
+def sender_retention_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the addresses that first sent in a month send again in later ones."""
+    return ops.sender_retention_monthly(load.transactions(spark, tables_dir))
+
+
+SENDER_RETENTION_MONTHLY_SQL = with_tables(TX_CTE) + """
+, sent AS (SELECT DISTINCT from_address, month FROM tx WHERE month IS NOT NULL AND from_address IS NOT NULL),
+first AS (SELECT from_address, min(month) AS cohort FROM sent GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY 1)
+SELECT cohort, month, cohort_size, count(*) AS active, count(*) / cohort_size AS retention
+FROM sent JOIN first USING (from_address) JOIN sizes USING (cohort) GROUP BY 1, 2, 3 ORDER BY 1, 2
+"""
+
+
 def address_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per address: transactions and Wei sent and received, first and last month."""
     return ops.address_activity_summary(load.transactions(spark, tables_dir))

@@ -112,3 +112,12 @@ def test_dedupe_switch(ledger):
     assert rows(scams.top_scams_by_value(tx, reg, dedupe=False)) == rows(scams.top_scams_by_value(tx, reg))
     assert rows(contracts.monthly_average_contract_gas(tx, cons, dedupe=False)) == [
         (D(2017, 12, 1), 21000.0), (D(2018, 1, 1), 61000.0)]
+
+
+def test_sender_retention(spark):
+    tx = parse_transactions(tx_lines(spark, [
+        dict(hash=f"0x{i}", from_address=a, block_timestamp=at)
+        for i, (a, at) in enumerate([("a", T0), ("a", T0), ("b", T0), ("a", T2), ("c", T1), (None, T1), ("c", T2), ("d", None)])]))
+    assert rows(activity.sender_retention_monthly(tx)) == [
+        (D(2017, 12, 1), D(2017, 12, 1), 2, 2, 1.0), (D(2017, 12, 1), D(2018, 2, 1), 2, 1, 0.5),
+        (D(2018, 1, 1), D(2018, 1, 1), 1, 1, 1.0), (D(2018, 1, 1), D(2018, 2, 1), 1, 1, 1.0)]
