@@ -78,6 +78,12 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def latest_records(records: DataFrame, key: str, *columns: str) -> DataFrame:
+    """``columns`` of one record per non-null ``key``: the one with the greatest src_file, then line_no."""
+    last = F.max(F.struct("src_file", "line_no", *columns)).alias("last")
+    return records.where(F.col(key).isNotNull()).groupBy(key).agg(last).select(key, *[F.col(f"last.{c}") for c in columns])
+
+
 # Parts into which the transfers of one sender are dealt.
 SENDER_PARTS = 8
 
@@ -88,15 +94,20 @@ def partitioned_by_sender(transfers: DataFrame, sender: str, recipient: str) ->
     Joins with ``every_part`` of a set of senders on ``sender`` and ``part`` then leave the
     transfers where they are.  A busy sender's transfers are spread over several partitions by recipient.
     """
-    spark = transfers.sparkSession
-    ensure_checkpoint_dir(spark)
     dealt = transfers.withColumn("part", F.pmod(F.xxhash64(recipient), F.lit(SENDER_PARTS)).cast("int"))
+    return stored_by(dealt, sender, "part")
+
+
+def stored_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Work out a table now, partitioned and sorted by ``keys``, so that joins on exactly these leave it where it is."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     # An adaptive plan doesn't tell later ones how its result is partitioned.
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return dealt.repartition(partitions, sender, "part").sortWithinPartitions(sender, "part").checkpoint()
+        return df.repartition(partitions, *keys).sortWithinPartitions(*keys).checkpoint()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, graph, models
+from ledgerlens.operators import approx, graph, models, ranks
 from ledgerlens.plans import load
 from ledgerlens.plans.activity import monthly_transaction_count
 from ledgerlens.plans.sql_tables import SCAMS_CTE, TX_CTE, with_tables
@@ -65,3 +65,8 @@ def monthly_activity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
 def scam_recipient_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses scored by a model of how much they look like scam recipients."""
     return models.scam_recipient_classifier(load.transactions(spark, tables_dir), load.scams(spark, tables_dir))
+
+
+def address_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every address's standing in the network of transactions, whatever money it received."""
+    return ranks.page_rank(ranks.transaction_links(load.transactions(spark, tables_dir)))

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import consistency
 from ledgerlens.operators import quality as ops
 from ledgerlens.plans import load
 from ledgerlens.plans.merge import upsert_transactions
-from ledgerlens.plans.sql_tables import TX_CTE, with_tables
+from ledgerlens.plans.sql_tables import BLOCKS_CTE, RECEIPTS_CTE, TX_CTE, with_tables
 from ledgerlens.session import shared_dir
 from ledgerlens.sources.exports import BLOCKS, CONTRACTS, TRANSACTIONS
 
@@ -110,3 +111,32 @@ FROM tx WHERE from_address IS NOT NULL AND nonce IS NOT NULL GROUP BY from_addre
 HAVING max(nonce) - min(nonce) + 1 - count(DISTINCT nonce) > 0
 ORDER BY missing DESC, from_address
 """
+
+
+def export_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose block or receipt is missing or contradicts them, by issue."""
+    return consistency.export_consistency_check(load.transactions(spark, tables_dir), load.blocks(spark, tables_dir),
+                                                load.receipts(spark, tables_dir))
+
+
+EXPORT_CONSISTENCY_CHECK_SQL = with_tables(TX_CTE, BLOCKS_CTE, RECEIPTS_CTE) + """
+, t AS (SELECT * FROM tx WHERE hash IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY hash ORDER BY src_file DESC, line_no DESC) = 1),
+b AS (SELECT * FROM blocks WHERE number IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY number ORDER BY src_file DESC, line_no DESC) = 1),
+r AS (SELECT * FROM receipts WHERE transaction_hash IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY transaction_hash ORDER BY src_file DESC, line_no DESC) = 1)
+SELECT hash, 'no_block' AS issue FROM t WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.number = t.block_number)
+UNION ALL
+SELECT t.hash, 'block_differs' FROM t JOIN b ON b.number = t.block_number
+WHERE b.hash <> t.block_hash OR b.timestamp <> t.block_timestamp
+UNION ALL
+SELECT hash, 'no_receipt' FROM t WHERE hash NOT IN (SELECT transaction_hash FROM r)
+UNION ALL
+SELECT t.hash, 'receipt_differs' FROM t JOIN r ON r.transaction_hash = t.hash
+WHERE r.block_number <> t.block_number OR r.transaction_index <> t.transaction_index
+UNION ALL
+SELECT t.hash, 'gas_exceeded' FROM t JOIN r ON r.transaction_hash = t.hash WHERE r.gas_used > t.gas
+UNION ALL
+SELECT transaction_hash, 'no_transaction' FROM r WHERE transaction_hash NOT IN (SELECT hash FROM t)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators import campaigns
 from ledgerlens.operators import scams as ops
 from ledgerlens.plans import load
 from ledgerlens.plans.sql_tables import SCAMS_CTE, TX_CTE, with_tables
@@ -231,3 +232,24 @@ SELECT CAST(year(month) AS INTEGER) AS year, CAST(month(month) AS INTEGER) AS mo
 FROM m WHERE category IN ('Phishing', 'Scamming', 'Fake ICO')
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def scam_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported scams grouped by shared addresses, and what each group earned."""
+    return campaigns.scam_campaigns(load.transactions(spark, tables_dir), load.scams(spark, tables_dir))
+
+
+SCAM_CAMPAIGNS_SQL = with_tables(TX_CTE, SCAMS_CTE, _PAID).replace("WITH ", "WITH RECURSIVE ", 1) + """
+, listed AS MATERIALIZED (SELECT DISTINCT id, address FROM scam_rows WHERE address <> ''),
+pairs AS MATERIALIZED (SELECT DISTINCT a.id, b.id AS other FROM listed a JOIN listed b USING (address)),
+reached AS (SELECT id, id AS other FROM listed UNION SELECT r.id, p.other FROM reached r JOIN pairs p ON p.id = r.other),
+members AS (
+  SELECT l.id, l.address, c.campaign_id FROM listed l JOIN (SELECT id, min(other) AS campaign_id FROM reached GROUP BY id) c USING (id)
+), earned AS (
+  SELECT w.campaign_id, count(*) AS n, sum(p.value) AS wei
+  FROM paid p JOIN (SELECT DISTINCT campaign_id, address FROM members) w ON p.to_address = w.address GROUP BY 1
+)
+SELECT m.campaign_id, list(DISTINCT m.id ORDER BY m.id) AS scam_ids, count(DISTINCT m.address) AS addresses,
+  coalesce(any_value(e.n), 0) AS tx_count, CAST(coalesce(any_value(e.wei), 0) AS DECIMAL(38,0)) AS total_wei
+FROM members m LEFT JOIN earned e USING (campaign_id) GROUP BY m.campaign_id
+"""
