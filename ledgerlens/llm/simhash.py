@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import array_components, connected_components
+from ledgerlens.llm.components import array_components
 from ledgerlens.llm.frames import ArrayCode, ship_package, text_columns
+from ledgerlens.operators.components import connected_components
 from ledgerlens.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
