@@ -33,10 +33,9 @@ def transaction_links(tx: DataFrame) -> DataFrame:
 
 
 def _passed_on(scores: DataFrame, links: DataFrame) -> DataFrame:
-    """``address`` and what it gets by ``links`` from the ``scores`` of their senders."""
+    """``address`` and what it gets by each of the ``links`` from the ``scores`` of their senders."""
     senders = scores.select(F.col("address").alias("src"), "score", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    return links.join(senders, ["src", "part"]).groupBy(F.col("dst").alias("address")).agg(
-        F.sum(F.col("score") * F.col("share")).alias("score"))
+    return links.join(senders, ["src", "part"]).select(F.col("dst").alias("address"), (F.col("score") * F.col("share")).alias("score"))
 
 
 def _with_own(received: DataFrame, own: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def page_rank(links: DataFrame, tolerance: float = 0.0005, links_per_part: int =
     shared = stored_by(links.join(senders, "src").select(
         "src", "dst", "received", (F.lit(DAMPING) / F.col("sent")).alias("share"),
         F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part")), "src", "part")
-    from_start = shared.where("received = 0").groupBy(F.col("dst").alias("address")).agg(F.sum("share").alias("score"))
+    from_start = shared.where("received = 0").select(F.col("dst").alias("address"), F.col("share").alias("score"))
     own = computed_once(_with_own(from_start, nodes.select("address", F.lit(1.0).alias("score"), "parts")))
 
     # Addresses that receive and send, and the links among them.

@@ -4,6 +4,8 @@ scan, the scam dimension is broadcast, and top-k avoids a full sort."""
 from __future__ import annotations
 
 from conftest import data_dir
+from ledgerlens.operators import ranks
+from ledgerlens.operators.common import computed_once, stored_by
 from ledgerlens.plans import activity, contracts, gas, scams
 
 
@@ -64,3 +66,12 @@ def test_broadcast_only_within_measured_limits(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in plan.split("Initial Plan")[-1]
+
+
+def test_stored_links_stay_in_place(spark):
+    """A step of the address ranks shuffles scores only, not the links they are passed on by."""
+    links = stored_by(spark.range(100).selectExpr(
+        "string(id) AS src", "string(id % 7) AS dst", "0.5D AS share", "int(id % 3) AS part"), "src", "part")
+    scores = computed_once(spark.range(100).selectExpr("string(id) AS address", "1.0D AS score", "int(id % 2 + 1) AS parts"))
+    plan = _plan(ranks._passed_on(scores, links))
+    assert plan.count("Exchange") <= 1, plan
