@@ -99,7 +99,10 @@ def partitioned_by_sender(transfers: DataFrame, sender: str, recipient: str) ->
 
 
 def stored_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Work out a table now, partitioned and sorted by ``keys``, so that joins on exactly these leave it where it is."""
+    """Work out a table now, partitioned and sorted by ``keys``, so that joins on exactly these leave it where it is.
+
+    The plan isn't adaptive: store what comes of a skewed join with ``computed_once`` first.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     # An adaptive plan doesn't tell later ones how its result is partitioned.

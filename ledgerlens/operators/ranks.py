@@ -59,16 +59,18 @@ def page_rank(links: DataFrame, tolerance: float = 0.0005, links_per_part: int =
         F.sum("sent").alias("sent"), F.max("received").alias("received")).withColumn("parts", parts))
 
     senders = nodes.where("sent > 0").select(F.col("address").alias("src"), "sent", "received", "parts")
-    shared = stored_by(links.join(senders, "src").select(
+    shared = computed_once(links.join(senders, "src").select(
         "src", "dst", "received", (F.lit(DAMPING) / F.col("sent")).alias("share"),
-        F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part")), "src", "part")
+        F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part")))
     from_start = shared.where("received = 0").select(F.col("dst").alias("address"), F.col("share").alias("score"))
     own = computed_once(_with_own(from_start, nodes.select("address", F.lit(1.0).alias("score"), "parts")))
 
-    # Addresses that receive and send, and the links among them.
+    # Addresses that receive and send, and the links among them.  These are joined before they are
+    # dealt out, as only an adaptive plan splits the links to a very frequent recipient.
     inner = nodes.where("sent > 0 AND received = 1").select("address")
-    among = stored_by(shared.where("received = 1").join(inner.withColumnRenamed("address", "dst"), "dst", "left_semi")
-                      .select("src", "part", "dst", "share"), "src", "part")
+    among = computed_once(shared.where("received = 1").join(inner.withColumnRenamed("address", "dst"), "dst", "left_semi")
+                          .select("src", "part", "dst", "share"))
+    among = stored_by(among, "src", "part")
     own_inner = computed_once(own.join(inner, "address", "left_semi"))
     scores, steps, left = own_inner, 1, None
     while left is None or left > tolerance:
