@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 import numpy as np
@@ -46,25 +48,36 @@ def _local_path(uri: str) -> str | None:
     return parts.path if parts.scheme in ("", "file") else None
 
 
-def _remote(uri: str):
+def file_system(uri: str):
+    """The store that a path is in, and the path there."""
     from pyarrow import fs
 
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def save_array(uri: str, array: np.ndarray) -> None:
-    """Store an array in a shared folder; a repeated task replaces its file in one step."""
+@contextmanager
+def new_array(uri: str, kind: np.dtype, shape: tuple[int, ...]) -> Iterator[Callable[[np.ndarray], None]]:
+    """Store an array in a shared folder; the function given appends rows to it.
+    A repeated task replaces its file in one step."""
     path = _local_path(uri)
     if path is None:
-        system, path = _remote(uri)
-        with system.open_output_stream(path) as out:
-            np.save(out, array)
-        return
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    part = f"{path}.{uuid.uuid4().hex}"
-    with open(part, "wb") as out:
-        np.save(out, array)
-    os.replace(part, path)
+        system, part = file_system(uri)
+        out = system.open_output_stream(part)
+    else:
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        part = f"{path}.{uuid.uuid4().hex}"
+        out = open(part, "wb")
+    with out:
+        np.lib.format.write_array_header_1_0(
+            out, {"descr": np.lib.format.dtype_to_descr(np.dtype(kind)), "fortran_order": False, "shape": shape})
+        yield lambda rows: out.write(np.ascontiguousarray(rows, kind).tobytes())
+    if path is not None:
+        os.replace(part, path)
+
+
+def save_array(uri: str, array: np.ndarray) -> None:
+    with new_array(uri, array.dtype, array.shape) as append:
+        append(array)
 
 
 def map_array(uri: str) -> np.ndarray:
@@ -73,7 +86,7 @@ def map_array(uri: str) -> np.ndarray:
     path = _local_path(uri)
     if path is not None:
         return np.load(path, mmap_mode="r")
-    system, path = _remote(uri)
+    system, path = file_system(uri)
     with system.open_input_stream(path) as source, tempfile.TemporaryFile() as copy:
         while chunk := source.read(1 << 24):
             copy.write(chunk)
@@ -86,6 +99,8 @@ def map_array(uri: str) -> np.ndarray:
 
 # Entries in a bucket of hashes, at least on average.
 BUCKET_ENTRIES = 2
+# Entries in a bucket, at most on average, however few bytes larger ones would take.
+CROWDED_BUCKET = 32
 # Files that an array keeps mapped into memory at a time.
 MAPPED_FILES = 250
 # The largest value of a table's byte says that the value is in the list of large ones.
@@ -121,6 +136,7 @@ class HashArray:
         most = max(0, (size // BUCKET_ENTRIES).bit_length() - 1)
         # Fewer buckets where they wouldn't save a byte of the rest.
         bucket = next((bits for bits in range(most, 0, -1) if (32 - implied - bits) % 8 == 0), 0) if implied + most < 32 else 32 - implied
+        bucket = max(bucket, min((size // CROWDED_BUCKET).bit_length(), 32 - implied))
         return implied, bucket, 32 - implied - bucket
 
     @classmethod
@@ -159,13 +175,57 @@ class HashArray:
         return found
 
     def hashes(self, shard: int) -> np.ndarray:
-        """All hashes of a file, put together again."""
-        implied, bits, last = self._layout(self.sizes[shard], len(self.sizes))
-        bucket = np.repeat(np.arange(1 << bits, dtype=np.uint64), np.diff(self._map(shard, "bucket").astype(np.int64)))
-        found = (bucket << np.uint64(32)) | self._map(shard, "key")
-        found = (found << np.uint64(last)) | self._map(shard, "last")
+        """All hashes of a file."""
+        return self.hashes_between(self.begins[shard], self.begins[shard + 1])
+
+    def hashes_between(self, begin: int, end: int) -> np.ndarray:
+        """The hashes from one position to another of the same file, put together again."""
+        shard = int(np.searchsorted(self.begins, begin, "right")) - 1
+        begin, end = int(begin - self.begins[shard]), int(end - self.begins[shard])
+        implied, _, last = self._layout(self.sizes[shard], len(self.sizes))
+        begins = self._map(shard, "bucket")
+        first = int(np.searchsorted(begins, np.uint32(begin), "right")) - 1
+        beyond = int(np.searchsorted(begins, np.uint32(end)))
+        sizes = np.diff(np.clip(begins[first: beyond + 1].astype(np.int64), begin, end))
+        found = np.repeat(np.arange(first, beyond, dtype=np.uint64), sizes)
+        found = (found << np.uint64(32)) | self._map(shard, "key")[begin:end]
+        found = (found << np.uint64(last)) | self._map(shard, "last")[begin:end]
         return found | (np.uint64(shard) << np.uint64(64 - implied)) if implied else found
 
+    def _joined(self, file: int, files: int) -> tuple[list[int], int]:
+        """Which filled files go into one of ``files`` larger ones, and how many hashes they have."""
+        many = len(self.sizes) // files
+        shards = [shard for shard in range(file * many, (file + 1) * many) if self.sizes[shard]]
+        return shards, sum(self.sizes[shard] for shard in shards)
+
+    def join_hashes(self, folder: str, file: int, files: int) -> None:
+        """Store the hashes of consecutive files as one of ``files`` larger ones, a part at a time."""
+        shards, size = self._joined(file, files)
+        kinds = [part.dtype for part in self._parts(np.zeros(0, np.uint64), size, files)]
+        ends = np.zeros((1 << self._layout(size, files)[1]) + 1, np.uint32)
+        with (new_array(f"{folder}/{file}.key.npy", kinds[1], (size,)) as add_keys,
+              new_array(f"{folder}/{file}.last.npy", kinds[2], (size,)) as add_lasts):
+            for shard in shards:
+                bucket, key, last = self._parts(self.hashes(shard), size, files)
+                add_keys(key)
+                add_lasts(last)
+                sizes = np.bincount(bucket - bucket[0])
+                ends[bucket[0] + 1: bucket[0] + 1 + len(sizes)] += sizes.astype(np.uint32)
+        save_array(f"{folder}/{file}.bucket.npy", np.cumsum(ends, dtype=np.uint32))
+
+    def join_table(self, folder: str, file: int, files: int, name: str) -> None:
+        """Store a table of values as ``join_hashes`` does the hashes."""
+        shards, size = self._joined(file, files)
+        large, begin = [np.zeros((2, 0), np.int64)], 0
+        width = self._map(shards[0], name).shape[1:] if shards else ()
+        with new_array(f"{folder}/{file}.{name}.npy", np.uint8, (size, *width)) as add_values:
+            for shard in shards:
+                values = self._map(shard, name)
+                add_values(values)
+                large.append(self._map(shard, f"{name}.large") + [[begin], [0]])
+                begin += values.size
+        save_array(f"{folder}/{file}.{name}.large.npy", np.concatenate(large, axis=1))
+
     def _values(self, shard: int, name: str, at: np.ndarray) -> np.ndarray:
         """Rows of a table as whole numbers."""
         table = self._map(shard, name)

@@ -3,8 +3,9 @@
 Counting, merging and scoring are spread over Spark tasks.  Tasks count words,
 word pairs and triples of their texts and send sorted blocks to the shards that own
 the hashes; a shard adds them up and stores one sorted array in the shared
-folder.  Scoring tasks map these arrays into memory, so a worker holds only the pages
-it reads, however large the model is.
+folder.  These are then joined to a few large ones, since every look-up visits each file.
+Scoring tasks map these into memory, so a worker holds only the pages it reads,
+however large the model is.
 
 Texts are sequences of words in lower case (A-Z) that end in an end mark.  The
 first word follows an end mark, and that a start mark.  A triple is a pair of
@@ -15,14 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm.arrays import (
     HashArray,
     add_up,
+    file_system,
     pack_counts,
     pack_sorted,
     unpack_counts,
@@ -37,12 +40,18 @@ END = mix(np.array([0x656E64], np.uint64))[0]
 # Distinct entries that a task gathers before it sends them, and that a shard should own.
 HELD_ENTRIES = 4_000_000
 SHARD_ENTRIES = 2_000_000
+# Blocks for shards that a task packs at a time.
+SENT_BLOCKS = 8
+# Files of an array that is looked up, unless they would hold more entries than this.
+FILES = 16
+FILE_ENTRIES = 1 << 28
 
 _BLOCK = "shard long, hashes binary, counts binary"
-_LINKS = "shard long, kind int, hashes binary, counts binary"
 _WORD_BITS = np.uint64(32)
 # The pair of the start mark, which no word has the place of, and the end mark.
 _START = np.uint64(0xFFFFFFFF)
+# What is told about a link is its entry's place times this, and which column of ``links`` it counts in.
+_KINDS = 8
 
 
 def tokens(texts: Texts) -> np.ndarray:
@@ -70,6 +79,8 @@ def discounts(times: np.ndarray) -> np.ndarray:
 
 def _blocks(keys: np.ndarray, counts: np.ndarray, owner: np.ndarray) -> Iterator[dict]:
     """Blocks for the shards that own ``keys``; keys ascend within each."""
+    if not len(keys):
+        return
     order = np.argsort(owner, kind="stable")
     heads = np.flatnonzero(np.diff(owner[order], prepend=-1))
     for begin, end in zip(heads, np.append(heads[1:], len(order)), strict=True):
@@ -86,19 +97,23 @@ def _count(documents: DataFrame, text: str, keys_of: Callable[[Texts], np.ndarra
         held: list[tuple[np.ndarray, ...]] = []
         size = 0
 
-        def sent() -> pa.RecordBatch:
-            keys, counts = add_up(*(np.concatenate(part) for part in zip(*held, strict=True)))
-            return pa.RecordBatch.from_pylist(list(_blocks(keys, counts, owner_of(keys))), _block_schema())
+        def sent() -> Iterator[pa.RecordBatch]:
+            keys, counts = (np.concatenate(part) for part in zip(*held, strict=True))
+            held.clear()  # before memory is taken for sorting
+            keys, counts = add_up(keys, counts)
+            blocks = _blocks(keys, counts, owner_of(keys))
+            while some := list(islice(blocks, SENT_BLOCKS)):
+                yield pa.RecordBatch.from_pylist(some, _block_schema())
 
         for batch in batches:
             for _, texts in text_slices(batch.column(0), lower=True):
                 held.append(np.unique(keys_of(texts), return_counts=True))
                 size += len(held[-1][0])
                 if size >= HELD_ENTRIES:
-                    yield sent()
-                    held, size = [], 0
+                    yield from sent()
+                    size = 0
         if held:
-            yield sent()
+            yield from sent()
 
     return documents.select(text).mapInArrow(run, _BLOCK)
 
@@ -112,8 +127,9 @@ def _merged(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return add_up(np.concatenate(hashes), np.concatenate([unpack_counts(b.as_py()) for b in blocks["counts"]]))
 
 
-def _shards(entries: int) -> int:
-    return 1 << max(0, -(-entries // SHARD_ENTRIES) - 1).bit_length()
+def _shards(entries: int, most: int) -> int:
+    """The power of two of shards that keeps each of them to ``most`` entries."""
+    return 1 << max(0, -(-entries // most) - 1).bit_length()
 
 
 @dataclass
@@ -205,26 +221,19 @@ def contexts(texts: Texts) -> np.ndarray:
     return found
 
 
-def _links(left: np.ndarray, right: np.ndarray, count: np.ndarray, of: HashArray, totals: bool = False) -> Iterator[dict]:
+def _links(left: np.ndarray, right: np.ndarray, count: np.ndarray, of: HashArray, totals: bool = False) -> list[dict]:
     """Tell the shards of ``of`` how many links each entry begins and ends."""
-    parts = [np.unique(places, return_counts=True)
-             for places in (right, *(left[np.minimum(count, 3) == times] for times in (1, 2, 3)))]
-    for kind, (places, many) in enumerate([*parts, *[add_up(left, count)] * totals]):
-        owner = np.searchsorted(of.begins, places, "right") - 1
-        for row in _blocks(places.astype(np.uint64), many, owner):
-            yield row | {"kind": kind}
-
-
-def _link_table(rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, pa.schema([("shard", pa.int64()), ("kind", pa.int32()),
-                                                 ("hashes", pa.binary()), ("counts", pa.binary())]))
+    kinds = [(right, 0, np.ones_like(count)), (left, np.minimum(count, 3), np.ones_like(count)), *[(left, 4, count)] * totals]
+    keys, many = add_up(np.concatenate([places * _KINDS + kind for places, kind, _ in kinds]),
+                        np.concatenate([own for *_, own in kinds]))
+    return list(_blocks(keys.astype(np.uint64), many, np.searchsorted(of.begins, keys // _KINDS, "right") - 1))
 
 
 def _added_links(blocks: pa.Table, of: HashArray, shard: int, kinds: int) -> np.ndarray:
     links = np.zeros((of.sizes[shard], kinds), np.int64)
     for row in blocks.to_pylist():
-        places = unpack_sorted(row["hashes"]).astype(np.int64) - of.begins[shard]
-        links[places, row["kind"]] += unpack_counts(row["counts"])
+        places, kind = np.divmod(unpack_sorted(row["hashes"]).astype(np.int64), _KINDS)
+        links[places - of.begins[shard], kind] += unpack_counts(row["counts"])
     return links
 
 
@@ -252,6 +261,24 @@ def _fit_words(documents: DataFrame, text: str, folder: str) -> tuple[HashArray,
     return words, sum(row.total for row in rows)
 
 
+def _join(spark: SparkSession, shards: HashArray, folder: str, *tables: str, hashes: bool = True) -> HashArray:
+    """Join the shards' files to a few in another folder, and return what reads these."""
+    files = min(len(shards.sizes), max(FILES, _shards(int(shards.begins[-1]), FILE_ENTRIES)))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.column(0).to_pylist():
+                if hashes:
+                    shards.join_hashes(folder, file, files)
+                for name in tables:
+                    shards.join_table(folder, file, files, name)
+            yield batch.rename_columns(["file"])
+
+    # Not foreach(), which would start Python workers beside those that count.
+    spark.range(0, files, 1, files).mapInArrow(join, "file long").collect()
+    return HashArray(folder, np.add.reduceat(shards.sizes, np.arange(0, len(shards.sizes), len(shards.sizes) // files)).tolist())
+
+
 def fit_kneser_ney(documents: DataFrame, text: str = "text") -> KneserNey:
     """Count all given texts; null texts are empty ones, and repeated rows count each time.
 
@@ -269,9 +296,18 @@ def fit_kneser_ney(documents: DataFrame, text: str = "text") -> KneserNey:
 
 
 def _fit(documents: DataFrame, text: str) -> KneserNey:
-    folder = shared_dir(documents.sparkSession, "kneser_ney")
-    words, total = _fit_words(documents, text, f"{folder}/words")
-    shards = _shards(total)
+    spark = documents.sparkSession
+    folder = shared_dir(spark, "kneser_ney")
+
+    def joined(name: str, parts: HashArray, *tables: str, hashes: bool = True) -> HashArray:
+        found = _join(spark, parts, f"{folder}/{name}", *tables, hashes=hashes)
+        system, path = file_system(f"{folder}/shards/{name}")
+        system.delete_dir_contents(path, missing_dir_ok=True)
+        return found
+
+    word_shards, total = _fit_words(documents, text, f"{folder}/shards/words")
+    words = joined("words", word_shards, "count")
+    shards = _shards(total, SHARD_ENTRIES)
 
     def codes_of(texts: Texts) -> np.ndarray:
         place, = words.find(np.concatenate(([END], tokens(texts))))
@@ -286,7 +322,7 @@ def _fit(documents: DataFrame, text: str) -> KneserNey:
         codes, count = _merged(blocks)
         hashes = mix(codes)
         order = np.argsort(hashes)
-        HashArray.store(f"{folder}/{name}", shard, shards, hashes=hashes[order], count=count[order])
+        HashArray.store(f"{folder}/shards/{name}", shard, shards, hashes=hashes[order], count=count[order])
         return shard, codes, count
 
     def store_pairs(blocks: pa.Table) -> pa.Table:
@@ -298,9 +334,10 @@ def _fit(documents: DataFrame, text: str) -> KneserNey:
 
     stored = _count(documents, text, pairs_of, owner_of).groupBy("shard").applyInArrow(store_pairs, "shard long, size long")
     sizes = {row.shard: row.size for row in stored.collect()}
-    pairs = HashArray(f"{folder}/pairs", [sizes.get(shard, 0) for shard in range(shards)])
-    if pairs.begins[-1] >> 32:
-        raise ValueError(f"{pairs.begins[-1]} different word pairs; a model holds 2**32")
+    pair_shards = HashArray(f"{folder}/shards/pairs", [sizes.get(shard, 0) for shard in range(shards)])
+    if pair_shards.begins[-1] >> 32:
+        raise ValueError(f"{pair_shards.begins[-1]} different word pairs; a model holds 2**32")
+    pairs = joined("pairs", pair_shards, "count")
 
     def triples_of(texts: Texts) -> np.ndarray:
         place, = pairs.find(mix(codes_of(texts)))
@@ -310,21 +347,21 @@ def _fit(documents: DataFrame, text: str) -> KneserNey:
         """Store a shard's triples, and tell the pairs' shards about them."""
         shard, codes, count = store_counts("triples", blocks)
         left, right = _halves(codes)
-        times = {"shard": -1 - 2 * shard, "kind": 0, "hashes": b"", "counts": pack_counts(_times(count))}
-        return _link_table([times, *_links(left, right, count, pairs)])
+        times = {"shard": -1 - 2 * shard, "hashes": b"", "counts": pack_counts(_times(count))}
+        return pa.Table.from_pylist([times, *_links(left, right, count, pair_shards)], _block_schema())
 
     def link_pairs(blocks: pa.Table) -> pa.Table:
         """Add up what is told about a shard of pairs, and tell the words' shards; pass on sizes."""
         shard = blocks["shard"][0].as_py()
         if shard < 0:
             return blocks
-        links = _added_links(blocks, pairs, shard, 4)
-        HashArray.store(f"{folder}/pairs", shard, shards, links=links)
+        links = _added_links(blocks, pair_shards, shard, 4)
+        HashArray.store(pair_shards.folder, shard, shards, links=links)
         follows = links[:, 0] > 0  # all but the start
-        left, right = _halves(unmix(pairs.hashes(shard)[follows]))
+        left, right = _halves(unmix(pairs.hashes_between(*pair_shards.begins[shard: shard + 2])[follows]))
         count = links[follows, 0]
-        times = {"shard": -2 - 2 * shard, "kind": 0, "hashes": b"", "counts": pack_counts(_times(count))}
-        return _link_table([times, *_links(left, right, count, words, totals=True)])
+        times = {"shard": -2 - 2 * shard, "hashes": b"", "counts": pack_counts(_times(count))}
+        return pa.Table.from_pylist([times, *_links(left, right, count, word_shards, totals=True)], _block_schema())
 
     def link_words(blocks: pa.Table) -> pa.Table:
         """Add up what is told about a shard of words; pass on sizes."""
@@ -332,20 +369,23 @@ def _fit(documents: DataFrame, text: str) -> KneserNey:
         if shard < 0:
             times = unpack_counts(blocks["counts"][0].as_py())
         else:
-            links = _added_links(blocks, words, shard, 5)
-            HashArray.store(f"{folder}/words", shard, shards, links=links)
+            links = _added_links(blocks, word_shards, shard, 5)
+            HashArray.store(word_shards.folder, shard, len(word_shards.sizes), links=links)
             times = np.bincount(np.minimum(links[:, 0], 5), minlength=6)[1:]
         return pa.table({"shard": [shard], "times": [times.tolist()]})
 
     rows = (_count(documents, text, triples_of, owner_of)
-            .groupBy("shard").applyInArrow(store_triples, _LINKS)
-            .groupBy("shard").applyInArrow(link_pairs, _LINKS)
+            .groupBy("shard").applyInArrow(store_triples, _BLOCK)
+            .groupBy("shard").applyInArrow(link_pairs, _BLOCK)
             .groupBy("shard").applyInArrow(link_words, "shard long, times array<long>").collect())
     times = {row.shard: np.array(row.times) for row in rows}
     none = np.zeros(5, np.int64)
     of_triples, of_pairs = ([times.get(first - 2 * shard, none) for shard in range(shards)] for first in (-1, -2))
     of_words = sum((own for shard, own in times.items() if shard >= 0), none)
-    return KneserNey(words, pairs, HashArray(f"{folder}/triples", [int(own[0]) for own in of_triples]), total,
+    triples = joined("triples", HashArray(f"{folder}/shards/triples", [int(own[0]) for own in of_triples]), "count")
+    joined("pairs", pair_shards, "links", hashes=False)
+    joined("words", word_shards, "links", hashes=False)
+    return KneserNey(words, pairs, triples, total,
                      discounts(sum(of_triples)[1:]), discounts(sum(of_pairs)[1:]), discounts(of_words),
                      np.array([*of_words[:2], of_words[2:].sum()]))
 

@@ -40,3 +40,23 @@ def test_stored_hashes_are_found(tmp_path, shards, size):
 def test_counts_above_32_bits():
     counts = np.array([0, 1, 2**32, 2**40 + 3])
     assert (unpack_counts(pack_counts(counts)) == counts).all()
+
+
+@pytest.mark.parametrize("size", [0, 5, 3000, 200_000])
+def test_joined_files_hold_the_same(tmp_path, size):
+    rng = np.random.default_rng(size)
+    hashes = np.unique(rng.integers(0, 2**64, size, np.uint64))
+    owner = HashArray.shard_of(hashes, 64)
+    links = rng.choice([0, 1, 255, 2**33], (len(hashes), 3))
+    parts = HashArray(str(tmp_path / "parts"), np.bincount(owner, minlength=64).tolist())
+    for shard in np.unique(owner):
+        HashArray.store(parts.folder, shard, 64, hashes=hashes[owner == shard], links=links[owner == shard])
+    for file in range(4):
+        parts.join_hashes(str(tmp_path / "whole"), file, 4)
+        parts.join_table(str(tmp_path / "whole"), file, 4, "links")
+    whole = HashArray(str(tmp_path / "whole"), np.bincount(owner // 16, minlength=4).tolist())
+    place, found = whole.find(np.append(hashes, hashes ^ np.uint64(2)), links=3)
+    assert (place == np.append(np.arange(len(hashes)), np.full(len(hashes), -1))).all()
+    assert (found[: len(hashes)] == links).all()
+    for shard in np.unique(owner):
+        assert (whole.hashes_between(*parts.begins[shard: shard + 2]) == hashes[owner == shard]).all()

@@ -347,6 +347,25 @@ def test_model_equals_plain_kneser_ney(documents, empty):
     assert {row.score for row in kneser_ney.score_documents(documents, untrained).collect()} == {0.0}
 
 
+def test_large_models_are_looked_up_in_few_files(documents, monkeypatch):
+    def scores(model):
+        return sorted(map(str, kneser_ney.score_documents(documents, model).collect()))
+
+    small = kneser_ney.fit_kneser_ney(documents)
+    expected = scores(small)
+    monkeypatch.setattr(kneser_ney, "SHARD_ENTRIES", small.train_tokens // 20)
+    model = kneser_ney.fit_kneser_ney(documents.repartition(20))
+    assert max(len(array.sizes) for array in (model.words, model.pairs, model.triples)) <= 16
+    assert scores(model) == expected
+
+
+def test_model_of_a_text_without_repeats(spark):
+    document = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
+    found = kneser_ney.score_documents(document, kneser_ney.fit_kneser_ney(document)).first()
+    assert found.n_known == 4
+    assert found.score < 0
+
+
 def test_chats_keep_only_the_longest(spark):
     """Made-up turns; conversation 1 grows into 2, and 3 repeats 2."""
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"),
