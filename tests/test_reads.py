@@ -12,6 +12,7 @@ import pytest
 
 from conftest import data_dir
 from ledgerlens.plans import activity, blocks, contracts, facts, gas, load, models, quality
+from ledgerlens.sources.lines import read_export_files
 
 
 def _records_read(spark) -> int:
@@ -61,3 +62,15 @@ def test_contract_gas_reads_transactions_twice(spark):
     before = _records_read(spark)
     facts.contract_gas_used_monthly(spark, folder).collect()
     assert _records_read(spark) - before <= 2.2 * once[load.TX_LINES] + once[load.RECEIPT_LINES] + 2 * once[load.CONTRACT_LINES]
+
+
+def test_lines_of_raw_files_are_counted_once(spark, tmp_path):
+    """One read of the files, one of the stored lines to count them, and one for each use of the table."""
+    lines = 20_000
+    spark.range(lines).selectExpr("'line ' || id AS value").repartition(3).write.text(f"{tmp_path}/files")
+    before = _records_read(spark)
+    table = read_export_files(spark, f"{tmp_path}/files")
+    for _ in range(2):
+        assert table.agg({"line_no": "sum", "line": "max"}).collect()
+    # The sizes of the files' splits are a few rows.
+    assert 4 * lines <= _records_read(spark) - before < 4.1 * lines
