@@ -169,3 +169,17 @@ def test_few_senders_are_counted_exactly(spark):
     known = spark.range(4000).select(F.concat(F.lit("c"), "id").alias("address"))
     assert contracts.approx_distinct_senders_per_contract(calls, known).where("approx_senders != 10").count() == 0
     assert approx.approx_monthly_active_senders(calls.limit(7)).first().approx_senders == 7
+
+
+def test_duplicate_report_counts_odd_copies(spark):
+    """Rows that come twice, missing or empty files and lines, and a hash with very many copies."""
+    rows = [("once", "a", "f"), ("same", "a", "f"), ("same", "a", "f"), ("files", "a", "f"), ("files", "a", "g"), ("files", "a", "g"),
+            ("lines", "a", "f"), ("lines", "b", "f"), ("lines", "b", "g"), ("no file", "a", None), ("no file", "b", None),
+            ("one file", "a", None), ("one file", "a", None), ("one file", "a", "f"), ("no line", None, "f"), ("no line", None, "g"),
+            ("", "", ""), ("", "", ""), (None, "a", "f"), (None, "a", "f"), ("alone", "a", None),
+            *(("busy", f"{i % 500}", f"{i % 7}") for i in range(2000))]
+    found = quality.duplicate_transaction_report(spark.createDataFrame(rows, "hash string, line string, src_file string"))
+    assert [tuple(r) for r in found.collect()] == [
+        ("busy", 2000, 500, 7), ("files", 3, 1, 2), ("lines", 3, 2, 2), ("one file", 3, 1, 1),
+        ("", 2, 1, 1), ("no file", 2, 2, 0), ("no line", 2, 0, 2), ("same", 2, 1, 1)]
+    assert found.dtypes == [("hash", "string"), ("copies", "bigint"), ("versions", "bigint"), ("files", "bigint")]

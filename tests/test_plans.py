@@ -6,7 +6,7 @@ from __future__ import annotations
 from conftest import data_dir
 from ledgerlens.operators import ranks
 from ledgerlens.operators.common import computed_once, stored_by
-from ledgerlens.plans import activity, contracts, gas, scams
+from ledgerlens.plans import activity, contracts, gas, quality, scams
 
 
 def _plan(df) -> str:
@@ -51,6 +51,11 @@ def test_address_jobs_read_transactions_once(spark):
         assert _final_plan(job(spark, tables)).count("tx_lines.parquet") == 1, job.__name__
 
 
+def test_duplicates_are_dealt_out_twice(spark):
+    """By line and file, then by hash."""
+    assert _final_plan(quality.duplicate_transaction_report(spark, data_dir("sf0.01"))).count("Exchange hashpartitioning") == 2
+
+
 def test_broadcast_only_within_measured_limits(spark):
     from ledgerlens.operators.common import checked_broadcast, measured_size
 
